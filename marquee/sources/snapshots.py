@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,9 +56,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialises ``df`` in the reliable checkpoint folder and truncates its lineage."""
+    """Materialises ``df`` in the reliable checkpoint folder and truncates its lineage.
+
+    The rows are cached while the checkpoint is written, so the plan runs once rather
+    than once for the action and again for the checkpoint files.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def write_snapshot(df: DataFrame, path: str, sort_by: list[str] | None = None,
