@@ -2,7 +2,8 @@
 
 Each ``<query>.sql`` is either a complete ``SELECT`` over the layer views of
 ``layers.sql`` or, when it starts with a comma, further common table expressions
-followed by its ``SELECT``. ``statement(name)`` returns the self-contained statement.
+followed by its ``SELECT``. A first line ``#include _part`` splices the shared
+expressions of ``_part.sql`` in front of the rest. ``statement(name)`` returns the self-contained statement.
 The test suite runs these in DuckDB and compares them with the Spark jobs.
 """
 
@@ -17,13 +18,17 @@ def _read(name: str) -> str:
 
 def names() -> list[str]:
     files = resources.files(__package__).iterdir()
-    return sorted(f.name[:-4] for f in files if f.name.endswith(".sql") and f.name != "layers.sql")
+    return sorted(f.name[:-4] for f in files
+                  if f.name.endswith(".sql") and f.name != "layers.sql" and not f.name.startswith("_"))
 
 
 def statement(name: str) -> str:
     """The self-contained DuckDB statement for query ``name``."""
     layers = "\n".join(line for line in _read("layers").splitlines() if not line.startswith("--"))
     body = _read(name).strip()
+    lines = body.splitlines()
+    if lines and lines[0].startswith("#include "):
+        body = _read(lines[0].split()[1]).strip() + "\n" + "\n".join(lines[1:])
     if body.startswith(","):
         return f"{layers}\n{body}"
     return f"{layers}\n{body}"
