@@ -130,21 +130,36 @@ def _reference_reasons(req: DataFrame, users: DataFrame, movies: DataFrame,
     return out.drop(earlier) if earlier is not None else out
 
 
+def judge_watch_requests(batch: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Watch requests once per seq with their ``reason`` (NULL when valid)."""
+    return _reference_reasons(requests_once(batch), users, movies)
+
+
+def first_watches(valid: DataFrame) -> DataFrame:
+    """Per (user, movie): the lowest seq and that request's ``watched_at`` (NULL kept).
+
+    Also combines partial results: rows of earlier winners merge like requests.
+    """
+    return valid.groupBy(*PAIR).agg(F.min("seq").alias("seq"),
+                                    F.min_by("watched_at", "seq").alias("watched_at"))
+
+
+def insert_new_watches(watched: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``watched`` plus one row per pair of ``firsts`` it lacks, numbered by seq."""
+    known = watched.select(*PAIR).where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+    fresh = firsts.join(known, PAIR, "left_anti")
+    new_rows = assign_ids(fresh, [F.col("seq").asc()], "watched_id", max_id(watched, "watched_id"))
+    return watched.unionByName(new_rows.select(*watched.columns))
+
+
 def mark_watched(watched: DataFrame, batch: DataFrame, users: DataFrame,
                  movies: DataFrame) -> MergeResult:
     """Inserts each new (user, movie) pair once, with the ``watched_at`` of its lowest
     valid seq; repeats and pairs already watched change nothing. Requests naming no
     user or movie, an unknown user or an unknown movie are rejected."""
-    req = requests_once(batch)
-    judged = _reference_reasons(req, users, movies)
-    valid = judged.where(F.col("reason").isNull())
-    first = valid.groupBy(*PAIR).agg(F.min("seq").alias("seq"),
-                                     F.min_by("watched_at", "seq").alias("watched_at"))
-    fresh = first.join(watched.select(*PAIR).where(F.col("user_id").isNotNull()
-                                                   & F.col("movie_id").isNotNull()),
-                       PAIR, "left_anti")
-    new_rows = assign_ids(fresh, [F.col("seq").asc()], "watched_id", max_id(watched, "watched_id"))
-    table = watched.unionByName(new_rows.select(*watched.columns))
+    judged = judge_watch_requests(batch, users, movies)
+    firsts = first_watches(judged.where(F.col("reason").isNull()))
+    table = insert_new_watches(watched, firsts)
     decisions = judged.select("seq", F.col("reason").isNull().alias("valid"), "reason")
     return MergeResult(table, decisions, judged.where(F.col("reason").isNotNull()))
 
@@ -168,30 +183,55 @@ def validate_ratings(batch: DataFrame) -> DataFrame:
     })
 
 
+def judge_rating_requests(batch: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Rating requests once per seq, validated, with unknown users then movies rejected."""
+    validated = validate_ratings(batch)
+    return _reference_reasons(validated.withColumnRenamed("reason", "_early"), users, movies,
+                              earlier="_early")
+
+
+WINNER_COLUMNS = ["user_id", "movie_id", "seq", "rating_stored", "liked_stored", "rated_at", "first_seq"]
+
+
+def last_ratings(valid: DataFrame) -> DataFrame:
+    """Per (user, movie): the values of the highest valid seq and the lowest valid seq.
+
+    Accepts requests (``seq``) or earlier winners (``seq`` and ``first_seq``), so
+    partial results of several batches combine into the same answer.
+    """
+    first = F.col("first_seq") if "first_seq" in valid.columns else F.col("seq")
+    win = F.max_by(F.struct("seq", "rating_stored", "liked_stored", "rated_at"), "seq")
+    return (valid.groupBy(*PAIR).agg(win.alias("_w"), F.min(first).alias("first_seq"))
+            .select(*PAIR, "_w.seq", "_w.rating_stored", "_w.liked_stored", "_w.rated_at", "first_seq"))
+
+
+def apply_ratings(ratings: DataFrame, winners: DataFrame) -> DataFrame:
+    """``ratings`` with each winner applied: an existing pair keeps its ``rating_id`` and
+    takes the winner's values, a new pair gets ``max(rating_id) + rank`` by first seq."""
+    wins = winners.select(*PAIR, "rating_stored", "liked_stored",
+                          F.col("rated_at").alias("_win_rated_at"), "first_seq")
+    merged = ratings.join(wins, PAIR, "full_outer")
+    hit = F.col("first_seq").isNotNull()
+    updated = merged.where(F.col("rating_id").isNotNull()).select(
+        "rating_id", *PAIR,
+        F.when(hit, F.col("rating_stored")).otherwise(F.col("rating")).alias("rating"),
+        F.when(hit, F.col("liked_stored")).otherwise(F.col("liked")).alias("liked"),
+        F.when(hit, F.col("_win_rated_at")).otherwise(F.col("rated_at")).alias("rated_at"))
+    fresh = merged.where(F.col("rating_id").isNull()).select(
+        *PAIR, "first_seq", F.col("rating_stored").alias("rating"),
+        F.col("liked_stored").alias("liked"), F.col("_win_rated_at").alias("rated_at"))
+    new_rows = assign_ids(fresh, [F.col("first_seq").asc()], "rating_id", max_id(ratings, "rating_id"))
+    return updated.unionByName(new_rows.select(*updated.columns))
+
+
 def upsert_ratings(ratings: DataFrame, batch: DataFrame, users: DataFrame,
                    movies: DataFrame) -> MergeResult:
     """Last write wins per (user, movie): the valid request with the highest seq sets
     rating, flag and time; an existing pair keeps its ``rating_id``, a new pair gets
     ``max(rating_id) + rank`` by the seq of its first valid request."""
-    validated = validate_ratings(batch)
-    judged = _reference_reasons(validated.withColumnRenamed("reason", "_early"), users, movies,
-                                earlier="_early")
-    valid = judged.where(F.col("reason").isNull())
-    winners = valid.groupBy(*PAIR).agg(
-        F.max_by(F.struct("rating_stored", "liked_stored", "rated_at"), "seq").alias("_win"),
-        F.min("seq").alias("_first_seq"))
-    merged = ratings.join(winners, PAIR, "full_outer")
-    hit = F.col("_win").isNotNull()
-    updated = merged.where(F.col("rating_id").isNotNull()).select(
-        "rating_id", *PAIR,
-        F.when(hit, F.col("_win.rating_stored")).otherwise(F.col("rating")).alias("rating"),
-        F.when(hit, F.col("_win.liked_stored")).otherwise(F.col("liked")).alias("liked"),
-        F.when(hit, F.col("_win.rated_at")).otherwise(F.col("rated_at")).alias("rated_at"))
-    fresh = merged.where(F.col("rating_id").isNull()).select(
-        *PAIR, "_first_seq", F.col("_win.rating_stored").alias("rating"),
-        F.col("_win.liked_stored").alias("liked"), F.col("_win.rated_at").alias("rated_at"))
-    new_rows = assign_ids(fresh, [F.col("_first_seq").asc()], "rating_id", max_id(ratings, "rating_id"))
-    table = updated.unionByName(new_rows.select(*updated.columns))
+    judged = judge_rating_requests(batch, users, movies)
+    winners = last_ratings(judged.where(F.col("reason").isNull()))
+    table = apply_ratings(ratings, winners)
     decisions = judged.select("seq", F.col("reason").isNull().alias("valid"), "reason",
                               "rating_stored", "liked_stored")
     return MergeResult(table, decisions, judged.where(F.col("reason").isNotNull()))

@@ -117,13 +117,13 @@ def recommend(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_snapshot(recs, f"{run_folder(spark, 'recommend')}/recommendations", ["user_id", "rank"])
 
 
-def train(spark: SparkSession, house: Warehouse, root: str,
-          experiment: str = runs.DEFAULT_EXPERIMENT, max_iter: int = NF.MAX_ITER,
-          tol: float = NF.TOL, seed: int = NF.SEED) -> DataFrame:
+def train_on(spark: SparkSession, matrix_mart: DataFrame, root: str,
+             experiment: str = runs.DEFAULT_EXPERIMENT, max_iter: int = NF.MAX_ITER,
+             tol: float = NF.TOL, seed: int = NF.SEED) -> DataFrame:
     """Builds V, fits, stores the factors under a new run id, measures them, logs the run
     and a preview of offline recommendations for the lowest user ids. One row."""
     start = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    v = cut_lineage(_matrix(house))
+    v = cut_lineage(NF.interaction_matrix(matrix_mart))
     factors, stats = fit(spark, v, max_iter=max_iter, tol=tol, seed=seed)
     run_id = uuid.uuid4().hex
     model = runs.save_model(root, run_id, factors.users, factors.movies)
@@ -148,4 +148,5 @@ def train(spark: SparkSession, house: Warehouse, root: str,
 
 def train_recommender(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training job over the whole input; returns the logged run."""
-    return train(spark, Warehouse(spark, source_dir), run_folder(spark, "train_recommender"))
+    matrix_mart = Warehouse(spark, source_dir).marts["mart_user_movie_matrix"]
+    return train_on(spark, matrix_mart, run_folder(spark, "train_recommender"))
