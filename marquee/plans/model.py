@@ -135,7 +135,7 @@ def train_on(spark: SparkSession, matrix_mart: DataFrame, root: str,
                "reconstruction_error": m["reconstruction_error"]}
     first_users = v.select("user_id").distinct().orderBy("user_id").limit(PREVIEW_USERS)
     preview = R.recommend_offline(model, v, users=first_users)
-    preview.coalesce(1).write.mode("overwrite").json(f"{root}/artifacts/run_id={run_id}/preview")
+    preview.coalesce(1).write.mode("errorifexists").json(f"{root}/artifacts/run_id={run_id}/preview")
     end = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     runs.log_run(spark, root, run_id, experiment, f"training_{start:%Y%m%d_%H%M%S}", runs.FINISHED,
                  start, end, params, metrics)

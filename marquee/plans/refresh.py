@@ -35,7 +35,10 @@ def load_raw(spark: SparkSession, source_dir: str, root: str, table: str) -> Dat
 
 
 def load_all_raw(spark: SparkSession, source_dir: str, root: str) -> dict[str, DataFrame]:
-    return {t: load_raw(spark, source_dir, root, t) for t in OPERATIONAL}
+    """Loads the four raw tables and publishes them as the current raw layer."""
+    raw = {t: load_raw(spark, source_dir, root, t) for t in OPERATIONAL}
+    publish(spark, root, "raw", {t: f"{root}/raw/{t}" for t in OPERATIONAL})
+    return raw
 
 
 def build_and_publish_marts(spark: SparkSession, root: str, raw: dict[str, DataFrame],

@@ -23,7 +23,7 @@ def export_records(df: DataFrame, kind: str, path: str) -> DataFrame:
     """Writes the records of ``kind`` ('user' or 'movie') as a JSON-lines folder and
     returns ``(id, record)`` read back from the files."""
     key, _ = RECORDS[kind]
-    records(df, kind).select(F.col("record").alias("value")).write.mode("overwrite").text(path)
+    records(df, kind).select(F.col("record").alias("value")).write.mode("errorifexists").text(path)
     lines = df.sparkSession.read.text(path)
     return lines.select(F.get_json_object("value", f"$.{key}").cast("bigint").alias(key),
                         F.col("value").alias("record"))

@@ -71,13 +71,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def write_snapshot(df: DataFrame, path: str, sort_by: list[str] | None = None,
                    partition_by: list[str] | None = None) -> DataFrame:
-    """Replaces the table at ``path`` in full and returns it read back.
+    """Writes ``df`` as a new table at ``path`` (which must not exist) and returns it
+    read back. Tables are replaced by writing a new snapshot and publishing it, so a
+    write never deletes anything.
 
     Rows are sorted within each file by ``sort_by`` so Parquet min/max statistics let
     later scans skip row groups. An empty input still leaves a readable, empty table.
     """
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -91,7 +93,7 @@ def publish(spark: SparkSession, root: str, layer: str, tables: dict[str, str],
     token = token or new_token()
     rows = [(name, path) for name, path in sorted(tables.items())]
     manifest = spark.createDataFrame(rows, "table_name string, path string").coalesce(1)
-    manifest.write.mode("overwrite").json(f"{root}/_published/{layer}/token={token}")
+    manifest.write.mode("errorifexists").json(f"{root}/_published/{layer}/token={token}")
     return token
 
 

@@ -2,9 +2,10 @@
 
 The request tables are read as file streams with their declared schemas, and every
 micro-batch is merged in ``foreachBatch``. Progress lives in the query's checkpoint;
-merge state lives next to it as one snapshot per batch id, so a batch that is replayed
-after a stop overwrites its own snapshot instead of applying twice, and a restart with
-the same folder resumes where the checkpoint left off.
+merge state lives next to it as one snapshot per batch id (and attempt), so a batch
+that is replayed after a stop writes a fresh snapshot for the same id that replaces
+the earlier attempt for readers instead of applying twice, and a restart with the
+same folder resumes where the checkpoint left off. Nothing is ever deleted.
 
 * Watches keep, per (user, movie), the valid request with the lowest seq seen so far;
   ratings keep the one with the highest seq (and the lowest seq, for numbering). The
@@ -25,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 
 from marquee.operators import merges
 from marquee.sources import schemas
-from marquee.sources.snapshots import run_folder
+from marquee.sources.snapshots import new_token, run_folder
 from marquee.sources.tables import Tables
 
 
@@ -39,21 +40,26 @@ def request_stream(spark: SparkSession, location: str, table: str,
 
 
 def _state_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """The newest state snapshot written by a batch before ``batch_id``, if any."""
+    """The newest attempt of the newest state snapshot before ``batch_id``, if any."""
     try:
-        states = spark.read.parquet(folder)
+        states = spark.read.option("mergeSchema", "false").parquet(folder)
     except AnalysisException:
         return None
-    prior = states.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-    return None if prior is None else states.where(F.col("batch") == prior).drop("batch")
+    newest = (states.where(F.col("batch") < batch_id).select("batch", "attempt").distinct()
+              .orderBy(F.col("batch").desc(), F.col("attempt").desc()).first())
+    if newest is None:
+        return None
+    chosen = (F.col("batch") == newest["batch"]) & (F.col("attempt") == newest["attempt"])
+    return states.where(chosen).drop("batch", "attempt")
 
 
 def latest_state(spark: SparkSession, folder: str) -> DataFrame | None:
     return _state_before(spark, folder, 1 << 62)
 
 
-def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def _write(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Writes one batch's output as a new attempt folder of ``folder``."""
+    df.write.mode("errorifexists").parquet(f"{folder}/batch={batch_id}/attempt={new_token()}")
 
 
 def run_stream(events: DataFrame, root: str, apply: Callable[[DataFrame, int], None]) -> None:
@@ -69,11 +75,11 @@ def merge_watch_stream(spark: SparkSession, events: DataFrame, watched: DataFram
     """Merges a stream of watch requests; returns the current watch table."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         judged = merges.judge_watch_requests(batch, users, movies)
-        _write(judged.where(F.col("reason").isNotNull()), f"{root}/quarantine/batch={batch_id}")
+        _write(judged.where(F.col("reason").isNotNull()), f"{root}/quarantine", batch_id)
         fresh = merges.first_watches(judged.where(F.col("reason").isNull()))
         prev = _state_before(spark, f"{root}/state", batch_id)
         state = fresh if prev is None else merges.first_watches(prev.unionByName(fresh))
-        _write(state, f"{root}/state/batch={batch_id}")
+        _write(state, f"{root}/state", batch_id)
 
     run_stream(events, root, apply)
     return current_watched(spark, watched, root)
@@ -91,11 +97,11 @@ def merge_rating_stream(spark: SparkSession, events: DataFrame, ratings: DataFra
     """Merges a stream of rating requests; returns the current rating table."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         judged = merges.judge_rating_requests(batch, users, movies)
-        _write(judged.where(F.col("reason").isNotNull()), f"{root}/quarantine/batch={batch_id}")
+        _write(judged.where(F.col("reason").isNotNull()), f"{root}/quarantine", batch_id)
         fresh = merges.last_ratings(judged.where(F.col("reason").isNull()))
         prev = _state_before(spark, f"{root}/state", batch_id)
         state = fresh if prev is None else merges.last_ratings(prev.unionByName(fresh))
-        _write(state, f"{root}/state/batch={batch_id}")
+        _write(state, f"{root}/state", batch_id)
 
     run_stream(events, root, apply)
     return current_ratings(spark, ratings, root)
@@ -112,22 +118,24 @@ def merge_signup_stream(spark: SparkSession, events: DataFrame, users: DataFrame
     """Merges a stream of sign-up requests; returns the current users table."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         requests = merges.requests_once(batch)
-        _write(requests, f"{root}/log/batch={batch_id}")
+        _write(requests, f"{root}/log", batch_id)
         early = merges.insert_users(users, requests).rejected \
             .where(F.col("reason").isin(merges.MISSING_FIELD, merges.TOO_LONG))
-        _write(early, f"{root}/quarantine/batch={batch_id}")
+        _write(early, f"{root}/quarantine", batch_id)
 
     run_stream(events, root, apply)
     return current_users(spark, users, root)
 
 
 def current_users(spark: SparkSession, users: DataFrame, root: str) -> DataFrame:
+    """Users with the whole request log merged in seq order (replayed batches repeat
+    the same seq, which the merge takes once)."""
     try:
-        log = spark.read.parquet(f"{root}/log").drop("batch")
+        log = spark.read.parquet(f"{root}/log").drop("batch", "attempt")
     except AnalysisException:
         return users
     result = merges.insert_users(users, log)
-    _write(result.rejected, f"{root}/quarantine/judged")
+    result.rejected.write.mode("errorifexists").parquet(f"{root}/judged/{new_token()}")
     return result.table
 
 
