@@ -39,6 +39,17 @@ def rescale_scores(top: DataFrame, scale: float = RESCALE_TO) -> DataFrame:
                           .otherwise(F.col("score")))
 
 
+def exclude_watched(candidates: DataFrame, watched: DataFrame) -> DataFrame:
+    """Candidate (user, movie) rows whose pair is not in the watch table."""
+    return candidates.join(watched.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+
+
+def attach_movie_details(ranked: DataFrame, movies: DataFrame, columns: tuple[str, ...] = ("title",)) -> DataFrame:
+    """Catalogue fields for ranked movie ids, after the top-N cut. Ids missing from the
+    catalogue are dropped and not replaced, so the others keep their rank."""
+    return ranked.join(movies.select("movie_id", *columns), "movie_id")
+
+
 def recommend_offline(model: Model, matrix: DataFrame, n: int = 5,
                       users: DataFrame | None = None) -> DataFrame:
     """Top ``n`` raw scores per model user among movies whose training cell is not
@@ -53,7 +64,7 @@ def recommend_model(model: Model, watched: DataFrame, movies: DataFrame, n: int
     then movies missing from the catalogue dropped (the others keep their rank)."""
     top = top_n_scores(model.users, model.movies, n, exclude=watched.select("user_id", "movie_id"))
     scaled = rescale_scores(top)
-    return (scaled.join(movies.select("movie_id", "title"), "movie_id")
+    return (attach_movie_details(scaled, movies)
             .withColumn("source", F.lit(MODEL_SOURCE))
             .select(*RECOMMENDATION_COLUMNS))
 
@@ -85,7 +96,7 @@ def recommend_popular(movies: DataFrame, ratings: DataFrame, watched: DataFrame,
     catalogue = ranked.select("place", "movie_id", "title", "popularity")
     if size * 64 <= BROADCAST_CATALOGUE_BYTES:
         catalogue = F.broadcast(catalogue)
-    candidates = wanted.join(catalogue, "place").join(pairs, ["user_id", "movie_id"], "left_anti")
+    candidates = exclude_watched(wanted.join(catalogue, "place"), pairs)
     best = top_n(candidates, ["user_id"], [F.col("place").asc()], n)
     return best.select("user_id", F.col("rank").cast("int"), "movie_id", "title",
                        F.col("popularity").alias("score"), F.lit(FALLBACK_SOURCE).alias("source"))
@@ -102,3 +113,23 @@ def recommend(model: Model | None, movies: DataFrame, ratings: DataFrame, watche
     from_model = recommend_model(model, watched, movies, n).join(everyone, "user_id", "left_semi")
     rest = everyone.join(from_model.select("user_id").distinct(), "user_id", "left_anti")
     return from_model.unionByName(recommend_popular(movies, ratings, watched, rest, n))
+
+
+def recommendation_coverage(recs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per branch (and in total): users served, their share of all users, distinct
+    movies recommended and their share of the catalogue, and rows."""
+    n_users = users.select("user_id").distinct().count()
+    n_movies = movies.select("movie_id").distinct().count()
+    per_source = recs.groupBy("source").agg(
+        F.count_distinct("user_id").alias("users"), F.count_distinct("movie_id").alias("movies"),
+        F.count(F.lit(1)).alias("rows"))
+    overall = recs.agg(
+        F.count_distinct("user_id").alias("users"), F.count_distinct("movie_id").alias("movies"),
+        F.count(F.lit(1)).alias("rows")).select(F.lit("all").alias("source"), "*")
+    both = per_source.unionByName(overall)
+    return both.select(
+        "source", F.col("users").cast("bigint"),
+        F.try_divide(F.col("users"), F.lit(n_users)).cast("double").alias("user_share"),
+        F.col("movies").cast("bigint"),
+        F.try_divide(F.col("movies"), F.lit(n_movies)).cast("double").alias("catalogue_share"),
+        F.col("rows").cast("bigint"))

@@ -8,6 +8,9 @@ best ``n``. A user's excluded movies travel with its row as the ids of that tile
 so the list is bounded by the tile size whatever the user's history. The per-tile
 winners are merged with a per-user ``row_number`` that Spark limits map-side.
 
+Tiles grow with the catalogue (up to ``BLOCK_CELLS`` scores per block), so the number
+of copies of each user row - one per tile - stays small on a large catalogue.
+
 Scores are summed in feature order, exactly like the SQL dot product, so ties and
 values agree with the row-wise formula; ties go to the lower ``movie_id``.
 """
@@ -25,6 +28,7 @@ from marquee.operators.ranking import top_n
 
 MOVIES_PER_TILE = 2048
 USERS_PER_GROUP = 2048
+BLOCK_CELLS = 16 * 1024 * 1024
 SCORE_SCHEMA = "user_id long, movie_id long, score double"
 
 
@@ -61,12 +65,13 @@ def _score_block(n: int):
 
 
 def top_n_scores(user_factors: DataFrame, movie_factors: DataFrame, n: int = 5,
-                 exclude: DataFrame | None = None, movies_per_tile: int = MOVIES_PER_TILE,
+                 exclude: DataFrame | None = None, movies_per_tile: int | None = None,
                  users_per_group: int = USERS_PER_GROUP) -> DataFrame:
     """Each user's ``n`` best movies by ``w · h`` among movies not in ``exclude``.
 
     ``user_factors (user_id, features)``, ``movie_factors (movie_id, features)`` and
     ``exclude (user_id, movie_id)``. Returns ``user_id, rank, movie_id, score``.
+    By default a tile holds as many movies as ``BLOCK_CELLS`` allows for a user group.
     """
     users = user_factors.select("user_id", "features")
     movies = movie_factors.select("movie_id", "features")
@@ -75,6 +80,8 @@ def top_n_scores(user_factors: DataFrame, movie_factors: DataFrame, n: int = 5,
     if num_movies == 0 or num_users == 0:
         empty = users.sparkSession.createDataFrame([], SCORE_SCHEMA)
         return empty.select("user_id", F.lit(1).alias("rank"), "movie_id", "score").limit(0)
+    if movies_per_tile is None:
+        movies_per_tile = max(MOVIES_PER_TILE, BLOCK_CELLS // users_per_group)
     tiles = max(1, math.ceil(num_movies / movies_per_tile))
     groups = max(1, math.ceil(num_users / users_per_group))
     tile_of = F.pmod(F.xxhash64("movie_id"), F.lit(tiles)).cast("int")

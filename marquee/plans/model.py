@@ -150,3 +150,10 @@ def train_recommender(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training job over the whole input; returns the logged run."""
     matrix_mart = Warehouse(spark, source_dir).marts["mart_user_movie_matrix"]
     return train_on(spark, matrix_mart, run_folder(spark, "train_recommender"))
+
+
+def recommendation_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many users each branch serves and how much of the catalogue is recommended."""
+    t = Tables(spark, source_dir)
+    recs = R.recommend(_model(spark, source_dir), t.movies, t.ratings, t.watched_movies, t.users)
+    return R.recommendation_coverage(recs, t.users, t.movies)

@@ -37,3 +37,12 @@ def test_top_n_is_limited_before_the_shuffle(spark, data_dir):
     df = reports.top_n_per_user(spark, f"{data_dir}/sf0.01")
     df.collect()
     assert "WindowGroupLimit" in _plan(df)
+
+
+def test_recommendation_coverage_adds_up(spark, data_dir):
+    from marquee.plans import model
+    rows = {r.source: r for r in model.recommendation_coverage(spark, f"{data_dir}/sf0.01").collect()}
+    assert set(rows) == {"ml_model_nmf", "fallback_sql", "all"}
+    assert rows["all"].users == rows["ml_model_nmf"].users + rows["fallback_sql"].users
+    assert rows["all"].rows == rows["ml_model_nmf"].rows + rows["fallback_sql"].rows
+    assert 0 < rows["all"].user_share <= 1 and 0 < rows["all"].catalogue_share <= 1
