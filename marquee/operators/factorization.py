@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.scores import dot
-from marquee.sources.snapshots import cut_lineage
+from marquee.sources.snapshots import cut_lineage, materialize
 
 RANK_CAP = 10
 MAX_ITER = 200
@@ -183,10 +183,10 @@ def _half_step(spark, sql: str, my_key: str, g_other: np.ndarray, k: int) -> Dat
 
 
 def _settle(df: DataFrame, key: str, k: int) -> tuple[DataFrame, np.ndarray, float, float]:
-    """Materialises an updated factor in the checkpoint folder, which also truncates the
-    plan (each half-step would otherwise nest both previous factors' plans); returns the
+    """Writes an updated factor as a table in the checkpoint folder, which also truncates
+    the plan (each half-step would otherwise nest both previous factors' plans); returns the
     factor rows, the summed Gram matrix, violation and ``Σ new row · b``."""
-    df = cut_lineage(df)
+    df = materialize(df)
     parts = (df.where(F.col(key).isNull())
              .selectExpr("posexplode(features) AS (pos, x)")
              .groupBy("pos").sum("x").collect())

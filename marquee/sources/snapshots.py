@@ -69,6 +69,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` as a Parquet table in the session's checkpoint folder and returns
+    it read back: one job, flat lineage, and a scan with real size statistics."""
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/marquee-tables/{new_token()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_snapshot(df: DataFrame, path: str, sort_by: list[str] | None = None,
                    partition_by: list[str] | None = None) -> DataFrame:
     """Writes ``df`` as a new table at ``path`` (which must not exist) and returns it
