@@ -22,6 +22,9 @@ from marquee.operators.ranking import rank_within
 from marquee.sources.schemas import USER_TEXT_LIMITS
 
 PAIR = ["user_id", "movie_id"]
+# A batch side is broadcast to the base table only below this many rows (checked by a
+# count); larger batches use shuffled joins.
+BROADCAST_ROWS = 2_000_000
 REQUIRED_SIGNUP_FIELDS = ["username", "email", "first_name", "last_name", "city", "state"]
 DEFAULT_COUNTRY = "Brazil"
 MISSING_FIELD = "missing_field"
@@ -62,8 +65,26 @@ def requests_once(batch: DataFrame) -> DataFrame:
     return batch.dropDuplicates(["seq"])
 
 
-def _known(df: DataFrame, key: str, flag: str) -> DataFrame:
-    return df.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+def small_enough(df: DataFrame, rows: int | None = None) -> bool:
+    """Whether ``df`` has at most ``rows`` (default ``BROADCAST_ROWS``) rows, counting no
+    further than that."""
+    rows = BROADCAST_ROWS if rows is None else rows
+    return df.limit(rows + 1).count() <= rows
+
+
+def _known(df: DataFrame, key: str, flag: str, probe: DataFrame | None = None) -> DataFrame:
+    """Distinct non-NULL ``key`` values of ``df`` flagged ``flag``.
+
+    With ``probe`` (the requests), only keys the requests name are kept: when they are
+    few, they are broadcast to ``df`` so the dimension is filtered map-side instead of
+    shuffling all of its keys.
+    """
+    keys = df.select(key).where(F.col(key).isNotNull())
+    if probe is not None:
+        wanted = probe.select(key).where(F.col(key).isNotNull()).distinct()
+        if small_enough(wanted):
+            keys = keys.join(F.broadcast(wanted), key, "left_semi")
+    return keys.distinct().withColumn(flag, F.lit(True))
 
 
 def insert_users(users: DataFrame, batch: DataFrame) -> MergeResult:
@@ -83,8 +104,8 @@ def insert_users(users: DataFrame, batch: DataFrame) -> MergeResult:
     passed = req.where(F.col("_early").isNull())
     first_name = passed.groupBy("username").agg(F.min("seq").alias("_first_username"))
     first_email = passed.groupBy("email").agg(F.min("seq").alias("_first_email"))
-    tagged = (req.join(_known(users, "username", "_username_taken"), "username", "left")
-              .join(_known(users, "email", "_email_taken"), "email", "left")
+    tagged = (req.join(_known(users, "username", "_username_taken", req), "username", "left")
+              .join(_known(users, "email", "_email_taken", req), "email", "left")
               .join(first_name, "username", "left")
               .join(first_email, "email", "left"))
     taken = (F.coalesce(F.col("_username_taken"), F.lit(False))
@@ -119,8 +140,8 @@ def insert_users(users: DataFrame, batch: DataFrame) -> MergeResult:
 def _reference_reasons(req: DataFrame, users: DataFrame, movies: DataFrame,
                        earlier: str | None = None) -> DataFrame:
     """Adds ``reason``: an earlier reason if any, else missing key, unknown user or movie."""
-    tagged = (req.join(_known(users, "user_id", "_known_user"), "user_id", "left")
-              .join(_known(movies, "movie_id", "_known_movie"), "movie_id", "left"))
+    tagged = (req.join(_known(users, "user_id", "_known_user", req), "user_id", "left")
+              .join(_known(movies, "movie_id", "_known_movie", req), "movie_id", "left"))
     reason = (F.when(F.col("user_id").isNull() | F.col("movie_id").isNull(), F.lit(MISSING_FIELD))
               .when(F.col("_known_user").isNull(), F.lit(UNKNOWN_USER))
               .when(F.col("_known_movie").isNull(), F.lit(UNKNOWN_MOVIE)))
@@ -147,6 +168,10 @@ def first_watches(valid: DataFrame) -> DataFrame:
 def insert_new_watches(watched: DataFrame, firsts: DataFrame) -> DataFrame:
     """``watched`` plus one row per pair of ``firsts`` it lacks, numbered by seq."""
     known = watched.select(*PAIR).where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+    if small_enough(firsts):
+        # Only pairs of the batch can collide: find them with a broadcast of the batch,
+        # so the base table is scanned but never shuffled.
+        known = known.join(F.broadcast(firsts.select(*PAIR)), PAIR, "left_semi")
     fresh = firsts.join(known, PAIR, "left_anti")
     new_rows = assign_ids(fresh, [F.col("seq").asc()], "watched_id", max_id(watched, "watched_id"))
     return watched.unionByName(new_rows.select(*watched.columns))
@@ -207,21 +232,30 @@ def last_ratings(valid: DataFrame) -> DataFrame:
 
 def apply_ratings(ratings: DataFrame, winners: DataFrame) -> DataFrame:
     """``ratings`` with each winner applied: an existing pair keeps its ``rating_id`` and
-    takes the winner's values, a new pair gets ``max(rating_id) + rank`` by first seq."""
+    takes the winner's values, a new pair gets ``max(rating_id) + rank`` by first seq.
+
+    When the winners are few they are broadcast: matched and untouched rows come from
+    map-side joins and the base table is never shuffled; otherwise one outer join.
+    """
     wins = winners.select(*PAIR, "rating_stored", "liked_stored",
                           F.col("rated_at").alias("_win_rated_at"), "first_seq")
-    merged = ratings.join(wins, PAIR, "full_outer")
-    hit = F.col("first_seq").isNotNull()
-    updated = merged.where(F.col("rating_id").isNotNull()).select(
-        "rating_id", *PAIR,
-        F.when(hit, F.col("rating_stored")).otherwise(F.col("rating")).alias("rating"),
-        F.when(hit, F.col("liked_stored")).otherwise(F.col("liked")).alias("liked"),
-        F.when(hit, F.col("_win_rated_at")).otherwise(F.col("rated_at")).alias("rated_at"))
-    fresh = merged.where(F.col("rating_id").isNull()).select(
-        *PAIR, "first_seq", F.col("rating_stored").alias("rating"),
-        F.col("liked_stored").alias("liked"), F.col("_win_rated_at").alias("rated_at"))
+    take = lambda new, old: F.when(F.col("first_seq").isNotNull(), F.col(new)).otherwise(F.col(old))
+    columns = ["rating_id", *PAIR, take("rating_stored", "rating").alias("rating"),
+               take("liked_stored", "liked").alias("liked"),
+               take("_win_rated_at", "rated_at").alias("rated_at")]
+    if small_enough(wins):
+        existing = ratings.join(F.broadcast(wins), PAIR, "left").select(*columns)
+        matched = ratings.select(*PAIR).join(F.broadcast(wins.select(*PAIR)), PAIR, "left_semi")
+        fresh = wins.join(matched, PAIR, "left_anti")
+    else:
+        merged = ratings.join(wins, PAIR, "full_outer")
+        existing = merged.where(F.col("rating_id").isNotNull()).select(*columns)
+        fresh = merged.where(F.col("rating_id").isNull()).select(
+            *PAIR, "first_seq", "rating_stored", "liked_stored", "_win_rated_at")
+    fresh = fresh.select(*PAIR, "first_seq", F.col("rating_stored").alias("rating"),
+                         F.col("liked_stored").alias("liked"), F.col("_win_rated_at").alias("rated_at"))
     new_rows = assign_ids(fresh, [F.col("first_seq").asc()], "rating_id", max_id(ratings, "rating_id"))
-    return updated.unionByName(new_rows.select(*updated.columns))
+    return existing.unionByName(new_rows.select(*existing.columns))
 
 
 def upsert_ratings(ratings: DataFrame, batch: DataFrame, users: DataFrame,

@@ -120,3 +120,14 @@ def test_cascade_delete_splits_orphans(spark):
     kept, removed = merges.cascade_delete(watched, "watched", "watched_id", users, movies)
     assert [r.watched_id for r in kept.collect()] == [1]
     assert sorted((r.row_id, r.missing) for r in removed.collect()) == [(2, "user"), (3, "movie"), (4, "both")]
+
+
+def test_large_batch_path_gives_the_same_tables(spark, data_dir, monkeypatch):
+    t = Tables(spark, f"{data_dir}/odd")
+    broadcast_watch = merges.mark_watched(t.watched_movies, t.watch_events, t.users, t.movies).table.collect()
+    broadcast_rate = merges.upsert_ratings(t.ratings, t.rating_events, t.users, t.movies).table.collect()
+    monkeypatch.setattr(merges, "BROADCAST_ROWS", 0)
+    shuffled_watch = merges.mark_watched(t.watched_movies, t.watch_events, t.users, t.movies).table.collect()
+    shuffled_rate = merges.upsert_ratings(t.ratings, t.rating_events, t.users, t.movies).table.collect()
+    assert sorted(broadcast_watch) == sorted(shuffled_watch)
+    assert sorted(broadcast_rate) == sorted(shuffled_rate)
