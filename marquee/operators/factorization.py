@@ -57,7 +57,7 @@ def matrix_stats(v: DataFrame) -> DataFrame:
     cells = F.col("num_users") * F.col("num_movies")
     return out.select(F.col("num_users").cast("bigint"), F.col("num_movies").cast("bigint"),
                       cells.cast("bigint").alias("cells"), F.col("nonzero").cast("bigint"),
-                      (F.lit(1.0) - F.col("nonzero") / cells).alias("sparsity"))
+                      (F.lit(1.0) - F.try_divide(F.col("nonzero"), cells)).alias("sparsity"))
 
 
 class RankError(ValueError):

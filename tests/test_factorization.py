@@ -71,3 +71,11 @@ def test_fit_does_not_depend_on_partitioning(spark):
     _, wa = _factors(a.users, "user_id")
     _, wb = _factors(b.users, "user_id")
     assert np.allclose(wa, wb, rtol=1e-7, atol=1e-10)
+
+
+def test_empty_matrix_has_no_rank(spark):
+    empty = spark.createDataFrame([], "user_id long, movie_id long, value double")
+    s = NF.matrix_stats(empty).first()
+    assert (s.num_users, s.num_movies, s.cells) == (0, 0, 0) and s.sparsity is None
+    with pytest.raises(NF.RankError):
+        NF.choose_rank(s.num_users, s.num_movies)

@@ -4,7 +4,7 @@ row-at-a-time Python UDF."""
 import pytest
 
 from marquee.operators import runs
-from marquee.plans import reports, warehouse
+from marquee.plans import model, reports, warehouse
 from marquee.sources.tables import Tables
 
 
@@ -21,9 +21,12 @@ def test_model_factors_filter_is_pushed_into_the_scan(spark, data_dir):
 
 @pytest.mark.parametrize("job", [reports.interaction_heatmap, reports.top_n_per_user,
                                  warehouse.mart_user_movie_matrix, warehouse.mart_users,
-                                 reports.watched_history])
+                                 reports.watched_history, model.recommend_popular,
+                                 model.recommend_model, model.recommend_offline])
 def test_no_cartesian_products_or_python_row_udfs(spark, data_dir, job):
-    plan = _plan(job(spark, f"{data_dir}/sf0.01"))
+    df = job(spark, f"{data_dir}/sf0.01")
+    df.collect()
+    plan = _plan(df)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
 

@@ -11,8 +11,13 @@ def test_rank_within_matches_sequential_numbering_with_a_hot_group(spark):
     rows = [(0 if i % 3 == 0 else rnd.randrange(1, 40), rnd.randrange(0, 50) if i % 7 else None, i)
             for i in range(3000)]
     df = spark.createDataFrame(rows, "g long, t long, id long").repartition(7)
-    ranked = rank_within(df, [F.col("t").desc_nulls_first(), F.col("id").asc()], by=["g"])
-    got = {(r.g, r.id): r.position for r in ranked.collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = rank_within(df, [F.col("t").desc_nulls_first(), F.col("id").asc()], by=["g"])
+        got = {(r.g, r.id): r.position for r in ranked.collect()}
+        spread = ranked.where("g = 0").select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     want = {}
     for g in {r[0] for r in rows}:
         members = sorted((r for r in rows if r[0] == g),
@@ -20,6 +25,7 @@ def test_rank_within_matches_sequential_numbering_with_a_hot_group(spark):
         for i, r in enumerate(members, 1):
             want[(g, r[2])] = i
     assert got == want
+    assert spread > 1
 
 
 def test_rank_within_global(spark):
