@@ -1,7 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from marquee.functions.display import star_rating
 from marquee.functions.masking import mask_email, mask_name
