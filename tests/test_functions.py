@@ -14,6 +14,7 @@ def _one(spark, values, schema, expr):
 
 
 def test_mask_email(spark):
+    # made-up addresses for the test
     out = _one(spark, ["john@example.com", "", None, "A@x", "a@x"], "e string", mask_email("e"))
     assert out[0] == "855f96e983f1f8e8"
     assert out[1] == "" and out[2] is None
