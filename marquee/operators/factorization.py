@@ -6,7 +6,9 @@ descent on one factor at a time (hierarchical alternating least squares): with
 ``G = Hᵀ H`` (k x k) and ``B = V H`` (one k-vector per user), each coordinate ``t`` of a
 user row moves to ``max(0, w_t - (w · G_t - B_t) / G_tt)``, in order ``t = 0..k-1``.
 Only ``G`` (k x k) reaches the driver; ``B`` is a join of V with the other factor and a
-grouped sum, and the row update is a vectorised NumPy map over Arrow batches.
+grouped sum, and the row update is a vectorised NumPy map over Arrow batches that runs
+``sweeps`` passes over the coordinates with the same ``G`` and ``B`` (accelerated HALS;
+Gillis and Glineur, 2012).
 
 The fit stops after ``max_iter`` iterations or when the squared error over all cells
 improves by no more than ``tol`` relative to the previous iteration. That error needs
@@ -37,6 +39,9 @@ RANK_CAP = 10
 MAX_ITER = 200
 TOL = 1e-4
 SEED = 42
+# Coordinate sweeps per half-step. With G and B fixed a repeated sweep costs no Spark
+# work, and three reach the stopping rule in fewer (expensive) alternations.
+SWEEPS = 3
 
 
 def interaction_matrix(matrix_mart: DataFrame) -> DataFrame:
@@ -139,7 +144,7 @@ def _as_matrix(column: pa.Array, n: int, k: int) -> np.ndarray:
     return np.asarray(values.flatten().to_numpy(zero_copy_only=False), dtype=np.float64).reshape(n, k)
 
 
-def _row_update(g: np.ndarray, key: str):
+def _row_update(g: np.ndarray, key: str, sweeps: int = 1):
     """The coordinate update of a batch of rows given the other side's Gram matrix.
 
     Besides the updated rows, every batch emits one summary row with a NULL key whose
@@ -157,12 +162,14 @@ def _row_update(g: np.ndarray, key: str):
             w = _as_matrix(batch.column("features"), n, k).copy()
             b = _as_matrix(batch.column("b"), n, k)
             violation = np.zeros(n)
-            for t in range(k):
-                grad = w @ g[t] - b[:, t]
-                pg = np.where(w[:, t] == 0, np.minimum(grad, 0.0), grad)
-                violation += np.abs(pg)
-                if g[t, t] != 0:
-                    w[:, t] = np.maximum(w[:, t] - grad / g[t, t], 0.0)
+            for sweep in range(sweeps):
+                for t in range(k):
+                    grad = w @ g[t] - b[:, t]
+                    if sweep == 0:
+                        pg = np.where(w[:, t] == 0, np.minimum(grad, 0.0), grad)
+                        violation += np.abs(pg)
+                    if g[t, t] != 0:
+                        w[:, t] = np.maximum(w[:, t] - grad / g[t, t], 0.0)
             summary = np.concatenate([(w.T @ w).ravel(), [violation.sum(), float(np.sum(w * b))]])
             values = np.concatenate([w.ravel(), summary])
             offsets = np.append(np.arange(0, (n + 1) * k, k), n * k + summary.size).astype(np.int32)
@@ -175,11 +182,11 @@ def _row_update(g: np.ndarray, key: str):
     return update
 
 
-def _half_step(spark, sql: str, my_key: str, g_other: np.ndarray, k: int) -> DataFrame:
+def _half_step(spark, sql: str, my_key: str, g_other: np.ndarray, k: int, sweeps: int = 1) -> DataFrame:
     schema = T.StructType([T.StructField(my_key, T.LongType()),
                            T.StructField("features", T.ArrayType(T.DoubleType()))])
     joined = spark.sql(sql)
-    return joined.mapInArrow(_row_update(g_other, my_key), schema)
+    return joined.mapInArrow(_row_update(g_other, my_key, sweeps), schema)
 
 
 def _settle(df: DataFrame, key: str, k: int) -> tuple[DataFrame, np.ndarray, float, float]:
@@ -202,7 +209,7 @@ CELLS_PER_PARTITION = 1_000_000
 
 
 def nmf_fit(v: DataFrame, k: int, max_iter: int = MAX_ITER, tol: float = TOL,
-            seed: int = SEED) -> Factors:
+            seed: int = SEED, sweeps: int = SWEEPS) -> Factors:
     """Fits non-negative ``W`` (users x k) and ``H`` (movies x k) to all cells of ``v``.
 
     Each half-step is one SQL aggregation over checkpointed inputs (registered as temp
@@ -242,9 +249,9 @@ def nmf_fit(v: DataFrame, k: int, max_iter: int = MAX_ITER, tol: float = TOL,
             iterations = it
             w.createOrReplaceTempView(names["w"])
             h.createOrReplaceTempView(names["h"])
-            w, g_w, viol_w, _ = _settle(_half_step(spark, user_sql, "user_id", g_h, k), "user_id", k)
+            w, g_w, viol_w, _ = _settle(_half_step(spark, user_sql, "user_id", g_h, k, sweeps), "user_id", k)
             w.createOrReplaceTempView(names["w"])
-            h, g_h, viol_h, hc = _settle(_half_step(spark, movie_sql, "movie_id", g_w, k), "movie_id", k)
+            h, g_h, viol_h, hc = _settle(_half_step(spark, movie_sql, "movie_id", g_w, k, sweeps), "movie_id", k)
             history.append(viol_w + viol_h)
             losses.append(max(0.0, vv - 2.0 * hc + float(np.sum(g_w * g_h))))
             if len(losses) > 1 and losses[-2] - losses[-1] <= tol * max(losses[-2], 1e-300):
