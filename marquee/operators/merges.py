@@ -66,24 +66,26 @@ def requests_once(batch: DataFrame) -> DataFrame:
 
 
 def small_enough(df: DataFrame, rows: int | None = None) -> bool:
-    """Whether ``df`` has at most ``rows`` (default ``BROADCAST_ROWS``) rows, counting no
-    further than that."""
+    """Whether ``df`` has at most ``rows`` (default ``BROADCAST_ROWS``) rows.
+
+    Merges ask this once, of the raw batch: its row count bounds every key set and
+    every set of winners derived from it.
+    """
     rows = BROADCAST_ROWS if rows is None else rows
-    return df.limit(rows + 1).count() <= rows
+    return df.count() <= rows
 
 
 def _known(df: DataFrame, key: str, flag: str, probe: DataFrame | None = None) -> DataFrame:
     """Distinct non-NULL ``key`` values of ``df`` flagged ``flag``.
 
-    With ``probe`` (the requests), only keys the requests name are kept: when they are
-    few, they are broadcast to ``df`` so the dimension is filtered map-side instead of
+    With ``probe`` (requests known to be few), only keys the requests name are kept,
+    found by broadcasting them to ``df``: the dimension is filtered map-side instead of
     shuffling all of its keys.
     """
     keys = df.select(key).where(F.col(key).isNotNull())
     if probe is not None:
         wanted = probe.select(key).where(F.col(key).isNotNull()).distinct()
-        if small_enough(wanted):
-            keys = keys.join(F.broadcast(wanted), key, "left_semi")
+        keys = keys.join(F.broadcast(wanted), key, "left_semi")
     return keys.distinct().withColumn(flag, F.lit(True))
 
 
@@ -96,6 +98,7 @@ def insert_users(users: DataFrame, batch: DataFrame) -> MergeResult:
     requests get ``max(user_id) + rank`` by seq, country ``Brazil`` when not given and
     the age's integer value (0 when it is not all decimal digits).
     """
+    few = small_enough(batch)
     req = requests_once(batch)
     missing = _any([F.col(c).isNull() for c in REQUIRED_SIGNUP_FIELDS])
     too_long = _any([F.coalesce(F.length(c) > n, F.lit(False)) for c, n in USER_TEXT_LIMITS.items()])
@@ -104,8 +107,9 @@ def insert_users(users: DataFrame, batch: DataFrame) -> MergeResult:
     passed = req.where(F.col("_early").isNull())
     first_name = passed.groupBy("username").agg(F.min("seq").alias("_first_username"))
     first_email = passed.groupBy("email").agg(F.min("seq").alias("_first_email"))
-    tagged = (req.join(_known(users, "username", "_username_taken", req), "username", "left")
-              .join(_known(users, "email", "_email_taken", req), "email", "left")
+    probe = req if few else None
+    tagged = (req.join(_known(users, "username", "_username_taken", probe), "username", "left")
+              .join(_known(users, "email", "_email_taken", probe), "email", "left")
               .join(first_name, "username", "left")
               .join(first_email, "email", "left"))
     taken = (F.coalesce(F.col("_username_taken"), F.lit(False))
@@ -138,10 +142,11 @@ def insert_users(users: DataFrame, batch: DataFrame) -> MergeResult:
 
 
 def _reference_reasons(req: DataFrame, users: DataFrame, movies: DataFrame,
-                       earlier: str | None = None) -> DataFrame:
+                       earlier: str | None = None, few: bool = False) -> DataFrame:
     """Adds ``reason``: an earlier reason if any, else missing key, unknown user or movie."""
-    tagged = (req.join(_known(users, "user_id", "_known_user", req), "user_id", "left")
-              .join(_known(movies, "movie_id", "_known_movie", req), "movie_id", "left"))
+    probe = req if few else None
+    tagged = (req.join(_known(users, "user_id", "_known_user", probe), "user_id", "left")
+              .join(_known(movies, "movie_id", "_known_movie", probe), "movie_id", "left"))
     reason = (F.when(F.col("user_id").isNull() | F.col("movie_id").isNull(), F.lit(MISSING_FIELD))
               .when(F.col("_known_user").isNull(), F.lit(UNKNOWN_USER))
               .when(F.col("_known_movie").isNull(), F.lit(UNKNOWN_MOVIE)))
@@ -151,9 +156,11 @@ def _reference_reasons(req: DataFrame, users: DataFrame, movies: DataFrame,
     return out.drop(earlier) if earlier is not None else out
 
 
-def judge_watch_requests(batch: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+def judge_watch_requests(batch: DataFrame, users: DataFrame, movies: DataFrame,
+                         few: bool | None = None) -> DataFrame:
     """Watch requests once per seq with their ``reason`` (NULL when valid)."""
-    return _reference_reasons(requests_once(batch), users, movies)
+    few = small_enough(batch) if few is None else few
+    return _reference_reasons(requests_once(batch), users, movies, few=few)
 
 
 def first_watches(valid: DataFrame) -> DataFrame:
@@ -165,10 +172,11 @@ def first_watches(valid: DataFrame) -> DataFrame:
                                     F.min_by("watched_at", "seq").alias("watched_at"))
 
 
-def insert_new_watches(watched: DataFrame, firsts: DataFrame) -> DataFrame:
+def insert_new_watches(watched: DataFrame, firsts: DataFrame, few: bool | None = None) -> DataFrame:
     """``watched`` plus one row per pair of ``firsts`` it lacks, numbered by seq."""
     known = watched.select(*PAIR).where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-    if small_enough(firsts):
+    few = small_enough(firsts) if few is None else few
+    if few:
         # Only pairs of the batch can collide: find them with a broadcast of the batch,
         # so the base table is scanned but never shuffled.
         known = known.join(F.broadcast(firsts.select(*PAIR)), PAIR, "left_semi")
@@ -182,9 +190,10 @@ def mark_watched(watched: DataFrame, batch: DataFrame, users: DataFrame,
     """Inserts each new (user, movie) pair once, with the ``watched_at`` of its lowest
     valid seq; repeats and pairs already watched change nothing. Requests naming no
     user or movie, an unknown user or an unknown movie are rejected."""
-    judged = judge_watch_requests(batch, users, movies)
+    few = small_enough(batch)
+    judged = judge_watch_requests(batch, users, movies, few)
     firsts = first_watches(judged.where(F.col("reason").isNull()))
-    table = insert_new_watches(watched, firsts)
+    table = insert_new_watches(watched, firsts, few)
     decisions = judged.select("seq", F.col("reason").isNull().alias("valid"), "reason")
     return MergeResult(table, decisions, judged.where(F.col("reason").isNotNull()))
 
@@ -208,11 +217,13 @@ def validate_ratings(batch: DataFrame) -> DataFrame:
     })
 
 
-def judge_rating_requests(batch: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+def judge_rating_requests(batch: DataFrame, users: DataFrame, movies: DataFrame,
+                          few: bool | None = None) -> DataFrame:
     """Rating requests once per seq, validated, with unknown users then movies rejected."""
+    few = small_enough(batch) if few is None else few
     validated = validate_ratings(batch)
     return _reference_reasons(validated.withColumnRenamed("reason", "_early"), users, movies,
-                              earlier="_early")
+                              earlier="_early", few=few)
 
 
 WINNER_COLUMNS = ["user_id", "movie_id", "seq", "rating_stored", "liked_stored", "rated_at", "first_seq"]
@@ -230,7 +241,7 @@ def last_ratings(valid: DataFrame) -> DataFrame:
             .select(*PAIR, "_w.seq", "_w.rating_stored", "_w.liked_stored", "_w.rated_at", "first_seq"))
 
 
-def apply_ratings(ratings: DataFrame, winners: DataFrame) -> DataFrame:
+def apply_ratings(ratings: DataFrame, winners: DataFrame, few: bool | None = None) -> DataFrame:
     """``ratings`` with each winner applied: an existing pair keeps its ``rating_id`` and
     takes the winner's values, a new pair gets ``max(rating_id) + rank`` by first seq.
 
@@ -243,7 +254,8 @@ def apply_ratings(ratings: DataFrame, winners: DataFrame) -> DataFrame:
     columns = ["rating_id", *PAIR, take("rating_stored", "rating").alias("rating"),
                take("liked_stored", "liked").alias("liked"),
                take("_win_rated_at", "rated_at").alias("rated_at")]
-    if small_enough(wins):
+    few = small_enough(wins) if few is None else few
+    if few:
         existing = ratings.join(F.broadcast(wins), PAIR, "left").select(*columns)
         matched = ratings.select(*PAIR).join(F.broadcast(wins.select(*PAIR)), PAIR, "left_semi")
         fresh = wins.join(matched, PAIR, "left_anti")
@@ -263,9 +275,10 @@ def upsert_ratings(ratings: DataFrame, batch: DataFrame, users: DataFrame,
     """Last write wins per (user, movie): the valid request with the highest seq sets
     rating, flag and time; an existing pair keeps its ``rating_id``, a new pair gets
     ``max(rating_id) + rank`` by the seq of its first valid request."""
-    judged = judge_rating_requests(batch, users, movies)
+    few = small_enough(batch)
+    judged = judge_rating_requests(batch, users, movies, few)
     winners = last_ratings(judged.where(F.col("reason").isNull()))
-    table = apply_ratings(ratings, winners)
+    table = apply_ratings(ratings, winners, few)
     decisions = judged.select("seq", F.col("reason").isNull().alias("valid"), "reason",
                               "rating_stored", "liked_stored")
     return MergeResult(table, decisions, judged.where(F.col("reason").isNotNull()))
