@@ -220,7 +220,7 @@ def nmf_fit(v: DataFrame, k: int, max_iter: int = MAX_ITER, tol: float = TOL,
     spark = v.sparkSession
     cells = v.select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"),
                      F.col("value").cast("double"))
-    parts = max(1, math.ceil(cells.count() / CELLS_PER_PARTITION))
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(cells.count() / CELLS_PER_PARTITION))
     cells = cut_lineage(cells.repartition(parts))
     stats = cells.agg(F.count_distinct("user_id").alias("nu"), F.count_distinct("movie_id").alias("nm"),
                       F.sum("value").alias("total"),
