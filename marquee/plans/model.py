@@ -28,10 +28,12 @@ def _model(spark: SparkSession, source_dir: str) -> runs.Model | None:
 
 
 def interaction_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sparse training matrix built from the interaction mart."""
     return _matrix(Warehouse(spark, source_dir))
 
 
 def matrix_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users, movies, cells, non-zero cells and sparsity of the training matrix."""
     return NF.matrix_stats(_matrix(Warehouse(spark, source_dir)))
 
 
@@ -58,10 +60,12 @@ def nmf_fit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newest finished run of the recommender experiment."""
     return runs.latest_run(Tables(spark, source_dir).model_runs)
 
 
 def load_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The factors of the newest finished run as (side, id, features)."""
     return runs.model_rows(_model(spark, source_dir), spark)
 
 
@@ -76,6 +80,7 @@ def reconstruction_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def predict_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model score of every rated pair the newest model covers."""
     model = _model(spark, source_dir)
     ratings = Tables(spark, source_dir).ratings
     if model is None:
@@ -84,6 +89,7 @@ def predict_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recommend_offline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five unseen movies per model user by raw score."""
     model = _model(spark, source_dir)
     if model is None:
         return spark.createDataFrame([], "user_id bigint, rank int, movie_id bigint, score double")
@@ -91,6 +97,7 @@ def recommend_offline(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recommend_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five unwatched movies per model user, rescaled to 0-5, with titles."""
     t = Tables(spark, source_dir)
     model = _model(spark, source_dir)
     if model is None:
@@ -100,6 +107,7 @@ def recommend_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recommend_popular(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five unwatched movies by popularity for every user."""
     t = Tables(spark, source_dir)
     return R.recommend_popular(t.movies, t.ratings, t.watched_movies, t.users)
 

@@ -11,29 +11,35 @@ from marquee.plans.layers import Warehouse
 
 
 def mask_email(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every user's email as a 16-character SHA-256 hex prefix."""
     users = Warehouse(spark, source_dir).source("users")
     return users.select("user_id", _mask_email("email").alias("email_hash"))
 
 
 def mask_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every user's first and last name with all but the first character starred."""
     users = Warehouse(spark, source_dir).source("users")
     return users.select("user_id", mask_name("first_name").alias("first_name_masked"),
                         mask_name("last_name").alias("last_name_masked"))
 
 
 def stg_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The users staging view over the raw layer."""
     return Warehouse(spark, source_dir).stage("stg_users")
 
 
 def stg_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The movies staging view over the raw layer."""
     return Warehouse(spark, source_dir).stage("stg_movies")
 
 
 def stg_watched_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The watches staging view over the raw layer."""
     return Warehouse(spark, source_dir).stage("stg_watched_movies")
 
 
 def stg_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ratings staging view over the raw layer."""
     return Warehouse(spark, source_dir).stage("stg_ratings")
 
 
@@ -43,24 +49,30 @@ def _interactions(spark, source_dir, build):
 
 
 def watched_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every staged watch with its rating, names and interaction score."""
     return _interactions(spark, source_dir, M.watched_interactions)
 
 
 def rated_only_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged ratings without a watch, with their interaction score."""
     return _interactions(spark, source_dir, M.rated_only_interactions)
 
 
 def mart_user_movie_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The interaction mart: one row per watched or rated pair."""
     return Warehouse(spark, source_dir).marts["mart_user_movie_matrix"]
 
 
 def mart_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The user mart: distinct movies watched and rated, and mean rating."""
     return Warehouse(spark, source_dir).marts["mart_users"]
 
 
 def mart_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The movie mart: distinct viewers and raters, and mean user rating."""
     return Warehouse(spark, source_dir).marts["mart_movies"]
 
 
 def mart_ratings_aggregated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per rated movie: ratings, mean, likes and like percentage."""
     return Warehouse(spark, source_dir).marts["mart_ratings_aggregated"]
