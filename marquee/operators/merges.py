@@ -141,8 +141,8 @@ def insert_users(users: DataFrame, batch: DataFrame) -> MergeResult:
     return MergeResult(table, decided, rejected)
 
 
-def _reference_reasons(req: DataFrame, users: DataFrame, movies: DataFrame,
-                       earlier: str | None = None, few: bool = False) -> DataFrame:
+def reference_reasons(req: DataFrame, users: DataFrame, movies: DataFrame,
+                      earlier: str | None = None, few: bool = False) -> DataFrame:
     """Adds ``reason``: an earlier reason if any, else missing key, unknown user or movie."""
     probe = req if few else None
     tagged = (req.join(_known(users, "user_id", "_known_user", probe), "user_id", "left")
@@ -160,7 +160,7 @@ def judge_watch_requests(batch: DataFrame, users: DataFrame, movies: DataFrame,
                          few: bool | None = None) -> DataFrame:
     """Watch requests once per seq with their ``reason`` (NULL when valid)."""
     few = small_enough(batch) if few is None else few
-    return _reference_reasons(requests_once(batch), users, movies, few=few)
+    return reference_reasons(requests_once(batch), users, movies, few=few)
 
 
 def first_watches(valid: DataFrame) -> DataFrame:
@@ -198,13 +198,15 @@ def mark_watched(watched: DataFrame, batch: DataFrame, users: DataFrame,
     return MergeResult(table, decisions, judged.where(F.col("reason").isNotNull()))
 
 
-def validate_ratings(batch: DataFrame) -> DataFrame:
+def validate_ratings(batch: DataFrame, once: bool = True) -> DataFrame:
     """One row per request: validity, reason and the rating and flag as they are stored.
 
     A request needs a user, a movie and a rating in 1..5 (as sent). The stored rating is
     rounded to one decimal; ``liked`` defaults to ``rating >= 4`` on the unrounded value.
+    ``once=False`` keeps repeated deliveries (for streams, where the per-pair winners
+    are insensitive to copies of a request).
     """
-    req = requests_once(batch)
+    req = requests_once(batch) if once else batch
     reason = (F.when(F.col("user_id").isNull() | F.col("movie_id").isNull() | F.col("rating").isNull(),
                      F.lit(MISSING_FIELD))
               .when((F.col("rating") < 1) | (F.col("rating") > 5), F.lit(OUT_OF_RANGE)))
@@ -222,7 +224,7 @@ def judge_rating_requests(batch: DataFrame, users: DataFrame, movies: DataFrame,
     """Rating requests once per seq, validated, with unknown users then movies rejected."""
     few = small_enough(batch) if few is None else few
     validated = validate_ratings(batch)
-    return _reference_reasons(validated.withColumnRenamed("reason", "_early"), users, movies,
+    return reference_reasons(validated.withColumnRenamed("reason", "_early"), users, movies,
                               earlier="_early", few=few)
 
 

@@ -1,19 +1,21 @@
 """Structured Streaming versions of the three change merges.
 
-The request tables are read as file streams with their declared schemas, and every
-micro-batch is merged in ``foreachBatch``. Progress lives in the query's checkpoint;
-merge state lives next to it as one snapshot per batch id (and attempt), so a batch
-that is replayed after a stop writes a fresh snapshot for the same id that replaces
-the earlier attempt for readers instead of applying twice, and a restart with the
-same folder resumes where the checkpoint left off. Nothing is ever deleted.
-
-* Watches keep, per (user, movie), the valid request with the lowest seq seen so far;
-  ratings keep the one with the highest seq (and the lowest seq, for numbering). The
-  state is only the week's pairs: the current table is the base table with that state
-  applied, computed when it is read.
+The request tables are read as file streams with their declared schemas and checked
+against the user and movie tables with stream-static joins. Progress and state live
+in each query's checkpoint, so a restart with the same folder resumes without losing
+or repeating a request. Nothing is ever deleted.
+
+* Watches and ratings are streaming aggregations per (user, movie) in update mode:
+  the state store keeps, per pair, the valid request with the lowest seq (watches) or
+  the highest seq and the lowest seq (ratings), so a winner arriving in a later
+  micro-batch still wins. Each micro-batch writes only the pairs it changed; the
+  current table is the base table with the newest change of every pair applied,
+  computed when it is read. Rejected requests go to a file sink, which is
+  exactly-once through its own log.
 * Sign-ups are judged in seq order across batches, so a late batch can carry a request
-  that takes a name first; the state is the log of requests and the current users
-  table is the batch merge over the whole log.
+  that takes a name first; the state is the log of requests (one folder per batch id
+  and attempt, replays included) and the current users table is the batch merge over
+  the whole log, taking each seq once.
 """
 
 from __future__ import annotations
@@ -39,79 +41,82 @@ def request_stream(spark: SparkSession, location: str, table: str,
     return reader.parquet(f"{location.rstrip('/')}/{table}.parque[t]")
 
 
-def _state_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """The newest attempt of the newest state snapshot before ``batch_id``, if any."""
-    try:
-        states = spark.read.option("mergeSchema", "false").parquet(folder)
-    except AnalysisException:
-        return None
-    newest = (states.where(F.col("batch") < batch_id).select("batch", "attempt").distinct()
-              .orderBy(F.col("batch").desc(), F.col("attempt").desc()).first())
-    if newest is None:
-        return None
-    chosen = (F.col("batch") == newest["batch"]) & (F.col("attempt") == newest["attempt"])
-    return states.where(chosen).drop("batch", "attempt")
-
-
-def latest_state(spark: SparkSession, folder: str) -> DataFrame | None:
-    return _state_before(spark, folder, 1 << 62)
-
-
 def _write(df: DataFrame, folder: str, batch_id: int) -> None:
     """Writes one batch's output as a new attempt folder of ``folder``."""
     df.write.mode("errorifexists").parquet(f"{folder}/batch={batch_id}/attempt={new_token()}")
 
 
 def run_stream(events: DataFrame, root: str, apply: Callable[[DataFrame, int], None]) -> None:
-    """Processes everything available in micro-batches, then stops."""
+    """Processes everything available in micro-batches with ``apply``, then stops."""
     query = (events.writeStream.foreachBatch(apply)
-             .option("checkpointLocation", f"{root}/checkpoint")
+             .option("checkpointLocation", f"{root}/checkpoints/log")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def _quarantine_stream(rejected: DataFrame, root: str):
+    return (rejected.writeStream.format("parquet").option("path", f"{root}/quarantine")
+            .option("checkpointLocation", f"{root}/checkpoints/quarantine")
+            .trigger(availableNow=True).start())
+
+
+def _changes_stream(winners: DataFrame, root: str):
+    def write(changed: DataFrame, batch_id: int) -> None:
+        _write(changed, f"{root}/changes", batch_id)
+
+    return (winners.writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", f"{root}/checkpoints/changes")
+            .trigger(availableNow=True).start())
+
+
+def _run(*queries) -> None:
+    for query in queries:
+        query.awaitTermination()
+
+
+def _changes(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{root}/changes").drop("batch", "attempt")
+    except AnalysisException:
+        return None
+
+
 def merge_watch_stream(spark: SparkSession, events: DataFrame, watched: DataFrame, users: DataFrame,
                        movies: DataFrame, root: str) -> DataFrame:
     """Merges a stream of watch requests; returns the current watch table."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        judged = merges.judge_watch_requests(batch, users, movies)
-        _write(judged.where(F.col("reason").isNotNull()), f"{root}/quarantine", batch_id)
-        fresh = merges.first_watches(judged.where(F.col("reason").isNull()))
-        prev = _state_before(spark, f"{root}/state", batch_id)
-        state = fresh if prev is None else merges.first_watches(prev.unionByName(fresh))
-        _write(state, f"{root}/state", batch_id)
-
-    run_stream(events, root, apply)
+    judged = merges.reference_reasons(events, users, movies)
+    firsts = merges.first_watches(judged.where(F.col("reason").isNull()))
+    _run(_quarantine_stream(judged.where(F.col("reason").isNotNull()), root),
+         _changes_stream(firsts, root))
     return current_watched(spark, watched, root)
 
 
 def current_watched(spark: SparkSession, watched: DataFrame, root: str) -> DataFrame:
-    state = latest_state(spark, f"{root}/state")
-    if state is None:
+    """The base watch table with every pair's first valid request of the stream."""
+    changes = _changes(spark, root)
+    if changes is None:
         return watched
-    return merges.insert_new_watches(watched, state.select("user_id", "movie_id", "seq", "watched_at"))
+    return merges.insert_new_watches(watched, merges.first_watches(changes))
 
 
 def merge_rating_stream(spark: SparkSession, events: DataFrame, ratings: DataFrame, users: DataFrame,
                         movies: DataFrame, root: str) -> DataFrame:
     """Merges a stream of rating requests; returns the current rating table."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        judged = merges.judge_rating_requests(batch, users, movies)
-        _write(judged.where(F.col("reason").isNotNull()), f"{root}/quarantine", batch_id)
-        fresh = merges.last_ratings(judged.where(F.col("reason").isNull()))
-        prev = _state_before(spark, f"{root}/state", batch_id)
-        state = fresh if prev is None else merges.last_ratings(prev.unionByName(fresh))
-        _write(state, f"{root}/state", batch_id)
-
-    run_stream(events, root, apply)
+    validated = merges.validate_ratings(events, once=False)
+    judged = merges.reference_reasons(validated.withColumnRenamed("reason", "_early"), users, movies,
+                                      earlier="_early")
+    winners = merges.last_ratings(judged.where(F.col("reason").isNull()))
+    _run(_quarantine_stream(judged.where(F.col("reason").isNotNull()), root),
+         _changes_stream(winners, root))
     return current_ratings(spark, ratings, root)
 
 
 def current_ratings(spark: SparkSession, ratings: DataFrame, root: str) -> DataFrame:
-    state = latest_state(spark, f"{root}/state")
-    if state is None:
+    """The base rating table with every pair's last valid request of the stream."""
+    changes = _changes(spark, root)
+    if changes is None:
         return ratings.select("rating_id", "user_id", "movie_id", "rating", "liked", "rated_at")
-    return merges.apply_ratings(ratings, state.select(*merges.WINNER_COLUMNS))
+    return merges.apply_ratings(ratings, merges.last_ratings(changes).select(*merges.WINNER_COLUMNS))
 
 
 def merge_signup_stream(spark: SparkSession, events: DataFrame, users: DataFrame, root: str) -> DataFrame:
