@@ -1,8 +1,10 @@
 """Spark settings for running the jobs on a cluster.
 
 ``cluster_conf`` sizes shuffles and file splits from the input size so each task handles
-a few hundred megabytes, and turns on adaptive execution with skew splitting, which the
-joins on hot movies and accounts rely on when a side is too large to broadcast.
+a few hundred megabytes, turns on adaptive execution with skew splitting, which the
+joins on hot movies and accounts rely on when a side is too large to broadcast, and
+keeps streaming state in RocksDB with changelog checkpoints, so per-pair state can
+outgrow executor memory and each micro-batch persists only what it changed.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ def cluster_conf(input_bytes: int, cores: int) -> dict[str, str]:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 

@@ -69,3 +69,22 @@ def test_signup_stream_judges_in_seq_order_across_batches(spark, data_dir):
     want = merges.insert_users(t.users, t.user_signups).table
     key = lambda df: sorted((r.username, r.email, r.country, r.age) for r in df.collect())
     assert key(got) == key(want)
+
+
+def test_watch_stream_with_rocksdb_state(spark, data_dir):
+    from marquee.session import cluster_conf
+    conf = cluster_conf(1, 8)
+    keys = ["spark.sql.streaming.stateStore.providerClass",
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"]
+    for key in keys:
+        spark.conf.set(key, conf[key])
+    try:
+        source = f"{data_dir}/sf0.001"
+        got = streaming.stream_watch_events(spark, source)
+        t = Tables(spark, source)
+        want = merges.mark_watched(t.watched_movies, t.watch_events, t.users, t.movies).table
+        key = lambda df: sorted((r.user_id, r.movie_id, r.watched_at) for r in df.collect())
+        assert key(got) == key(want)
+    finally:
+        for key in keys:
+            spark.conf.unset(key)
