@@ -55,3 +55,30 @@ class Tables:
         if table.startswith("_"):
             raise AttributeError(table)
         return self[table]
+
+
+# Primary key of each operational table, used to split a database extract into ranges.
+SOURCE_KEYS = {"users": "user_id", "movies": "movie_id", "watched_movies": "watched_id",
+               "ratings": "rating_id"}
+
+
+def read_source_jdbc(spark: SparkSession, table: str, url: str, properties: dict[str, str],
+                     num_partitions: int) -> DataFrame:
+    """Full extract of an operational table straight from its database.
+
+    The key range comes from one aggregate pushed to the database; the extract is then
+    read in ``num_partitions`` key ranges in parallel, projected to the fixed column list
+    and cast to the declared types. (Not exercised by the test suite, which starts no
+    database.)
+    """
+    key = SOURCE_KEYS[table]
+    bounds = spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) AS b",
+                             properties=properties).first()
+    if bounds is None or bounds["lo"] is None:
+        df = spark.read.jdbc(url, table, properties=properties)
+    else:
+        df = spark.read.jdbc(url, table, column=key, lowerBound=int(bounds["lo"]),
+                             upperBound=int(bounds["hi"]) + 1, numPartitions=num_partitions,
+                             properties=properties)
+    declared = {f.name: f.dataType for f in schemas.SOURCE_TABLES[table].fields}
+    return df.select(*[df[c].cast(declared[c]).alias(c) for c in schemas.EXTRACT_COLUMNS[table]])
