@@ -4,7 +4,8 @@
 a few hundred megabytes, turns on adaptive execution with skew splitting, which the
 joins on hot movies and accounts rely on when a side is too large to broadcast, and
 keeps streaming state in RocksDB with changelog checkpoints, so per-pair state can
-outgrow executor memory and each micro-batch persists only what it changed.
+outgrow executor memory and each micro-batch persists only what it changed. Spark
+removes reliable checkpoints once nothing references them.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ def cluster_conf(input_bytes: int, cores: int) -> dict[str, str]:
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
 
 
