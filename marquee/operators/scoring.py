@@ -91,9 +91,9 @@ def top_n_scores(user_factors: DataFrame, movie_factors: DataFrame, n: int = 5,
     user_rows = users.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))) \
         .withColumn("grp", group_of)
     if exclude is not None:
-        hidden = (exclude.select("user_id", "movie_id").distinct()
+        hidden = (exclude.select("user_id", "movie_id")
                   .join(tiled.select("movie_id", "tile"), "movie_id")
-                  .groupBy("user_id", "tile").agg(F.collect_list("movie_id").alias("excluded")))
+                  .groupBy("user_id", "tile").agg(F.collect_set("movie_id").alias("excluded")))
         user_rows = user_rows.join(hidden, ["user_id", "tile"], "left")
     else:
         user_rows = user_rows.withColumn("excluded", F.lit(None).cast("array<bigint>"))
