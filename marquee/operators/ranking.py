@@ -2,9 +2,11 @@
 
 ``rank_within`` numbers rows in a total order, optionally within groups, without moving
 a whole group into one task: a global sort range-partitions the rows, so a group that
-holds a third of the table is spread over many sorted partitions. Each partition counts
-its rows per group, a prefix sum over those small counts gives every (group, partition)
-its offset, and a row's number is that offset plus its place in the partition.
+holds a third of the table is spread over many sorted partitions. The sorted rows are
+written once to the checkpoint folder with their partition and row ids; each partition
+counts its rows per group, a prefix sum over those small counts gives every (group,
+partition) its offset, and a row's number is that offset plus its place in the
+partition.
 
 ``top_n`` keeps the best ``n`` rows of each group with ``row_number``; Spark plans a
 partial group limit before the shuffle, so a hot group sends at most ``n`` rows per map
@@ -19,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.sources.snapshots import cut_lineage
+from marquee.sources.snapshots import materialize
 
 
 def rank_within(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (),
@@ -31,7 +33,9 @@ def rank_within(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (),
     """
     by = list(by)
     ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in by], *order)
-    tagged = cut_lineage(ordered
+    # The sorted partition and row ids are stored with the rows, so the numbering does
+    # not depend on how the table is split when it is read back.
+    tagged = materialize(ordered
                          .withColumn("_pid", F.spark_partition_id())
                          .withColumn("_mid", F.monotonically_increasing_id()))
     blocks = tagged.groupBy(*by, "_pid").agg(F.min("_mid").alias("_first"),
