@@ -19,3 +19,14 @@ def test_empty_snapshot_is_readable(spark):
     root = tempfile.mkdtemp(prefix="marquee-empty-")
     out = write_snapshot(spark.range(0), f"{root}/t", ["id"])
     assert out.count() == 0 and out.columns == ["id"]
+
+
+def test_a_snapshot_never_replaces_an_existing_path(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    root = tempfile.mkdtemp(prefix="marquee-keep-")
+    write_snapshot(spark.range(2), f"{root}/t", ["id"])
+    with pytest.raises(AnalysisException):
+        write_snapshot(spark.range(9), f"{root}/t", ["id"])
+    assert spark.read.parquet(f"{root}/t").count() == 2
