@@ -22,7 +22,7 @@ from marquee.plans.batches import MART_SORT_KEYS
 from marquee.plans.layers import OPERATIONAL
 from marquee.sources import exports
 from marquee.sources.schemas import RAW_SORT_KEYS
-from marquee.sources.snapshots import new_token, publish, run_folder, write_snapshot
+from marquee.sources.snapshots import new_token, publish, published, run_folder, write_snapshot
 from marquee.sources.tables import Tables, read_source
 
 
@@ -54,6 +54,12 @@ def build_and_publish_marts(spark: SparkSession, root: str, raw: dict[str, DataF
     return written
 
 
+def published_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The marts a refresh under ``root`` published last, for dashboards and ad-hoc SQL
+    to read without rebuilding them; empty when nothing was published."""
+    return {name: spark.read.parquet(path) for name, path in published(spark, root, "mart").items()}
+
+
 def _load_raw_job(table: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         return load_raw(spark, source_dir, run_folder(spark, f"load_raw_{table}"), table)

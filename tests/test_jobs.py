@@ -55,3 +55,16 @@ def test_training_writes_factors_and_appends_one_run(spark):
     assert set(logged[0].metrics) == {"rmse", "mae", "sparsity", "reconstruction_error"}
     preview = spark.read.json(f"{root}/artifacts/run_id={run.run_id}/preview")
     assert {r.user_id for r in preview.collect()} == set(sorted(users)[:3])
+
+
+def test_dashboards_can_read_the_published_marts(spark, data_dir):
+    from marquee.operators import dashboard
+    from marquee.plans import refresh
+    source = f"{data_dir}/sf0.001"
+    root = tempfile.mkdtemp(prefix="marquee-publish-")
+    assert refresh.published_marts(spark, root) == {}
+    built = refresh.build_and_publish_marts(spark, root, refresh.load_all_raw(spark, source, root))
+    marts = refresh.published_marts(spark, root)
+    assert {n: df.count() for n, df in marts.items()} == {n: df.count() for n, df in built.items()}
+    fresh = dashboard.movies_by_genre(Warehouse(spark, source).marts["mart_movies"]).collect()
+    assert sorted(dashboard.movies_by_genre(marts["mart_movies"]).collect()) == sorted(fresh)
