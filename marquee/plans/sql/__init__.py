@@ -1,8 +1,8 @@
 """Reference SQL of the queries, in DuckDB's dialect, over the source tables by name.
 
-Each ``<query>.sql`` is either a complete ``SELECT`` over the layer views of
-``layers.sql`` or, when it starts with a comma, further common table expressions
-followed by its ``SELECT``. A first line ``#include _part`` splices the shared
+Each ``<query>.sql`` follows the common table expressions of ``layers.sql``: either a
+``SELECT`` over those layer views or, starting with a comma, further common table
+expressions and then its ``SELECT``. A first line ``#include _part`` splices the shared
 expressions of ``_part.sql`` in front of the rest. ``statement(name)`` returns the self-contained statement.
 The test suite runs these in DuckDB and compares them with the Spark jobs.
 """
@@ -29,6 +29,4 @@ def statement(name: str) -> str:
     lines = body.splitlines()
     if lines and lines[0].startswith("#include "):
         body = _read(lines[0].split()[1]).strip() + "\n" + "\n".join(lines[1:])
-    if body.startswith(","):
-        return f"{layers}\n{body}"
     return f"{layers}\n{body}"
