@@ -54,12 +54,21 @@ def _score_block(n: int):
             inside = idx < mids.size
             idx, ids = idx[inside], ids[inside]
             scores[i, idx[mids[idx] == ids]] = -np.inf
-        order = np.argsort(-scores, axis=1, kind="stable")[:, :n]
-        picked = np.take_along_axis(scores, order, axis=1)
-        keep = np.isfinite(picked)
-        uid = np.repeat(users["user_id"].to_numpy(dtype=np.int64), order.shape[1]).reshape(order.shape)
-        return pd.DataFrame({"user_id": uid[keep], "movie_id": mids[order][keep],
-                             "score": picked[keep]})
+        take = min(n, mids.size)
+        # n-th largest score per user; only entries at or above it can be in the top n
+        kth = np.partition(scores, mids.size - take, axis=1)[:, mids.size - take]
+        users_out, movies_out, scores_out = [], [], []
+        uids = users["user_id"].to_numpy(dtype=np.int64)
+        for i in range(scores.shape[0]):
+            idx = np.flatnonzero(scores[i] >= kth[i])
+            row = scores[i, idx]
+            best = idx[np.lexsort((idx, -row))][:take]
+            best = best[np.isfinite(scores[i, best])]
+            users_out.append(np.full(best.size, uids[i]))
+            movies_out.append(mids[best])
+            scores_out.append(scores[i, best])
+        return pd.DataFrame({"user_id": np.concatenate(users_out), "movie_id": np.concatenate(movies_out),
+                             "score": np.concatenate(scores_out)})
 
     return run
 
