@@ -1,9 +1,10 @@
 """Packing documents into training sequences of a fixed number of tokens.
 
 Every document becomes its token ids and one closing id. Longer ones are cut into pieces
-of a whole sequence, of which the first may be shorter. Pieces then go, in the order they
-come, into the open sequence with the least room that still takes them (best fit). Only a
-fixed number of sequences is open at a time; one more closes the fullest. The open
+of a whole sequence, of which the first may be shorter. Pieces then go, as they come, into
+the open sequence with the least room that still takes them (best fit). They are looked at
+``LOOK_AHEAD`` at a time, so that short pieces can fill what long ones leave. Only a fixed
+number of sequences is open at a time; one more closes the fullest. The open
 sequences are found through a bitset with one bit for each amount of free space, so
 placing a piece takes the same time however many are open.
 
@@ -34,6 +35,8 @@ from marquee.sources.tables import read_table
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 512
+#: So many pieces are placed at a time, the longest first.
+LOOK_AHEAD = 1_000
 PIECES_PER_TASK = 100_000
 CLOSING_ID = 0
 
@@ -125,18 +128,18 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS,
     it is read more than once and rows are dealt out by their place in it."""
     short = pieces.where(F.col("length") < size)
     tasks = short.count() // per_task + 1
+    names = [column.split()[0] for column in PACKED.split(", ")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins, task = BestFit(size, open_sequences), None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            columns = batch.to_pydict()
-            task = columns["task"][0] if task is None else task
-            places = [bins.place(length) for length in columns["length"]]
-            columns["sequence_id"] = [(sequence * tasks + task) * 2 for sequence, _ in places]
-            columns["offset"] = [offset for _, offset in places]
-            yield _table(list(zip(*(columns[c.split()[0]] for c in PACKED.split(", ")))), PACKED)
+            for at in range(0, batch.num_rows, LOOK_AHEAD):
+                rows = batch.slice(at, LOOK_AHEAD).to_pylist()
+                task = rows[0]["task"] if task is None else task
+                for row in sorted(rows, key=lambda row: -row["length"]):
+                    sequence, row["offset"] = bins.place(row["length"])
+                    row["sequence_id"] = (sequence * tasks + task) * 2
+                yield _table([tuple(map(row.get, names)) for row in rows], PACKED)
 
     # One partition for each task number: a task must see all rows of its number and no others.
     dealt = short.withColumn("task", F.pmod(F.monotonically_increasing_id(), F.lit(tasks)))
