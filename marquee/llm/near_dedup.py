@@ -216,7 +216,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         .select("doc_id", F.struct("band", F.least(own, "other"), F.greatest(own, "other")).alias("grp"))
     in_groups = materialize(in_groups.distinct())
 
-    links = _verify(in_groups.join(texts, "doc_id"), words, percent)
+    # A merge join at every size: how much text moves then follows the input.
+    links = _verify(in_groups.hint("merge").join(texts, "doc_id"), words, percent)
     parts = connected_components(links)
     component = classes.join(parts, F.col("first") == F.col("node"), "left") \
         .select("class", F.coalesce("component", "first").alias("component"))
