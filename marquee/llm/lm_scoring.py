@@ -29,7 +29,8 @@ BUCKETS = 2 ** 16
 CLASSES = 128
 REACH = 2
 WIDTH = 24
-BATCH = 4096
+#: Words per training step, and per scoring step.
+STEP, BATCH = 512, 4096
 RATE = 0.01
 
 #: Stands for the places before the first and after the last word.
@@ -148,8 +149,8 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         for batch in batches:
             for texts in slices(batch.column("text")):
                 around, target = windows([known.value[word_buckets(t)] for t in texts])
-                for at in range(0, len(target), BATCH):
-                    network.learn(around[:, at:at + BATCH], target[at:at + BATCH])
+                for at in range(0, len(target), STEP):
+                    network.learn(around[:, at:at + STEP], target[at:at + STEP])
                 words += len(target)
         flat = network.flat().astype(np.float64)
         if words:
