@@ -41,7 +41,7 @@ def parse_age(col: Column | str, default: int = 0) -> Column:
     """Age sent as text: its integer value when it is non-empty and made only of decimal
     digits of any script, else ``default`` (also for NULL and for values beyond int)."""
     ascii_digits = F.translate(_col(col), _DIGITS_FROM, _DIGITS_TO)
-    value = F.when(ascii_digits.rlike("^[0-9]+$"), ascii_digits.try_cast("int"))
+    value = F.when(ascii_digits.rlike(r"\A[0-9]+\z"), ascii_digits.try_cast("int"))
     return F.coalesce(value, F.lit(default))
 
 

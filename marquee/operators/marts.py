@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.scores import LIKED_WEIGHT, RATING_WEIGHT, interaction_score
@@ -120,14 +120,23 @@ def mart_ratings_aggregated(stg_ratings: DataFrame, stg_movies: DataFrame,
                     "average_rating",
                     F.col("total_likes").cast("bigint").alias("total_likes"),
                     (F.lit(100.0) * F.col("total_likes") / F.col("total_ratings")).alias("like_percentage"),
-                    F.lit(as_of).cast("timestamp_ntz").alias("last_updated")))
+                    F.lit(as_of.isoformat(" ")).cast("timestamp_ntz").alias("last_updated")))
+
+
+def exact_mean(rating: str) -> Column:
+    """Mean of a one-decimal column without rounding noise from the order of its rows."""
+    return F.sum((F.col(rating) * 10).cast("bigint")) / (F.count(rating) * 10)
 
 
 def movie_popularity(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Every catalogue movie with its mean rating (0 if unrated) and the ratings averaged."""
+    """Every catalogue movie with its mean rating (0 if unrated) and the ratings averaged.
+
+    Ratings have one decimal, so their tenths are summed as integers: equal means are then
+    equal numbers, in whatever order the rows came.
+    """
     per_movie = (ratings.where(F.col("rating").isNotNull())
                  .groupBy("movie_id")
-                 .agg(F.avg(F.col("rating").cast("double")).alias("popularity"),
+                 .agg(exact_mean("rating").alias("popularity"),
                       F.count(F.lit(1)).alias("rating_count")))
     return (movies.select("movie_id").join(per_movie, "movie_id", "left")
             .select("movie_id",

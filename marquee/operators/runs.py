@@ -19,6 +19,7 @@ from marquee.sources import schemas
 DEFAULT_EXPERIMENT = "StreamHall-Collaborative-Filtering"
 EXPERIMENT_KEYWORD = "streamhall"
 FINISHED = "FINISHED"
+FAILED = "FAILED"
 
 
 @dataclass

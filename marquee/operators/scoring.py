@@ -42,7 +42,9 @@ def _score_block(n: int):
         mids = movies["movie_id"].to_numpy(dtype=np.int64)
         h = np.stack(movies["features"].to_numpy()).astype(np.float64)
         w = np.stack(users["features"].to_numpy()).astype(np.float64)
-        k = min(w.shape[1], h.shape[1])
+        k = w.shape[1]
+        if k != h.shape[1]:
+            raise ValueError(f"user factors have {k} features, movie factors {h.shape[1]}")
         scores = np.zeros((w.shape[0], h.shape[0]))
         for t in range(k):
             scores += w[:, t:t + 1] * h[:, t]

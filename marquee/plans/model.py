@@ -12,7 +12,8 @@ from marquee.operators import factorization as NF
 from marquee.operators import recommend as R
 from marquee.operators import runs
 from marquee.plans.layers import Warehouse
-from marquee.sources.snapshots import cut_lineage, run_folder, write_snapshot
+from marquee.sources import schemas
+from marquee.sources.snapshots import cut_lineage, run_folder, warehouse_root, write_snapshot
 from marquee.sources.tables import Tables
 
 PREVIEW_USERS = 3
@@ -118,9 +119,8 @@ def recommend(spark: SparkSession, source_dir: str) -> DataFrame:
     model whose factors cannot be read fails the job."""
     t = Tables(spark, source_dir)
     model = _model(spark, source_dir)
-    if model is not None:
-        model.users.limit(1).collect()
-        model.movies.limit(1).collect()
+    if model is not None and (model.users.isEmpty() or model.movies.isEmpty()):
+        raise ValueError(f"run {model.run_id} has no stored factors")
     recs = R.recommend(model, t.movies, t.ratings, t.watched_movies, t.users)
     return write_snapshot(recs, f"{run_folder(spark, 'recommend')}/recommendations", ["user_id", "rank"])
 
@@ -129,11 +129,18 @@ def train_on(spark: SparkSession, matrix_mart: DataFrame, root: str,
              experiment: str = runs.DEFAULT_EXPERIMENT, max_iter: int = NF.MAX_ITER,
              tol: float = NF.TOL, seed: int = NF.SEED) -> DataFrame:
     """Builds V, fits, stores the factors under a new run id, measures them, logs the run
-    and a preview of offline recommendations for the lowest user ids. One row."""
+    and a preview of offline recommendations for the lowest user ids. One row. A fit that
+    fails is logged too, and fails the job."""
     start = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    v = cut_lineage(NF.interaction_matrix(matrix_mart))
-    factors, stats = fit(spark, v, max_iter=max_iter, tol=tol, seed=seed)
-    run_id = uuid.uuid4().hex
+    run_id, run_name = uuid.uuid4().hex, f"training_{start:%Y%m%d_%H%M%S}"
+    try:
+        v = cut_lineage(NF.interaction_matrix(matrix_mart))
+        factors, stats = fit(spark, v, max_iter=max_iter, tol=tol, seed=seed)
+    except Exception:
+        end = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        runs.log_run(spark, root, run_id, experiment, run_name, runs.FAILED, start, end,
+                     {"max_iter": max_iter, "algorithm": "NMF"}, {})
+        raise
     model = runs.save_model(root, run_id, factors.users, factors.movies)
     m = NF.reconstruction_metrics(v, model.users, model.movies).first()
     shape = f"{stats['num_users']}x{stats['num_movies']}"
@@ -145,7 +152,7 @@ def train_on(spark: SparkSession, matrix_mart: DataFrame, root: str,
     preview = R.recommend_offline(model, v, users=first_users)
     preview.coalesce(1).write.mode("errorifexists").json(f"{root}/artifacts/run_id={run_id}/preview")
     end = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    runs.log_run(spark, root, run_id, experiment, f"training_{start:%Y%m%d_%H%M%S}", runs.FINISHED,
+    runs.log_run(spark, root, run_id, experiment, run_name, runs.FINISHED,
                  start, end, params, metrics)
     row = (run_id, runs.FINISHED, factors.k, stats["num_users"], stats["num_movies"], shape,
            stats["sparsity"], m["rmse"], m["mae"], m["reconstruction_error"])
@@ -155,9 +162,20 @@ def train_on(spark: SparkSession, matrix_mart: DataFrame, root: str,
 
 
 def train_recommender(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Training job over the whole input; returns the logged run."""
+    """Training job over the whole input; adds its run and factors to those stored for the
+    source folder and returns the logged run."""
     matrix_mart = Warehouse(spark, source_dir).marts["mart_user_movie_matrix"]
-    return train_on(spark, matrix_mart, run_folder(spark, "train_recommender"))
+    return train_on(spark, matrix_mart, warehouse_root(spark, source_dir))
+
+
+def recommend_from_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every user's top five from the newest model that was trained here on ``source_dir``."""
+    root, t = warehouse_root(spark, source_dir), Tables(spark, source_dir)
+    read = lambda name, schema: spark.read.schema(schema).parquet(f"{root}/{name}")
+    model = runs.load_model(read("model_runs", schemas.MODEL_RUNS),
+                            read("user_factors", schemas.USER_FACTORS),
+                            read("movie_factors", schemas.MOVIE_FACTORS))
+    return R.recommend(model, t.movies, t.ratings, t.watched_movies, t.users)
 
 
 def recommendation_coverage(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The daily refresh: extract and mask the sources, load the raw layer, stage, build
 and publish the marts, train the model and log the run; plus its checks and exports.
 
-Each job writes into a new run folder under the session's workspace. Raw tables are
-replaced in full; marts are written as new snapshots and published together only
+Each source folder has one lasting warehouse root under the session's workspace. Raw tables
+are replaced in full; marts are written as new snapshots and published together only
 after every one of them was written, so a failed run leaves the previous marts as
 they were. Steps run in order and the first failure stops the job.
 """
@@ -22,22 +22,29 @@ from marquee.plans.batches import MART_SORT_KEYS
 from marquee.plans.layers import OPERATIONAL
 from marquee.sources import exports
 from marquee.sources.schemas import RAW_SORT_KEYS
-from marquee.sources.snapshots import new_token, publish, published, run_folder, write_snapshot
+from marquee.sources.snapshots import new_token, publish, published, run_folder, warehouse_root, write_snapshot
 from marquee.sources.tables import Tables, read_source
 
 
 def load_raw(spark: SparkSession, source_dir: str, root: str, table: str) -> DataFrame:
-    """Extracts ``table`` with its declared schema, masks and types it, and replaces
-    ``<root>/raw/<table>`` in full; returns the table read back."""
+    """Extracts ``table`` with its declared schema, masks and types it, and replaces the raw
+    table of ``root`` in full; returns the table read back."""
+    written, path = _write_raw(spark, source_dir, root, table)
+    publish(spark, root, "raw", {table: path})
+    return written
+
+
+def _write_raw(spark: SparkSession, source_dir: str, root: str, table: str) -> tuple[DataFrame, str]:
+    path = f"{root}/raw/{table}/v={new_token()}"
     extract = read_source(spark, table, source_dir)
-    return write_snapshot(raw_table(extract, table), f"{root}/raw/{table}", RAW_SORT_KEYS[table])
+    return write_snapshot(raw_table(extract, table), path, RAW_SORT_KEYS[table]), path
 
 
 def load_all_raw(spark: SparkSession, source_dir: str, root: str) -> dict[str, DataFrame]:
     """Loads the four raw tables and publishes them as the current raw layer."""
-    raw = {t: load_raw(spark, source_dir, root, t) for t in OPERATIONAL}
-    publish(spark, root, "raw", {t: f"{root}/raw/{t}" for t in OPERATIONAL})
-    return raw
+    raw = {t: _write_raw(spark, source_dir, root, t) for t in OPERATIONAL}
+    publish(spark, root, "raw", {t: path for t, (_, path) in raw.items()})
+    return {t: df for t, (df, _) in raw.items()}
 
 
 def build_and_publish_marts(spark: SparkSession, root: str, raw: dict[str, DataFrame],
@@ -62,7 +69,7 @@ def published_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def _load_raw_job(table: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return load_raw(spark, source_dir, run_folder(spark, f"load_raw_{table}"), table)
+        return load_raw(spark, source_dir, warehouse_root(spark, source_dir), table)
     job.__name__ = f"load_raw_{table}"
     job.__doc__ = f"Full extract of {table} into the raw layer; returns the raw table."
     return job
@@ -77,7 +84,7 @@ load_raw_ratings = _load_raw_job("ratings")
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loads the raw layer, publishes the staging views and the four marts; one row per
     mart with its row count."""
-    root = run_folder(spark, "build_marts")
+    root = warehouse_root(spark, source_dir)
     marts = build_and_publish_marts(spark, root, load_all_raw(spark, source_dir, root))
     rows = [(name, df.count()) for name, df in marts.items()]
     return spark.createDataFrame(rows, "mart string, row_count bigint")
@@ -126,10 +133,11 @@ def daily_refresh(spark: SparkSession, source_dir: str,
     """The end-to-end daily job; one summary row per written table.
 
     Masking happens inside the raw load, before anything is written. A rerun after a
-    failure starts in a new run folder and rebuilds every output in full.
+    failure rebuilds every output in full; readers keep the tables published before.
     """
-    as_of = as_of or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    root = run_folder(spark, "daily_refresh")
+    today = _dt.datetime.now(_dt.timezone.utc).date()
+    as_of = as_of or _dt.datetime.combine(today, _dt.time())
+    root = warehouse_root(spark, source_dir)
     raw = load_all_raw(spark, source_dir, root)
     marts = build_and_publish_marts(spark, root, raw, as_of)
     run = model.train_on(spark, marts["mart_user_movie_matrix"], root).first()

@@ -1,4 +1,4 @@
-"""Lazy views of the warehouse layers: masking, raw typing, staging and marts."""
+"""The warehouse layers one by one: masking, staging views and stored marts."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.functions.masking import mask_email as _mask_email
 from marquee.functions.masking import mask_name
 from marquee.operators import marts as M
+from marquee.plans.batches import MART_SORT_KEYS
 from marquee.plans.layers import Warehouse
+from marquee.sources.snapshots import new_token, publish, warehouse_root, write_snapshot
 
 
 def mask_email(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,24 +25,40 @@ def mask_names(spark: SparkSession, source_dir: str) -> DataFrame:
                         mask_name("last_name").alias("last_name_masked"))
 
 
+def _staged(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Registers a staging view under its name and returns it."""
+    view = Warehouse(spark, source_dir).stage(name)
+    view.createOrReplaceTempView(name)
+    return view
+
+
+def _stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Writes a mart as the current one of the source folder and returns it read back."""
+    root = warehouse_root(spark, source_dir)
+    path = f"{root}/marts/{name}/v={new_token()}"
+    mart = write_snapshot(Warehouse(spark, source_dir).marts[name], path, MART_SORT_KEYS[name])
+    publish(spark, root, "mart", {name: path})
+    return mart
+
+
 def stg_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """The users staging view over the raw layer."""
-    return Warehouse(spark, source_dir).stage("stg_users")
+    return _staged(spark, source_dir, "stg_users")
 
 
 def stg_movies(spark: SparkSession, source_dir: str) -> DataFrame:
     """The movies staging view over the raw layer."""
-    return Warehouse(spark, source_dir).stage("stg_movies")
+    return _staged(spark, source_dir, "stg_movies")
 
 
 def stg_watched_movies(spark: SparkSession, source_dir: str) -> DataFrame:
     """The watches staging view over the raw layer."""
-    return Warehouse(spark, source_dir).stage("stg_watched_movies")
+    return _staged(spark, source_dir, "stg_watched_movies")
 
 
 def stg_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ratings staging view over the raw layer."""
-    return Warehouse(spark, source_dir).stage("stg_ratings")
+    return _staged(spark, source_dir, "stg_ratings")
 
 
 def _interactions(spark, source_dir, build):
@@ -60,19 +78,19 @@ def rated_only_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_user_movie_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """The interaction mart: one row per watched or rated pair."""
-    return Warehouse(spark, source_dir).marts["mart_user_movie_matrix"]
+    return _stored(spark, source_dir, "mart_user_movie_matrix")
 
 
 def mart_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """The user mart: distinct movies watched and rated, and mean rating."""
-    return Warehouse(spark, source_dir).marts["mart_users"]
+    return _stored(spark, source_dir, "mart_users")
 
 
 def mart_movies(spark: SparkSession, source_dir: str) -> DataFrame:
     """The movie mart: distinct viewers and raters, and mean user rating."""
-    return Warehouse(spark, source_dir).marts["mart_movies"]
+    return _stored(spark, source_dir, "mart_movies")
 
 
 def mart_ratings_aggregated(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per rated movie: ratings, mean, likes and like percentage."""
-    return Warehouse(spark, source_dir).marts["mart_ratings_aggregated"]
+    return _stored(spark, source_dir, "mart_ratings_aggregated")

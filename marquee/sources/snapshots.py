@@ -9,15 +9,17 @@ a fresh folder and readers are pointed at it afterwards:
 * ``published`` resolves the current path of a table.
 
 A manifest is one small JSON file per publication under ``<root>/_published/<layer>``;
-the newest token wins. Spark ignores the ``_temporary`` folders of writes in progress.
+the newest token of a table wins. Spark ignores the ``_temporary`` folders of writes in progress.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{workspace(spark)}/{job}/{new_token()}"
 
 
+def warehouse_root(spark: SparkSession, source_dir: str) -> str:
+    """The lasting folder for what is built from ``source_dir``: raw tables, marts, models."""
+    place = source_dir.rstrip("/")
+    name = hashlib.sha256(place.encode()).hexdigest()[:12]
+    return f"{workspace(spark)}/warehouse/{place.rsplit('/', 1)[-1]}-{name}"
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because there is nothing at its path."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Returns the session's checkpoint folder, setting one under the workspace if unset."""
     sc = spark.sparkContext
@@ -111,8 +125,9 @@ def published(spark: SparkSession, root: str, layer: str) -> dict[str, str]:
     try:
         manifests = spark.read.schema("table_name string, path string, token string") \
             .json(f"{root}/_published/{layer}")
-    except Exception:
-        return {}
-    latest = manifests.agg(F.max("token").alias("token"))
-    rows = manifests.join(latest, "token").select("table_name", "path").collect()
+    except AnalysisException as error:
+        if is_missing(error):
+            return {}
+        raise
+    rows = manifests.groupBy("table_name").agg(F.max_by("path", "token").alias("path")).collect()
     return {r.table_name: r.path for r in rows}

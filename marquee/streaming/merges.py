@@ -28,7 +28,7 @@ from pyspark.sql.utils import AnalysisException
 
 from marquee.operators import merges
 from marquee.sources import schemas
-from marquee.sources.snapshots import new_token, run_folder
+from marquee.sources.snapshots import is_missing, new_token, run_folder
 from marquee.sources.tables import Tables
 
 
@@ -77,8 +77,10 @@ def _run(*queries) -> None:
 def _changes(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{root}/changes").drop("batch", "attempt")
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
 
 
 def merge_watch_stream(spark: SparkSession, events: DataFrame, watched: DataFrame, users: DataFrame,
@@ -137,8 +139,10 @@ def current_users(spark: SparkSession, users: DataFrame, root: str) -> DataFrame
     the same seq, which the merge takes once)."""
     try:
         log = spark.read.parquet(f"{root}/log").drop("batch", "attempt")
-    except AnalysisException:
-        return users
+    except AnalysisException as error:
+        if is_missing(error):
+            return users
+        raise
     result = merges.insert_users(users, log)
     result.rejected.write.mode("errorifexists").parquet(f"{root}/judged/{new_token()}")
     return result.table

@@ -15,8 +15,8 @@ def _one(spark, values, schema, expr):
 
 def test_mask_email(spark):
     # made-up addresses for the test
-    out = _one(spark, ["john@example.com", "", None, "A@x", "a@x"], "e string", mask_email("e"))
-    assert out[0] == "855f96e983f1f8e8"
+    out = _one(spark, ["zelda@test.invalid", "", None, "A@x", "a@x"], "e string", mask_email("e"))
+    assert out[0] == "7c5d3d37da925127"
     assert out[1] == "" and out[2] is None
     assert out[3] != out[4] and len(out[3]) == 16
 

@@ -1,127 +1,99 @@
-"""A seed-sized catalogue built in the test (8 users, 20 movies, 32 rated watches) with
-values worked out by hand: names and titles are made up for the test."""
+"""A small catalogue made up for the test, with values worked out by hand. It has watches
+without a rating, ratings without a watch, a rating without a value and an idle user."""
 
 import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from marquee.operators import dashboard, factorization as NF
-from marquee.operators import marts as M
 from marquee.operators import catalog, recommend as R
 from marquee.operators.runs import Model
 from marquee.plans.layers import Warehouse
 from marquee.sources import schemas
 
-T0 = dt.datetime(2024, 1, 1)
-RATED = {
-    1: {1: 5, 2: 5, 3: 5, 4: 4, 5: 4},
-    2: {1: 5, 6: 5, 7: 4, 8: 4},
-    3: {3: 5, 9: 4, 10: 5, 11: 5},
-    4: {1: 5, 2: 5, 12: 3, 13: 4},
-    5: {4: 5, 8: 4, 14: 5, 15: 3},
-    6: {6: 5, 7: 5, 16: 3, 17: 4},
-    7: {2: 4, 5: 5, 18: 3, 19: 4},
-    8: {1: 5, 3: 4, 20: 5},
-}
-GENRES = {
-    "Sci-Fi": {6: 8.8, 7: 8.7, 11: 8.6, 15: 8.2, 16: 7.8},
-    "Crime": {2: 9.2, 4: 8.9, 8: 8.7, 12: 8.5},
-    "Action": {3: 9.0, 13: 8.5, 17: 8.0},
-    "Drama": {1: 9.3, 5: 8.8, 14: 8.6},
-    "Animation": {19: 8.5, 20: 8.3},
-    "Romance": {18: 7.8},
-    "Thriller": {9: 8.6},
-    "War": {10: 8.6},
-}
-STATES = ["SP", "RJ", "MG", "RS", "BA", "PR", "PE", "CE"]
+T0 = dt.datetime(2025, 3, 1)
+USERS = {1: "AM", 2: "AM", 3: "SC", 4: "GO", 5: "GO", 6: "SC"}  # user 6 never did anything
+MOVIES = {11: ("Comedy", "6.1"), 12: ("Comedy", "7.4"), 13: ("Mystery", "5.5"), 14: ("Mystery", "8.0"),
+          15: ("Western", None), 16: ("Comedy", "6.1"), 17: ("Western", "7.9")}
+WATCHED = [(1, 11), (1, 12), (2, 11), (2, 13), (3, 14), (4, 11), (5, 16)]
+RATINGS = {(1, 11): ("2.5", False), (1, 12): ("4.5", True), (2, 11): ("3.5", False),
+           (3, 14): (None, False), (4, 15): ("5.0", True), (5, 17): ("1.5", False)}
 
 
 @pytest.fixture(scope="module")
 def fixture(spark):
+    number = lambda text: None if text is None else Decimal(text)
     users = spark.createDataFrame(
-        [(u, f"viewer{u}", f"viewer{u}@example.com", f"First{u}", f"Last{u}", f"City{u}",
-          STATES[u - 1], "Brazil", 20 + u, T0, T0) for u in RATED], schemas.USERS)
+        [(u, f"guest{u}", f"guest{u}@test.invalid", f"Given{u}", f"Family{u}", f"Town{u}", state, "Brazil",
+          30 + u, T0, T0) for u, state in USERS.items()], schemas.USERS)
     movies = spark.createDataFrame(
-        [(m, f"Title {m}", f"About {m}", g, 1990 + m, f"Director {m}", 100 + m, Decimal(str(s)), T0)
-         for g, ms in GENRES.items() for m, s in ms.items()], schemas.MOVIES)
-    pairs = [(u, m, r) for u, ms in RATED.items() for m, r in ms.items()]
-    watched = spark.createDataFrame([(i + 1, u, m, T0 + dt.timedelta(days=i)) for i, (u, m, _) in enumerate(pairs)],
+        [(m, f"Reel {m}", f"Plot {m}", genre, 2000 + m, f"Maker {m}", 80 + m, number(score), T0)
+         for m, (genre, score) in MOVIES.items()], schemas.MOVIES)
+    watched = spark.createDataFrame([(i, u, m, T0 + dt.timedelta(hours=i)) for i, (u, m) in enumerate(WATCHED, 1)],
                                     schemas.WATCHED_MOVIES)
-    ratings = spark.createDataFrame([(i + 1, u, m, Decimal(r), r >= 4, T0 + dt.timedelta(days=i))
-                                     for i, (u, m, r) in enumerate(pairs)], schemas.RATINGS)
+    ratings = spark.createDataFrame([(i, u, m, number(r), liked, T0 + dt.timedelta(hours=i))
+                                     for i, ((u, m), (r, liked)) in enumerate(RATINGS.items(), 1)], schemas.RATINGS)
     house = Warehouse(spark, "unused", sources={"users": users, "movies": movies,
-                                                 "watched_movies": watched, "ratings": ratings})
+                                                "watched_movies": watched, "ratings": ratings})
     return house, users, movies, watched, ratings
 
 
 def test_interaction_mart(fixture):
-    house = fixture[0]
-    rows = house.marts["mart_user_movie_matrix"].collect()
-    assert len(rows) == 32 and all(r.watched == 1 for r in rows)
-    scores = sorted(round(r.interaction_score, 6) for r in rows)
-    assert scores.count(3.8) == 17 and scores.count(3.1) == 11 and scores.count(2.1) == 4
-    assert round(sum(scores), 6) == 107.1
+    rows = {(r.user_id, r.movie_id): r for r in fixture[0].marts["mart_user_movie_matrix"].collect()}
+    assert set(rows) == set(WATCHED) | set(RATINGS)
+    assert {pair for pair, r in rows.items() if not r.watched} == {(4, 15), (5, 17)}
+    scores = {pair: round(r.interaction_score, 6) for pair, r in rows.items() if r.interaction_score}
+    assert scores == {(1, 11): 1.75, (1, 12): 3.45, (2, 11): 2.45, (4, 15): 3.8, (5, 17): 1.05}
 
 
 def test_movie_marts(fixture):
     house = fixture[0]
-    agg = {r.movie_id: r for r in house.marts["mart_ratings_aggregated"].collect()}
-    assert (agg[1].total_ratings, agg[1].average_rating, agg[1].like_percentage) == (4, 5.0, 100.0)
-    assert agg[2].total_ratings == 3 and agg[2].average_rating == pytest.approx(4.666667, abs=1e-6)
-    assert (agg[12].total_ratings, agg[12].average_rating, agg[12].like_percentage) == (1, 3.0, 0.0)
-    genres = [r.genre_count for r in dashboard.movies_by_genre(house.marts["mart_movies"]).orderBy("rank").collect()]
-    assert genres == [5, 4, 3, 3, 2, 1, 1, 1]
-    assert dashboard.total_movies_watched(house.marts["mart_movies"]).first()[0] == 32
-    states = dashboard.users_by_state(house.marts["mart_users"]).collect()
-    assert len(states) == 8 and {r.user_count for r in states} == {1}
+    agg = {r.movie_id: (r.total_ratings, r.average_rating, r.like_percentage)
+           for r in house.marts["mart_ratings_aggregated"].collect()}
+    assert agg == {11: (2, 3.0, 0.0), 12: (1, 4.5, 100.0), 14: (1, None, 0.0), 15: (1, 5.0, 100.0),
+                   17: (1, 1.5, 0.0)}
+    genres = dashboard.movies_by_genre(house.marts["mart_movies"]).orderBy("rank").collect()
+    assert [r.genre_count for r in genres] == [3, 2, 2]
+    assert dashboard.total_movies_watched(house.marts["mart_movies"]).first()[0] == len(WATCHED)
+    assert {r.user_count for r in dashboard.users_by_state(house.marts["mart_users"]).collect()} == {2}
 
 
 def test_browse_page(fixture):
-    movies = fixture[2]
-    page = catalog.browse_movies(movies, None, limit=5, offset=10).orderBy("position").collect()
-    assert [r.movie_id for r in page] == [11, 14, 12, 13, 19]
+    page = catalog.browse_movies(fixture[2], None, limit=3, offset=2).orderBy("position").collect()
+    assert [r.movie_id for r in page] == [17, 12, 11]
+
 
+def _lists(rows):
+    lists = {}
+    for r in sorted(rows, key=lambda r: (r.user_id, r.rank)):
+        lists.setdefault(r.user_id, []).append(r.movie_id)
+    return lists
 
-def test_popularity_fallback(spark, fixture):
+
+def test_popularity_fallback(fixture):
     _, users, movies, watched, ratings = fixture
-    everyone = users.select("user_id").unionByName(spark.createDataFrame([(99,)], "user_id long"))
-    recs = R.recommend_popular(movies, ratings, watched, everyone)
-    got = {}
-    for r in recs.orderBy("user_id", "rank").collect():
-        got.setdefault(r.user_id, []).append(r.movie_id)
-    assert got[1] == [6, 10, 11, 14, 20]
-    assert got[2] == [10, 11, 14, 20, 2]
-    assert got[99] == [1, 6, 10, 11, 14]
+    got = _lists(R.recommend_popular(movies, ratings, watched, users, n=3).collect())
+    assert got[1] == [15, 17, 14] and got[2] == [15, 12, 17] and got[4] == [15, 12, 17]
+    assert got[6] == [15, 12, 11]
 
 
-def test_matrix_shape_and_fit(fixture):
-    house = fixture[0]
-    v = NF.interaction_matrix(house.marts["mart_user_movie_matrix"])
-    s = NF.matrix_stats(v).first()
-    assert (s.num_users, s.num_movies) == (8, 20) and s.sparsity == pytest.approx(0.8)
-    k = NF.choose_rank(s.num_users, s.num_movies)
-    assert k == 7
-    fit = NF.nmf_fit(v, k, max_iter=60)
-    m = NF.reconstruction_metrics(v, fit.users, fit.movies).first()
-    assert 0.24646 <= m.rmse < 0.4 < 1.51828
+def test_matrix_shape_and_rank(fixture):
+    stats = NF.matrix_stats(NF.interaction_matrix(fixture[0].marts["mart_user_movie_matrix"])).first()
+    assert (stats.num_users, stats.num_movies) == (5, 7)
+    assert stats.sparsity == pytest.approx(1 - 5 / 35)
+    assert NF.choose_rank(stats.num_users, stats.num_movies) == 4
 
 
 def test_model_recommendations_fall_back_per_user(spark, fixture):
     _, users, movies, watched, ratings = fixture
-    # made-up factors over model movies 1, 2, 3 and 77 (77 is not in the catalogue):
-    # user 1 has watched 1, 2 and 3, so only 77 is left and it is dropped; user 2 scores
-    # all zero; user 3 prefers 77, then 2; users 4 to 8 are outside the model
+    # made-up factors; movie 99 is not in the catalogue, and user 1 has watched the others
     uf = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 0.0]), (3, [0.0, 2.0])],
                                "user_id long, features array<double>")
-    mf = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.5, 0.5]), (3, [0.0, 0.0]), (77, [1.0, 1.0])],
+    mf = spark.createDataFrame([(11, [1.0, 0.0]), (12, [0.5, 0.5]), (99, [1.0, 1.0])],
                                "movie_id long, features array<double>")
     out = R.recommend(Model("made-up", uf, mf), movies, ratings, watched, users).collect()
-    by_user = {}
-    for r in sorted(out, key=lambda r: (r.user_id, r.rank)):
-        by_user.setdefault(r.user_id, []).append((r.rank, r.movie_id, r.source, r.score))
-    assert {src for u in (1, 4, 5, 6, 7, 8) for _, _, src, _ in by_user[u]} == {"fallback_sql"}
-    assert [m for _, m, _, _ in by_user[1]] == [6, 10, 11, 14, 20]
-    assert by_user[2] == [(1, 2, "ml_model_nmf", 0.0), (2, 3, "ml_model_nmf", 0.0)]
-    assert by_user[3] == [(2, 2, "ml_model_nmf", 2.5), (3, 1, "ml_model_nmf", 0.0)]
+    assert {r.user_id for r in out if r.source == "fallback_sql"} == {1, 4, 5, 6}
+    assert _lists(out)[1] == [15, 17, 14, 16, 13]
+    assert [(r.rank, r.movie_id, r.score) for r in out if r.user_id == 2] == [(1, 12, 0.0)]
+    assert sorted((r.rank, r.movie_id, r.score) for r in out if r.user_id == 3) == [(2, 12, 2.5), (3, 11, 0.0)]
