@@ -54,15 +54,22 @@ def recommend_offline(model: Model, matrix: DataFrame, n: int = 5,
                       users: DataFrame | None = None) -> DataFrame:
     """Top ``n`` raw scores per model user among movies whose training cell is not
     positive (absent or zero). ``users`` optionally narrows the users scored."""
-    factors = model.users if users is None else model.users.join(users.select("user_id"), "user_id", "left_semi")
     positive = matrix.where(F.col("value") > 0).select("user_id", "movie_id")
-    return top_n_scores(factors, model.movies, n, exclude=positive)
+    return top_n_scores(_factors_of(model, users), model.movies, n, exclude=positive)
 
 
-def recommend_model(model: Model, watched: DataFrame, movies: DataFrame, n: int = 5) -> DataFrame:
+def _factors_of(model: Model, users: DataFrame | None) -> DataFrame:
+    """The user factors of the chosen ``users`` (user_id), or all of them."""
+    return model.users if users is None else model.users.join(users.select("user_id"), "user_id", "left_semi")
+
+
+def recommend_model(model: Model, watched: DataFrame, movies: DataFrame, n: int = 5,
+                    users: DataFrame | None = None) -> DataFrame:
     """Model top ``n`` per model user: unwatched model movies by score, rescaled to 0-5,
-    then movies missing from the catalogue dropped (the others keep their rank)."""
-    top = top_n_scores(model.users, model.movies, n, exclude=watched.select("user_id", "movie_id"))
+    then movies missing from the catalogue dropped (the others keep their rank).
+    ``users`` optionally narrows the users scored."""
+    top = top_n_scores(_factors_of(model, users), model.movies, n,
+                       exclude=watched.select("user_id", "movie_id"))
     scaled = rescale_scores(top)
     return (attach_movie_details(scaled, movies)
             .withColumn("source", F.lit(MODEL_SOURCE))
@@ -110,7 +117,7 @@ def recommend(model: Model | None, movies: DataFrame, ratings: DataFrame, watche
     everyone = users.select("user_id").distinct()
     if model is None:
         return recommend_popular(movies, ratings, watched, everyone, n)
-    from_model = recommend_model(model, watched, movies, n).join(everyone, "user_id", "left_semi")
+    from_model = recommend_model(model, watched, movies, n, everyone)
     rest = everyone.join(from_model.select("user_id").distinct(), "user_id", "left_anti")
     return from_model.unionByName(recommend_popular(movies, ratings, watched, rest, n))
 

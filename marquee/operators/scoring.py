@@ -1,15 +1,12 @@
 """Exact top-N scoring of every user against every movie of a factor model.
 
 Scoring all pairs cannot be shuffled pair by pair, so it is blocked: movies are hashed
-into tiles of at most about ``movies_per_tile`` rows, users into groups of about
-``users_per_group`` rows, and each (tile, group) cell becomes one task that multiplies
-a block of user factors by the tile's movie factors in NumPy and keeps each user's
-best ``n``. A user's excluded movies travel with its row as the ids of that tile only,
-so the list is bounded by the tile size whatever the user's history. The per-tile
-winners are merged with a per-user ``row_number`` that Spark limits map-side.
-
-Tiles grow with the catalogue (up to ``BLOCK_CELLS`` scores per block), so the number
-of copies of each user row - one per tile - stays small on a large catalogue.
+into tiles, users into groups, and each (tile, group) block is one partition. Its task
+holds the tile's movie factors and streams the group's users past them in Arrow batches,
+so a group may be large: each movie is copied once per group, each user once per tile. A
+user's excluded movies travel with its row as the ids of that tile only, so the list is
+bounded by the tile size whatever the user's history. The per-tile winners are merged
+with a per-user ``row_number`` that Spark limits map-side.
 
 Scores are summed in feature order, exactly like the SQL dot product, so ties and
 values agree with the row-wise formula; ties go to the lower ``movie_id``.
@@ -18,100 +15,113 @@ values agree with the row-wise formula; ties go to the lower ``movie_id``.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import top_n
 
-MOVIES_PER_TILE = 2048
-USERS_PER_GROUP = 2048
-BLOCK_CELLS = 16 * 1024 * 1024
+MOVIES_PER_TILE = 32_768
+USERS_PER_GROUP = 262_144
+#: Scores that a task holds at once.
+BLOCK_CELLS = 4 * 1024 * 1024
 SCORE_SCHEMA = "user_id long, movie_id long, score double"
 
 
+def _as_matrix(features: pa.Array) -> np.ndarray:
+    lengths = pc.unique(pc.list_value_length(features)).to_pylist()
+    if len(lengths) != 1 or lengths[0] is None:
+        raise ValueError(f"factors of one model have different numbers of features: {lengths}")
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), lengths[0])
+
+
+def _best_movies(users: pa.RecordBatch, mids: np.ndarray, h: np.ndarray, n: int) -> pa.RecordBatch:
+    """The ``n`` best of the movies ``mids`` (ascending) for each row of ``users``."""
+    w = _as_matrix(users.column("features"))
+    if w.shape[1] != h.shape[1]:
+        raise ValueError(f"user factors have {w.shape[1]} features, movie factors {h.shape[1]}")
+    scores = np.zeros((len(w), len(h)))
+    for t in range(w.shape[1]):
+        scores += w[:, t:t + 1] * h[:, t]
+    excluded = users.column("excluded")
+    lengths = pc.fill_null(pc.list_value_length(excluded), 0).to_numpy(zero_copy_only=False)
+    hidden = excluded.flatten().to_numpy(zero_copy_only=False)
+    scores[np.repeat(np.arange(len(w)), lengths), np.searchsorted(mids, hidden)] = -np.inf
+
+    # Only entries at or above a user's n-th largest score can be among its best n.
+    take = min(n, len(mids))
+    least = np.partition(scores, len(mids) - take, axis=1)[:, len(mids) - take]
+    row, movie = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+    score = scores[row, movie]
+    order = np.lexsort((movie, -score, row))
+    row, movie, score = row[order], movie[order], score[order]
+    kept = np.arange(len(row)) - np.searchsorted(row, row) < take
+    ids = users.column("id").to_numpy(zero_copy_only=False)
+    return pa.record_batch({"user_id": ids[row[kept]], "movie_id": mids[movie[kept]], "score": score[kept]})
+
+
 def _score_block(n: int):
-    def run(key, users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
-        if users.empty or movies.empty:
-            return pd.DataFrame({"user_id": pd.Series([], dtype="int64"),
-                                 "movie_id": pd.Series([], dtype="int64"),
-                                 "score": pd.Series([], dtype="float64")})
-        movies = movies.sort_values("movie_id", kind="stable")
-        mids = movies["movie_id"].to_numpy(dtype=np.int64)
-        h = np.stack(movies["features"].to_numpy()).astype(np.float64)
-        w = np.stack(users["features"].to_numpy()).astype(np.float64)
-        k = w.shape[1]
-        if k != h.shape[1]:
-            raise ValueError(f"user factors have {k} features, movie factors {h.shape[1]}")
-        scores = np.zeros((w.shape[0], h.shape[0]))
-        for t in range(k):
-            scores += w[:, t:t + 1] * h[:, t]
-        for i, excluded in enumerate(users["excluded"].to_numpy()):
-            if excluded is None or len(excluded) == 0:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, factors, tile = [], [], None
+        for batch in batches:  # all movies come before the first user
+            movies = pc.sum(pc.invert(batch.column("is_user"))).as_py() or 0
+            if movies:
+                part = batch.slice(0, movies)
+                ids.append(part.column("id").to_numpy(zero_copy_only=False))
+                factors.append(_as_matrix(part.column("features")))
+            if movies == batch.num_rows or not ids:
                 continue
-            ids = np.asarray(excluded, dtype=np.int64)
-            idx = np.searchsorted(mids, ids)
-            inside = idx < mids.size
-            idx, ids = idx[inside], ids[inside]
-            scores[i, idx[mids[idx] == ids]] = -np.inf
-        take = min(n, mids.size)
-        # n-th largest score per user; only entries at or above it can be in the top n
-        kth = np.partition(scores, mids.size - take, axis=1)[:, mids.size - take]
-        users_out, movies_out, scores_out = [], [], []
-        uids = users["user_id"].to_numpy(dtype=np.int64)
-        for i in range(scores.shape[0]):
-            idx = np.flatnonzero(scores[i] >= kth[i])
-            row = scores[i, idx]
-            best = idx[np.lexsort((idx, -row))][:take]
-            best = best[np.isfinite(scores[i, best])]
-            users_out.append(np.full(best.size, uids[i]))
-            movies_out.append(mids[best])
-            scores_out.append(scores[i, best])
-        return pd.DataFrame({"user_id": np.concatenate(users_out), "movie_id": np.concatenate(movies_out),
-                             "score": np.concatenate(scores_out)})
+            if tile is None:
+                tile = np.concatenate(ids), np.concatenate(factors)
+            step = max(1, BLOCK_CELLS // len(tile[0]))
+            for at in range(movies, batch.num_rows, step):
+                yield _best_movies(batch.slice(at, min(step, batch.num_rows - at)), *tile, n)
 
     return run
 
 
+def scoring_blocks(users: DataFrame, movies: DataFrame, exclude: DataFrame | None, tiles: int,
+                   groups: int) -> DataFrame:
+    """Every movie once per user group and every user once per movie tile, as rows
+    (block, is_user, id, features, excluded)."""
+    tile_of = F.pmod(F.xxhash64("movie_id"), F.lit(tiles)).cast("int")
+    group_of = F.pmod(F.xxhash64("user_id"), F.lit(groups)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    block = (F.col("tile") * groups + F.col("grp")).alias("block")
+
+    tiled = movies.select("movie_id", "features", tile_of.alias("tile"))
+    user_rows = users.select("user_id", "features", group_of.alias("grp"), every(tiles).alias("tile"))
+    no_ids = F.lit(None).cast("array<bigint>").alias("excluded")
+    if exclude is None:
+        user_rows = user_rows.select("*", no_ids)
+    else:
+        hidden = (exclude.select("user_id", "movie_id").join(tiled.select("movie_id", "tile"), "movie_id")
+                  .groupBy("user_id", "tile").agg(F.collect_set("movie_id").alias("excluded")))
+        user_rows = user_rows.join(hidden, ["user_id", "tile"], "left")
+    return tiled.select("*", every(groups).alias("grp")) \
+        .select(block, F.lit(False).alias("is_user"), F.col("movie_id").alias("id"), "features", no_ids) \
+        .unionByName(user_rows.select(block, F.lit(True).alias("is_user"), F.col("user_id").alias("id"),
+                                      "features", "excluded"))
+
+
 def top_n_scores(user_factors: DataFrame, movie_factors: DataFrame, n: int = 5,
-                 exclude: DataFrame | None = None, movies_per_tile: int | None = None,
+                 exclude: DataFrame | None = None, movies_per_tile: int = MOVIES_PER_TILE,
                  users_per_group: int = USERS_PER_GROUP) -> DataFrame:
     """Each user's ``n`` best movies by ``w · h`` among movies not in ``exclude``.
 
     ``user_factors (user_id, features)``, ``movie_factors (movie_id, features)`` and
-    ``exclude (user_id, movie_id)``. Returns ``user_id, rank, movie_id, score``.
-    By default a tile holds as many movies as ``BLOCK_CELLS`` allows for a user group.
+    ``exclude (user_id, movie_id)``. Returns ``user_id, rank, movie_id, score``. There are
+    at least as many blocks as the session has cores.
     """
-    users = user_factors.select("user_id", "features")
-    movies = movie_factors.select("movie_id", "features")
-    num_movies = movies.count()
-    num_users = users.count()
-    if num_movies == 0 or num_users == 0:
-        empty = users.sparkSession.createDataFrame([], SCORE_SCHEMA)
-        return empty.select("user_id", F.lit(1).alias("rank"), "movie_id", "score").limit(0)
-    if movies_per_tile is None:
-        movies_per_tile = max(MOVIES_PER_TILE, BLOCK_CELLS // users_per_group)
-    tiles = max(1, math.ceil(num_movies / movies_per_tile))
-    groups = max(1, math.ceil(num_users / users_per_group))
-    tile_of = F.pmod(F.xxhash64("movie_id"), F.lit(tiles)).cast("int")
-    group_of = F.pmod(F.xxhash64("user_id"), F.lit(groups)).cast("int")
-
-    tiled = movies.withColumn("tile", tile_of)
-    user_rows = users.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))) \
-        .withColumn("grp", group_of)
-    if exclude is not None:
-        hidden = (exclude.select("user_id", "movie_id")
-                  .join(tiled.select("movie_id", "tile"), "movie_id")
-                  .groupBy("user_id", "tile").agg(F.collect_set("movie_id").alias("excluded")))
-        user_rows = user_rows.join(hidden, ["user_id", "tile"], "left")
-    else:
-        user_rows = user_rows.withColumn("excluded", F.lit(None).cast("array<bigint>"))
-    movie_rows = tiled.withColumn("grp", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-
-    scored = (user_rows.groupBy("tile", "grp")
-              .cogroup(movie_rows.groupBy("tile", "grp"))
-              .applyInPandas(_score_block(n), SCORE_SCHEMA))
+    cores = user_factors.sparkSession.sparkContext.defaultParallelism
+    tiles = max(1, math.ceil(movie_factors.count() / movies_per_tile))
+    groups = max(math.ceil(user_factors.count() / users_per_group), math.ceil(cores / tiles))
+    scored = scoring_blocks(user_factors, movie_factors, exclude, tiles, groups) \
+        .repartitionById(tiles * groups, F.col("block")).sortWithinPartitions("is_user", "id") \
+        .select("is_user", "id", "features", "excluded").mapInArrow(_score_block(n), SCORE_SCHEMA)
     best = top_n(scored, ["user_id"], [F.col("score").desc(), F.col("movie_id").asc()], n)
     return best.select("user_id", F.col("rank").cast("int"), "movie_id", "score")

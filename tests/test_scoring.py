@@ -1,6 +1,8 @@
 import numpy as np
 
-from marquee.operators.scoring import top_n_scores
+from marquee.operators.recommend import recommend_model
+from marquee.operators.runs import Model
+from marquee.operators.scoring import scoring_blocks, top_n_scores
 
 
 def _brute(w, h, uids, mids, excluded, n):
@@ -40,3 +42,30 @@ def test_top_n_scores_matches_brute_force_across_tiles(spark):
         assert {u: [m for m, _ in v] for u, v in got.items()} == {u: [m for m, _ in v] for u, v in want.items() if v}
         for u, v in got.items():
             assert [s for _, s in v] == [s for _, s in want[u]]
+
+
+def test_rows_are_copied_once_per_block_of_the_other_side(spark):
+    factors = "array(1.0D, 2.0D) AS features"
+    users = spark.range(50).selectExpr("id AS user_id", factors)
+    movies = spark.range(30).selectExpr("id AS movie_id", factors)
+    blocks = scoring_blocks(users, movies, None, tiles=3, groups=4)
+    assert {r.is_user: r["count"] for r in blocks.groupBy("is_user").count().collect()} == {True: 150, False: 120}
+
+
+def test_only_chosen_users_are_scored(spark):
+    factors = "array(1.0D, id / 10D) AS features"
+    model = Model("made up", spark.range(1, 9).selectExpr("id AS user_id", factors),
+                  spark.range(1, 13).selectExpr("id AS movie_id", factors))
+    movies = spark.range(1, 13).selectExpr("id AS movie_id", "'a title' AS title")
+    watched = spark.createDataFrame([(2, 12), (3, 11)], "user_id long, movie_id long")
+    every = recommend_model(model, watched, movies).where("user_id IN (2, 5)").collect()
+    some = recommend_model(model, watched, movies, users=spark.createDataFrame([(2,), (5,), (99,)], "user_id long"))
+    assert len(every) == 10 and sorted(some.collect()) == sorted(every)
+
+
+def test_an_empty_side_gives_no_rows(spark):
+    none = spark.createDataFrame([], "user_id long, features array<double>")
+    some = spark.range(3).selectExpr("id AS movie_id", "array(1.0D) AS features")
+    assert top_n_scores(none, some).count() == 0
+    assert top_n_scores(some.withColumnRenamed("movie_id", "user_id"),
+                        none.withColumnRenamed("user_id", "movie_id")).count() == 0
