@@ -2,11 +2,10 @@
 
 ``rank_within`` numbers rows in a total order, optionally within groups, without moving
 a whole group into one task: a global sort range-partitions the rows, so a group that
-holds a third of the table is spread over many sorted partitions. The sorted rows are
-written once to the checkpoint folder with their partition and row ids; each partition
-counts its rows per group, a prefix sum over those small counts gives every (group,
-partition) its offset, and a row's number is that offset plus its place in the
-partition.
+holds a third of the table is spread over many sorted partitions. Each partition numbers
+its own rows as it writes them. Only a group that continues from earlier partitions needs
+an offset, so there is at most one offset per partition, and the sorted rows never move
+again.
 
 ``top_n`` keeps the best ``n`` rows of each group with ``row_number``; Spark plans a
 partial group limit before the shuffle, so a hot group sends at most ``n`` rows per map
@@ -15,15 +14,40 @@ task. ``top_k`` is a global top-k report with a rank column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.sources.snapshots import materialize
 
 
+def _count_up(by: list[str], name: str):
+    """Adds ``name``: the place of each row in its run of equal ``by`` values, from 1."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, count = None, 0  # the group that the previous batch ended with, and its rows so far
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            starts = np.zeros(batch.num_rows, bool)
+            for column in map(batch.column, by):
+                now, before = column[1:], column[:-1]
+                starts[1:] |= pc.fill_null(pc.not_equal(now, before), False).to_numpy(zero_copy_only=False)
+                starts[1:] |= pc.xor(now.is_null(), before.is_null()).to_numpy(zero_copy_only=False)
+            rows = np.arange(batch.num_rows)
+            place = rows - np.maximum.accumulate(np.where(starts, rows, 0)) + 1
+            if [batch.column(c)[0].as_py() for c in by] == last:
+                place[:np.argmax(starts) if starts.any() else len(rows)] += count
+            last, count = [batch.column(c)[-1].as_py() for c in by], int(place[-1])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(place)], [*batch.schema.names, name])
+
+    return run
+
+
 def rank_within(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (),
                 name: str = "position") -> DataFrame:
     """Adds ``name`` (bigint, from 1): the place of each row in ``order`` within ``by``.
@@ -32,23 +56,30 @@ def rank_within(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (),
     the numbering to be reproducible.
     """
     by = list(by)
-    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in by], *order)
-    # The sorted partition and row ids are stored with the rows, so the numbering does
-    # not depend on how the table is split when it is read back.
-    tagged = materialize(ordered
-                         .withColumn("_pid", F.spark_partition_id())
-                         .withColumn("_mid", F.monotonically_increasing_id()))
-    blocks = tagged.groupBy(*by, "_pid").agg(F.min("_mid").alias("_first"),
-                                             F.count(F.lit(1)).alias("_rows"))
-    earlier = (Window.partitionBy(*by) if by else Window).orderBy("_pid") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    blocks = blocks.select(*[F.col(c).alias(f"_b_{c}") for c in by], F.col("_pid").alias("_b_pid"),
-                           "_first", "_before")
-    cond = [tagged["_pid"] == blocks["_b_pid"]] + [tagged[c].eqNullSafe(blocks[f"_b_{c}"]) for c in by]
-    joined = tagged.join(blocks, reduce(lambda a, b: a & b, cond))
-    return (joined.withColumn(name, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("bigint"))
-            .drop("_pid", "_mid", "_first", "_before", "_b_pid", *[f"_b_{c}" for c in by]))
+    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in by], *order) \
+        .withColumn("_part", F.spark_partition_id())
+    if by:
+        schema = T.StructType([*ordered.schema.fields, T.StructField("_place", T.LongType())])
+        numbered = ordered.mapInArrow(_count_up(by, "_place"), schema)
+    else:  # the lower 33 bits of this id count the rows of a partition
+        numbered = ordered.withColumn("_place", F.monotonically_increasing_id().bitwiseAND(F.lit(2 ** 33 - 1)) + 1)
+    # Stored, so the numbers do not depend on how the table is split when it is read back.
+    tagged = materialize(numbered)
+
+    # Per partition: the group it starts with, and the group it ends with and its rows there.
+    group = F.struct(F.lit(0).alias("_"), *by)
+    ends = tagged.groupBy("_part").agg(F.min(group).alias("first"), F.max(group).alias("last"),
+                                       F.max_by("_place", F.struct(group, "_place")).alias("rows"))
+    runs = ends.select("_part", F.col("last").alias("group"), "rows", F.lit(False).alias("starts")) \
+        .unionByName(ends.select("_part", F.col("first").alias("group"), F.lit(0).cast("bigint").alias("rows"),
+                                 F.lit(True).alias("starts")))
+    earlier = Window.partitionBy("group").orderBy("_part").rangeBetween(Window.unboundedPreceding, -1)
+    offsets = runs.withColumn("_before", F.sum("rows").over(earlier)).where("starts AND _before > 0") \
+        .select(F.col("_part").alias("_of"), F.col("group").alias("_group"), "_before")
+    found = (F.col("_part") == F.col("_of")) & (group == F.col("_group"))
+    return tagged.join(F.broadcast(offsets), found, "left") \
+        .withColumn(name, F.col("_place") + F.coalesce("_before", F.lit(0))) \
+        .select(*df.columns, name)
 
 
 def top_n(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int,

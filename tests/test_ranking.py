@@ -7,17 +7,19 @@ from marquee.operators.ranking import page, rank_within, top_k, top_n
 
 def test_rank_within_matches_sequential_numbering_with_a_hot_group(spark):
     rnd = random.Random(7)
-    # made-up rows: one group holds about a third of them, keys collide inside groups
-    rows = [(0 if i % 3 == 0 else rnd.randrange(1, 40), rnd.randrange(0, 50) if i % 7 else None, i)
+    # made-up rows: one group holds about a third of them, another has no name, keys collide
+    rows = [(0 if i % 3 == 0 else rnd.randrange(1, 40) if i % 11 else None, rnd.randrange(0, 50) if i % 7 else None, i)
             for i in range(3000)]
     df = spark.createDataFrame(rows, "g long, t long, id long").repartition(7)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     try:
         ranked = rank_within(df, [F.col("t").desc_nulls_first(), F.col("id").asc()], by=["g"])
         got = {(r.g, r.id): r.position for r in ranked.collect()}
         spread = ranked.where("g = 0").select(F.spark_partition_id()).distinct().count()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     want = {}
     for g in {r[0] for r in rows}:
         members = sorted((r for r in rows if r[0] == g),
