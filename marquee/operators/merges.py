@@ -6,7 +6,9 @@ row per request, and the rejected requests with their ``reason`` for quarantine.
 
 Per-key winners are found with grouped ``min_by``/``max_by`` (combined map-side, so a
 hot key costs one partial row per task), and new surrogate keys come from an exact
-distributed numbering in ``seq`` order, never from a single-task window.
+distributed numbering in ``seq`` order, never from a single-task window. Requests are
+reduced to one row per pair before users and movies are checked; repeated deliveries do
+not change a pair's winner, so only the reported requests are reduced to one per ``seq``.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from marquee.functions.parsing import parse_age, store_rating
 from marquee.operators.ranking import rank_within
 from marquee.sources.schemas import USER_TEXT_LIMITS
+from marquee.sources.snapshots import materialize
 
 PAIR = ["user_id", "movie_id"]
 # A batch side is broadcast to the base table only below this many rows (checked by a
@@ -78,38 +81,28 @@ def small_enough(df: DataFrame, rows: int | None = None) -> bool:
 def _known(df: DataFrame, key: str, flag: str, probe: DataFrame | None = None) -> DataFrame:
     """Distinct non-NULL ``key`` values of ``df`` flagged ``flag``.
 
-    With ``probe`` (requests known to be few), only keys the requests name are kept,
-    found by broadcasting them to ``df``: the dimension is filtered map-side instead of
-    shuffling all of its keys.
+    With ``probe``, only keys that its rows name are kept. Spark broadcasts these when their
+    measured size allows, so a small batch filters the dimension without shuffling it.
     """
     keys = df.select(key).where(F.col(key).isNotNull())
     if probe is not None:
-        wanted = probe.select(key).where(F.col(key).isNotNull()).distinct()
-        keys = keys.join(F.broadcast(wanted), key, "left_semi")
+        keys = keys.join(probe.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
     return keys.distinct().withColumn(flag, F.lit(True))
 
 
-def insert_users(users: DataFrame, batch: DataFrame) -> MergeResult:
-    """Merges sign-up requests into ``users``.
+def judge_signups(users: DataFrame, batch: DataFrame) -> DataFrame:
+    """Sign-up requests once per seq with their ``reason`` (NULL when accepted).
 
     The first matching reason rejects a request: a required field is NULL; a text value
     is longer than its column allows; its username or email equals (exactly) one of an
-    existing user or of an earlier request that passed the first two checks. Accepted
-    requests get ``max(user_id) + rank`` by seq, country ``Brazil`` when not given and
-    the age's integer value (0 when it is not all decimal digits).
+    existing user or of an earlier request that passed the first two checks.
     """
-    few = small_enough(batch)
-    req = requests_once(batch)
-    missing = _any([F.col(c).isNull() for c in REQUIRED_SIGNUP_FIELDS])
-    too_long = _any([F.coalesce(F.length(c) > n, F.lit(False)) for c, n in USER_TEXT_LIMITS.items()])
-    req = req.withColumn("_early", F.when(missing, F.lit(MISSING_FIELD))
-                         .when(too_long, F.lit(TOO_LONG)))
+    req = requests_once(batch).withColumn("_early", early_signup_reason())
     passed = req.where(F.col("_early").isNull())
     first_name = passed.groupBy("username").agg(F.min("seq").alias("_first_username"))
     first_email = passed.groupBy("email").agg(F.min("seq").alias("_first_email"))
-    probe = req if few else None
-    tagged = (req.join(_known(users, "username", "_username_taken", probe), "username", "left")
-              .join(_known(users, "email", "_email_taken", probe), "email", "left")
+    tagged = (req.join(_known(users, "username", "_username_taken", passed), "username", "left")
+              .join(_known(users, "email", "_email_taken", passed), "email", "left")
               .join(first_name, "username", "left")
               .join(first_email, "email", "left"))
     taken = (F.coalesce(F.col("_username_taken"), F.lit(False))
@@ -117,7 +110,24 @@ def insert_users(users: DataFrame, batch: DataFrame) -> MergeResult:
              | F.coalesce(F.col("seq") > F.col("_first_username"), F.lit(False))
              | F.coalesce(F.col("seq") > F.col("_first_email"), F.lit(False)))
     judged = tagged.withColumn("reason", F.coalesce(F.col("_early"), F.when(taken, F.lit(TAKEN))))
-    judged = judged.drop("_early", "_username_taken", "_email_taken", "_first_username", "_first_email")
+    return judged.drop("_early", "_username_taken", "_email_taken", "_first_username", "_first_email")
+
+
+def early_signup_reason() -> Column:
+    """Why a sign-up request is rejected by itself, whoever else signs up."""
+    missing = _any([F.col(c).isNull() for c in REQUIRED_SIGNUP_FIELDS])
+    too_long = _any([F.coalesce(F.length(c) > n, F.lit(False)) for c, n in USER_TEXT_LIMITS.items()])
+    return F.when(missing, F.lit(MISSING_FIELD)).when(too_long, F.lit(TOO_LONG))
+
+
+def insert_users(users: DataFrame, batch: DataFrame) -> MergeResult:
+    """Merges sign-up requests into ``users``.
+
+    Requests that ``judge_signups`` accepts get ``max(user_id) + rank`` by seq, country
+    ``Brazil`` when not given and the age's integer value (0 when it is not all decimal
+    digits).
+    """
+    judged = materialize(judge_signups(users, batch))  # read for the table and the rejections
 
     accepted = assign_ids(judged.where(F.col("reason").isNull()), [F.col("seq").asc()],
                           "user_id", max_id(users, "user_id"))
@@ -142,11 +152,10 @@ def insert_users(users: DataFrame, batch: DataFrame) -> MergeResult:
 
 
 def reference_reasons(req: DataFrame, users: DataFrame, movies: DataFrame,
-                      earlier: str | None = None, few: bool = False) -> DataFrame:
+                      earlier: str | None = None) -> DataFrame:
     """Adds ``reason``: an earlier reason if any, else missing key, unknown user or movie."""
-    probe = req if few else None
-    tagged = (req.join(_known(users, "user_id", "_known_user", probe), "user_id", "left")
-              .join(_known(movies, "movie_id", "_known_movie", probe), "movie_id", "left"))
+    tagged = (req.join(_known(users, "user_id", "_known_user"), "user_id", "left")
+              .join(_known(movies, "movie_id", "_known_movie"), "movie_id", "left"))
     reason = (F.when(F.col("user_id").isNull() | F.col("movie_id").isNull(), F.lit(MISSING_FIELD))
               .when(F.col("_known_user").isNull(), F.lit(UNKNOWN_USER))
               .when(F.col("_known_movie").isNull(), F.lit(UNKNOWN_MOVIE)))
@@ -156,11 +165,10 @@ def reference_reasons(req: DataFrame, users: DataFrame, movies: DataFrame,
     return out.drop(earlier) if earlier is not None else out
 
 
-def judge_watch_requests(batch: DataFrame, users: DataFrame, movies: DataFrame,
-                         few: bool | None = None) -> DataFrame:
-    """Watch requests once per seq with their ``reason`` (NULL when valid)."""
-    few = small_enough(batch) if few is None else few
-    return reference_reasons(requests_once(batch), users, movies, few=few)
+def of_known(pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """The rows of ``pairs`` whose user and movie exist."""
+    return pairs.join(users.select("user_id"), "user_id", "left_semi") \
+        .join(movies.select("movie_id"), "movie_id", "left_semi").select(*pairs.columns)
 
 
 def first_watches(valid: DataFrame) -> DataFrame:
@@ -190,12 +198,11 @@ def mark_watched(watched: DataFrame, batch: DataFrame, users: DataFrame,
     """Inserts each new (user, movie) pair once, with the ``watched_at`` of its lowest
     valid seq; repeats and pairs already watched change nothing. Requests naming no
     user or movie, an unknown user or an unknown movie are rejected."""
-    few = small_enough(batch)
-    judged = judge_watch_requests(batch, users, movies, few)
-    firsts = first_watches(judged.where(F.col("reason").isNull()))
-    table = insert_new_watches(watched, firsts, few)
+    firsts = of_known(first_watches(batch), users, movies)
+    judged = reference_reasons(batch, users, movies)
     decisions = judged.select("seq", F.col("reason").isNull().alias("valid"), "reason")
-    return MergeResult(table, decisions, judged.where(F.col("reason").isNotNull()))
+    return MergeResult(insert_new_watches(watched, firsts, small_enough(batch)), requests_once(decisions),
+                       requests_once(judged.where(F.col("reason").isNotNull())))
 
 
 def validate_ratings(batch: DataFrame, once: bool = True) -> DataFrame:
@@ -219,13 +226,10 @@ def validate_ratings(batch: DataFrame, once: bool = True) -> DataFrame:
     })
 
 
-def judge_rating_requests(batch: DataFrame, users: DataFrame, movies: DataFrame,
-                          few: bool | None = None) -> DataFrame:
-    """Rating requests once per seq, validated, with unknown users then movies rejected."""
-    few = small_enough(batch) if few is None else few
-    validated = validate_ratings(batch)
-    return reference_reasons(validated.withColumnRenamed("reason", "_early"), users, movies,
-                              earlier="_early", few=few)
+def judge_ratings(requests: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """``validate_ratings`` on every delivery, with unknown users, then movies, rejected too."""
+    validated = validate_ratings(requests, once=False).withColumnRenamed("reason", "_early")
+    return reference_reasons(validated, users, movies, earlier="_early")
 
 
 WINNER_COLUMNS = ["user_id", "movie_id", "seq", "rating_stored", "liked_stored", "rated_at", "first_seq"]
@@ -238,9 +242,9 @@ def last_ratings(valid: DataFrame) -> DataFrame:
     partial results of several batches combine into the same answer.
     """
     first = F.col("first_seq") if "first_seq" in valid.columns else F.col("seq")
-    win = F.max_by(F.struct("seq", "rating_stored", "liked_stored", "rated_at"), "seq")
-    return (valid.groupBy(*PAIR).agg(win.alias("_w"), F.min(first).alias("first_seq"))
-            .select(*PAIR, "_w.seq", "_w.rating_stored", "_w.liked_stored", "_w.rated_at", "first_seq"))
+    # One value each instead of a struct: Spark then aggregates by hashing, without a sort.
+    wins = [F.max_by(c, "seq").alias(c) for c in ("rating_stored", "liked_stored", "rated_at")]
+    return valid.groupBy(*PAIR).agg(F.max("seq").alias("seq"), *wins, F.min(first).alias("first_seq"))
 
 
 def apply_ratings(ratings: DataFrame, winners: DataFrame, few: bool | None = None) -> DataFrame:
@@ -277,13 +281,13 @@ def upsert_ratings(ratings: DataFrame, batch: DataFrame, users: DataFrame,
     """Last write wins per (user, movie): the valid request with the highest seq sets
     rating, flag and time; an existing pair keeps its ``rating_id``, a new pair gets
     ``max(rating_id) + rank`` by the seq of its first valid request."""
-    few = small_enough(batch)
-    judged = judge_rating_requests(batch, users, movies, few)
-    winners = last_ratings(judged.where(F.col("reason").isNull()))
-    table = apply_ratings(ratings, winners, few)
+    valid = validate_ratings(batch, once=False).where("valid")
+    winners = of_known(last_ratings(valid), users, movies).select(*WINNER_COLUMNS)
+    judged = judge_ratings(batch, users, movies)
     decisions = judged.select("seq", F.col("reason").isNull().alias("valid"), "reason",
                               "rating_stored", "liked_stored")
-    return MergeResult(table, decisions, judged.where(F.col("reason").isNotNull()))
+    return MergeResult(apply_ratings(ratings, winners, small_enough(batch)), requests_once(decisions),
+                       requests_once(judged.where(F.col("reason").isNotNull())))
 
 
 def cascade_delete(fact: DataFrame, fact_name: str, id_col: str, users: DataFrame,
@@ -298,7 +302,7 @@ def cascade_delete(fact: DataFrame, fact_name: str, id_col: str, users: DataFram
     missing = (F.when(F.col("_u").isNull() & F.col("_m").isNull(), F.lit("both"))
                .when(F.col("_u").isNull(), F.lit("user"))
                .when(F.col("_m").isNull(), F.lit("movie")))
-    tagged = tagged.withColumn("missing", missing)
+    tagged = materialize(tagged.withColumn("missing", missing).drop("_u", "_m"))  # joined once, read twice
     kept = tagged.where(F.col("missing").isNull()).select(*fact.columns)
     removed = tagged.where(F.col("missing").isNotNull()).select(
         F.lit(fact_name).alias("fact"), F.col(id_col).alias("row_id"), *PAIR, "missing")

@@ -64,12 +64,11 @@ def upsert_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 def batch_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected requests per batch and reason, each batch judged against the given tables."""
     t = Tables(spark, source_dir)
-    judged = [
-        ("user_signups", merges.insert_users(t.users, t.user_signups).rejected),
-        ("watch_events", merges.mark_watched(t.watched_movies, t.watch_events, t.users, t.movies).rejected),
-        ("rating_events", merges.upsert_ratings(t.ratings, t.rating_events, t.users, t.movies).rejected),
-    ]
-    parts = [df.select(F.lit(name).alias("batch"), "reason", "seq") for name, df in judged]
+    judged = [("user_signups", merges.judge_signups(t.users, t.user_signups)),
+              ("watch_events", merges.reference_reasons(t.watch_events, t.users, t.movies)),
+              ("rating_events", merges.judge_ratings(t.rating_events, t.users, t.movies))]
+    parts = [df.where("reason IS NOT NULL").select(F.lit(name).alias("batch"), "reason", "seq")
+             for name, df in judged]
     rejected = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return rejected.groupBy("batch", "reason").agg(F.count_distinct("seq").cast("bigint").alias("requests"))
 

@@ -104,9 +104,7 @@ def current_watched(spark: SparkSession, watched: DataFrame, root: str) -> DataF
 def merge_rating_stream(spark: SparkSession, events: DataFrame, ratings: DataFrame, users: DataFrame,
                         movies: DataFrame, root: str) -> DataFrame:
     """Merges a stream of rating requests; returns the current rating table."""
-    validated = merges.validate_ratings(events, once=False)
-    judged = merges.reference_reasons(validated.withColumnRenamed("reason", "_early"), users, movies,
-                                      earlier="_early")
+    judged = merges.judge_ratings(events, users, movies)
     winners = merges.last_ratings(judged.where(F.col("reason").isNull()))
     _run(_quarantine_stream(judged.where(F.col("reason").isNotNull()), root),
          _changes_stream(winners, root))
@@ -126,8 +124,7 @@ def merge_signup_stream(spark: SparkSession, events: DataFrame, users: DataFrame
     def apply(batch: DataFrame, batch_id: int) -> None:
         requests = merges.requests_once(batch)
         _write(requests, f"{root}/log", batch_id)
-        early = merges.insert_users(users, requests).rejected \
-            .where(F.col("reason").isin(merges.MISSING_FIELD, merges.TOO_LONG))
+        early = requests.withColumn("reason", merges.early_signup_reason()).where("reason IS NOT NULL")
         _write(early, f"{root}/quarantine", batch_id)
 
     run_stream(events, root, apply)
