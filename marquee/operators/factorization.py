@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.scores import dot
-from marquee.sources.snapshots import cut_lineage, materialize
+from marquee.sources.snapshots import materialize_at, remove_table
 
 RANK_CAP = 10
 MAX_ITER = 200
@@ -124,10 +124,12 @@ def _half_step_sql(cells: str, mine: str, other: str, my_key: str, other_key: st
     their own, so the step has a single shuffle; the other factor is broadcast to the
     cells when it is small, so the cells are not shuffled for the join."""
     hint = f"/*+ BROADCAST(o) */ " if broadcast_other else ""
+    # Sums of single numbers, also to pick the one row of features: Spark then aggregates by
+    # hashing, while an array in the aggregation would make it sort all cells.
+    features = ", ".join(f"sum(mine[{t}])" for t in range(k))
     sums = ", ".join(f"sum(value * other[{t}])" for t in range(k))
     return f"""
-        SELECT {my_key}, first(mine, true) AS features,
-               array({sums}) AS b
+        SELECT {my_key}, array({features}) AS features, array({sums}) AS b
         FROM (
           SELECT {hint}c.{my_key}, CAST(NULL AS array<double>) AS mine, c.value, o.features AS other
           FROM {cells} c JOIN {other} o ON c.{other_key} = o.{other_key}
@@ -189,11 +191,11 @@ def _half_step(spark, sql: str, my_key: str, g_other: np.ndarray, k: int, sweeps
     return joined.mapInArrow(_row_update(g_other, my_key, sweeps), schema)
 
 
-def _settle(df: DataFrame, key: str, k: int) -> tuple[DataFrame, np.ndarray, float, float]:
+def _settle(df: DataFrame, key: str, k: int) -> tuple[DataFrame, str, np.ndarray, float, float]:
     """Writes an updated factor as a table in the checkpoint folder, which also truncates
     the plan (each half-step would otherwise nest both previous factors' plans); returns the
-    factor rows, the summed Gram matrix, violation and ``Σ new row · b``."""
-    df = materialize(df)
+    factor rows, the table's folder, the summed Gram matrix, violation and ``Σ new row · b``."""
+    df, path = materialize_at(df)
     parts = (df.where(F.col(key).isNull())
              .selectExpr("posexplode(features) AS (pos, x)")
              .groupBy("pos").sum("x").collect())
@@ -201,27 +203,25 @@ def _settle(df: DataFrame, key: str, k: int) -> tuple[DataFrame, np.ndarray, flo
     for r in parts:
         total[r[0]] = r[1]
     rows = df.where(F.col(key).isNotNull())
-    return rows, total[:k * k].reshape(k, k), float(total[k * k]), float(total[k * k + 1])
+    return rows, path, total[:k * k].reshape(k, k), float(total[k * k]), float(total[k * k + 1])
 
 
 BROADCAST_FACTOR_BYTES = 64 * 1024 * 1024
-CELLS_PER_PARTITION = 1_000_000
 
 
 def nmf_fit(v: DataFrame, k: int, max_iter: int = MAX_ITER, tol: float = TOL,
             seed: int = SEED, sweeps: int = SWEEPS) -> Factors:
     """Fits non-negative ``W`` (users x k) and ``H`` (movies x k) to all cells of ``v``.
 
-    Each half-step is one SQL aggregation over checkpointed inputs (registered as temp
-    views under names unique to this fit) followed by the vectorised row update. A
-    factor is broadcast to the other side's step only when its size, measured from its
+    ``v`` is read twice an iteration, so pass a stored table. Each half-step is one SQL
+    aggregation over stored inputs (registered as temp views under names unique to this
+    fit) followed by the vectorised row update. A factor table is removed once the next
+    one has taken its place. A factor is broadcast to the other side's step only when its size, measured from its
     row count, is below ``BROADCAST_FACTOR_BYTES``; otherwise the join shuffles.
     """
     spark = v.sparkSession
     cells = v.select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"),
                      F.col("value").cast("double"))
-    parts = max(spark.sparkContext.defaultParallelism, math.ceil(cells.count() / CELLS_PER_PARTITION))
-    cells = cut_lineage(cells.repartition(parts))
     stats = cells.agg(F.count_distinct("user_id").alias("nu"), F.count_distinct("movie_id").alias("nm"),
                       F.sum("value").alias("total"),
                       F.sum(F.col("value") * F.col("value")).alias("vv")).first()
@@ -231,10 +231,8 @@ def nmf_fit(v: DataFrame, k: int, max_iter: int = MAX_ITER, tol: float = TOL,
     row_bytes = 8 * (k + 4)
     bc_w = stats["nu"] * row_bytes <= BROADCAST_FACTOR_BYTES
     bc_h = stats["nm"] * row_bytes <= BROADCAST_FACTOR_BYTES
-    w = cut_lineage(random_start(cells.select("user_id").distinct(), "user_id", "user", k, scale, seed)
-                    .repartition(parts))
-    h = cut_lineage(random_start(cells.select("movie_id").distinct(), "movie_id", "movie", k, scale, seed)
-                    .repartition(parts))
+    w, w_path = materialize_at(random_start(cells.select("user_id").distinct(), "user_id", "user", k, scale, seed))
+    h, h_path = materialize_at(random_start(cells.select("movie_id").distinct(), "movie_id", "movie", k, scale, seed))
     g_h = gram(h, k)
     prefix = f"_marquee_nmf_{uuid.uuid4().hex[:12]}"
     names = {n: f"{prefix}_{n}" for n in ("cells", "w", "h")}
@@ -249,9 +247,14 @@ def nmf_fit(v: DataFrame, k: int, max_iter: int = MAX_ITER, tol: float = TOL,
             iterations = it
             w.createOrReplaceTempView(names["w"])
             h.createOrReplaceTempView(names["h"])
-            w, g_w, viol_w, _ = _settle(_half_step(spark, user_sql, "user_id", g_h, k, sweeps), "user_id", k)
+            old = w_path, h_path
+            w, w_path, g_w, viol_w, _ = _settle(
+                _half_step(spark, user_sql, "user_id", g_h, k, sweeps), "user_id", k)
             w.createOrReplaceTempView(names["w"])
-            h, g_h, viol_h, hc = _settle(_half_step(spark, movie_sql, "movie_id", g_w, k, sweeps), "movie_id", k)
+            h, h_path, g_h, viol_h, hc = _settle(
+                _half_step(spark, movie_sql, "movie_id", g_w, k, sweeps), "movie_id", k)
+            for path in old:
+                remove_table(spark, path)
             history.append(viol_w + viol_h)
             losses.append(max(0.0, vv - 2.0 * hc + float(np.sum(g_w * g_h))))
             if len(losses) > 1 and losses[-2] - losses[-1] <= tol * max(losses[-2], 1e-300):

@@ -13,7 +13,7 @@ from marquee.operators import recommend as R
 from marquee.operators import runs
 from marquee.plans.layers import Warehouse
 from marquee.sources import schemas
-from marquee.sources.snapshots import cut_lineage, run_folder, warehouse_root, write_snapshot
+from marquee.sources.snapshots import materialize, run_folder, warehouse_root, write_snapshot
 from marquee.sources.tables import Tables
 
 PREVIEW_USERS = 3
@@ -47,7 +47,7 @@ def choose_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fit(spark: SparkSession, v: DataFrame, max_iter: int = NF.MAX_ITER, tol: float = NF.TOL,
         seed: int = NF.SEED) -> tuple[NF.Factors, object]:
-    v = cut_lineage(v)
+    """The factors and the shape of the stored matrix ``v``."""
     stats = NF.matrix_stats(v).first()
     k = NF.choose_rank(stats["num_users"], stats["num_movies"])
     return NF.nmf_fit(v, k, max_iter=max_iter, tol=tol, seed=seed), stats
@@ -55,7 +55,7 @@ def fit(spark: SparkSession, v: DataFrame, max_iter: int = NF.MAX_ITER, tol: flo
 
 def nmf_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fits factors to the interaction matrix; returns them as ``side, id, features``."""
-    factors, _ = fit(spark, _matrix(Warehouse(spark, source_dir)))
+    factors, _ = fit(spark, materialize(_matrix(Warehouse(spark, source_dir))))
     model = runs.Model("", factors.users, factors.movies)
     return runs.model_rows(model, spark)
 
@@ -134,7 +134,7 @@ def train_on(spark: SparkSession, matrix_mart: DataFrame, root: str,
     start = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     run_id, run_name = uuid.uuid4().hex, f"training_{start:%Y%m%d_%H%M%S}"
     try:
-        v = cut_lineage(NF.interaction_matrix(matrix_mart))
+        v = materialize(NF.interaction_matrix(matrix_mart))
         factors, stats = fit(spark, v, max_iter=max_iter, tol=tol, seed=seed)
     except Exception:
         end = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)

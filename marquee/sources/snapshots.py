@@ -18,7 +18,6 @@ import datetime as _dt
 import hashlib
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,27 +68,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialises ``df`` in the reliable checkpoint folder and truncates its lineage.
-
-    The rows are cached while the checkpoint is written, so the plan runs once rather
-    than once for the action and again for the checkpoint files.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Writes ``df`` as a Parquet table in the session's checkpoint folder and returns
     it read back: one job, flat lineage, and a scan with real size statistics."""
+    return materialize_at(df)[0]
+
+
+def materialize_at(df: DataFrame) -> tuple[DataFrame, str]:
+    """``materialize``, and the new folder of the table, for ``remove_table``."""
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/marquee-tables/{new_token()}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Removes a table that ``materialize_at`` wrote in this run and nothing reads any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def write_snapshot(df: DataFrame, path: str, sort_by: list[str] | None = None,

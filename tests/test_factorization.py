@@ -1,7 +1,11 @@
+import os
+import urllib.parse
+
 import numpy as np
 import pytest
 
 from marquee.operators import factorization as NF
+from marquee.sources.snapshots import ensure_checkpoint_dir
 
 
 def _matrix(spark, n_users=24, n_movies=15, density=0.3, seed=3):
@@ -79,3 +83,26 @@ def test_empty_matrix_has_no_rank(spark):
     assert (s.num_users, s.num_movies, s.cells) == (0, 0, 0) and s.sparsity is None
     with pytest.raises(NF.RankError):
         NF.choose_rank(s.num_users, s.num_movies)
+
+
+def test_half_steps_aggregate_by_hashing(spark):
+    v, _ = _matrix(spark)
+    v.createOrReplaceTempView("cells_of_test")
+    for key, name in (("user_id", "users_of_test"), ("movie_id", "movies_of_test")):
+        NF.random_start(v.select(key).distinct(), key, name, 3, 1.0, 1).createOrReplaceTempView(name)
+    step = spark.sql(NF._half_step_sql("cells_of_test", "users_of_test", "movies_of_test", "user_id", "movie_id", 3, True))
+    plan = step._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
+def test_fit_leaves_only_its_last_factor_tables(spark):
+    before = _stored_tables(spark)
+    v, _ = _matrix(spark)
+    fit = NF.nmf_fit(v, 3, max_iter=3)
+    assert len(_stored_tables(spark) - before) == 2
+    assert fit.users.count() == v.select("user_id").distinct().count()
+
+
+def _stored_tables(spark):
+    folder = urllib.parse.urlparse(ensure_checkpoint_dir(spark)).path + "/marquee-tables"
+    return set(os.listdir(folder)) if os.path.isdir(folder) else set()

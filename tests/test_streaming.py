@@ -27,6 +27,17 @@ def _append(events, folder, table, upper, lower):
     chunk.coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
 
 
+def _resumed(spark, source, table, job, parts=3):
+    """The result of ``job`` after a first run saw one part of ``table`` and a restart the rest."""
+    folder, events, edges = _split_source(spark, source, table, parts)
+    root = tempfile.mkdtemp(prefix="marquee-stream-state-")
+    _append(events, folder, table, edges[0], edges[1])
+    job(spark, folder, root=root, max_files_per_trigger=1).count()
+    for i in range(1, parts):
+        _append(events, folder, table, edges[i], edges[i + 1])
+    return job(spark, folder, root=root, max_files_per_trigger=1)
+
+
 def test_watch_stream_matches_batch_and_resumes(spark, data_dir):
     source = f"{data_dir}/odd"
     folder, events, edges = _split_source(spark, source, "watch_events", 4)
@@ -47,24 +58,18 @@ def test_watch_stream_matches_batch_and_resumes(spark, data_dir):
     assert key(again) == key(want)
 
 
-def test_rating_stream_matches_batch(spark, data_dir):
+def test_rating_stream_matches_batch_after_a_restart(spark, data_dir):
     source = f"{data_dir}/odd"
-    folder, events, edges = _split_source(spark, source, "rating_events", 3)
-    for i in range(3):
-        _append(events, folder, "rating_events", edges[i], edges[i + 1])
-    got = streaming.stream_rating_events(spark, folder, max_files_per_trigger=1)
+    got = _resumed(spark, source, "rating_events", streaming.stream_rating_events)
     t = Tables(spark, source)
     want = merges.upsert_ratings(t.ratings, t.rating_events, t.users, t.movies).table
     key = lambda df: sorted((r.user_id, r.movie_id, r.rating, r.liked, r.rated_at) for r in df.collect())
     assert key(got) == key(want)
 
 
-def test_signup_stream_judges_in_seq_order_across_batches(spark, data_dir):
+def test_signup_stream_judges_in_seq_order_across_batches_and_a_restart(spark, data_dir):
     source = f"{data_dir}/odd"
-    folder, events, edges = _split_source(spark, source, "user_signups", 3)
-    for i in range(3):
-        _append(events, folder, "user_signups", edges[i], edges[i + 1])
-    got = streaming.stream_user_signups(spark, folder, max_files_per_trigger=1)
+    got = _resumed(spark, source, "user_signups", streaming.stream_user_signups)
     t = Tables(spark, source)
     want = merges.insert_users(t.users, t.user_signups).table
     key = lambda df: sorted((r.username, r.email, r.country, r.age) for r in df.collect())
