@@ -21,6 +21,8 @@ from marquee.sources.tables import read_table
 #: digests (32 bytes each) are ever broadcast.
 BUCKETS = 2_000
 SALTS = 64
+#: Stands for a missing doc_id where rows are compared; no other one is smaller.
+_NO_ID = -2 ** 63
 
 
 def normalized(text: Column) -> Column:
@@ -51,19 +53,19 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         .groupBy("digest", "content", "salt").agg(*best) \
         .groupBy("digest", "content").agg(F.max("keep_id").alias("keep_id"),
                                           F.sum("group_size").alias("group_size"))
+    first = keys.groupBy("digest").agg(
+        F.max_by("row", F.coalesce("doc_id", F.lit(_NO_ID))).alias("keep_row"))
     # Stored without the content: from here on a digest stands for one text, or the job fails.
     groups = materialize(plain.unionByName(salted).groupBy("digest").agg(
         F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"),
         F.when(F.count(F.lit(1)) > 1, F.raise_error(F.lit("two texts share a SHA-256 digest")))
-        .cast("boolean").alias("clash"))).drop("clash")
+        .cast("boolean").alias("clash")).join(first, "digest")).drop("clash")
 
-    found = keys.join(groups, "digest")
-    is_best = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    first = F.row_number().over(Window.partitionBy("digest").orderBy("row")) == 1
-    return found.where(is_best).withColumn("kept", first) \
-        .unionByName(found.where(~is_best).withColumn("kept", F.lit(False))) \
-        .select("doc_id", "keep_id", "group_size", "kept",
-                F.lower(F.hex("digest")).alias("text_sha256"))
+    # The few hot groups are sent to their rows, so that no task gets all rows of one digest.
+    found = keys.join(hot, "digest", "left_anti").join(groups, "digest") \
+        .unionByName(keys.join(F.broadcast(groups.join(hot, "digest", "left_semi")), "digest"))
+    return found.select("doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
+                        F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
@@ -71,11 +73,10 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
 
     All columns stay. Rows without a doc_id give way to an equal text that has one.
     """
-    least = F.lit(-2 ** 63)
     lost = duplicate_groups(docs).where(~F.col("doc_id").eqNullSafe(F.col("keep_id"))) \
-        .select(F.coalesce("doc_id", least).alias("id"), F.col("text_sha256").alias("digest"))
+        .select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.col("text_sha256").alias("digest"))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
-                       F.coalesce("doc_id", least).alias("id"),
+                       F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"),
                        F.sha2(normalized(F.col("text")), 256).alias("digest"))
     same = Window.partitionBy("id", "digest").orderBy("id", "digest")
     return rows.join(lost, ["id", "digest"], "left_anti") \

@@ -181,7 +181,8 @@ def _verify(candidates: DataFrame, words: int, percent: int) -> DataFrame:
                 sets.append(shingle_set(text, words))
         yield linked()
 
-    return candidates.repartition("grp").sortWithinPartitions("grp") \
+    # In a fixed order, so that a task that runs again finds the same links.
+    return candidates.repartition("grp").sortWithinPartitions("grp", "doc_id") \
         .mapInArrow(verify, "a bigint, b bigint")
 
 

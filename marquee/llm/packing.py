@@ -142,8 +142,11 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS,
                 yield _table([tuple(map(row.get, names)) for row in rows], PACKED)
 
     # One partition for each task number: a task must see all rows of its number and no others.
-    dealt = short.withColumn("task", F.pmod(F.monotonically_increasing_id(), F.lit(tasks)))
-    packed = dealt.repartitionById(tasks, F.col("task").cast("int")).mapInArrow(pack, PACKED)
+    # It takes them in a fixed order, so a task that runs again packs them as before.
+    dealt = short.withColumn("row", F.monotonically_increasing_id()) \
+        .withColumn("task", F.pmod("row", F.lit(tasks)))
+    packed = dealt.repartitionById(tasks, F.col("task").cast("int")).sortWithinPartitions("row") \
+        .mapInArrow(pack, PACKED)
     whole = pieces.where(F.col("length") == size).select(
         "*", (F.monotonically_increasing_id() * 2 + 1).alias("sequence_id"),
         F.lit(0).cast("bigint").alias("offset"))
