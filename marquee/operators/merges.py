@@ -151,13 +151,17 @@ def insert_users(users: DataFrame, batch: DataFrame) -> MergeResult:
     return MergeResult(table, decided, rejected)
 
 
+def missing_key() -> Column:
+    """``missing_field`` for a request that names no user or no movie, else NULL."""
+    return F.when(F.col("user_id").isNull() | F.col("movie_id").isNull(), F.lit(MISSING_FIELD))
+
+
 def reference_reasons(req: DataFrame, users: DataFrame, movies: DataFrame,
                       earlier: str | None = None) -> DataFrame:
     """Adds ``reason``: an earlier reason if any, else missing key, unknown user or movie."""
     tagged = (req.join(_known(users, "user_id", "_known_user"), "user_id", "left")
               .join(_known(movies, "movie_id", "_known_movie"), "movie_id", "left"))
-    reason = (F.when(F.col("user_id").isNull() | F.col("movie_id").isNull(), F.lit(MISSING_FIELD))
-              .when(F.col("_known_user").isNull(), F.lit(UNKNOWN_USER))
+    reason = (missing_key().when(F.col("_known_user").isNull(), F.lit(UNKNOWN_USER))
               .when(F.col("_known_movie").isNull(), F.lit(UNKNOWN_MOVIE)))
     if earlier is not None:
         reason = F.coalesce(F.col(earlier), reason)
@@ -165,6 +169,25 @@ def reference_reasons(req: DataFrame, users: DataFrame, movies: DataFrame,
     return out.drop(earlier) if earlier is not None else out
 
 
+def rejected_requests(judged: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """The requests that have a ``reason`` already or name an unknown user or movie.
+
+    Only distinct keys are compared with ``users`` and ``movies``. The unknown ones are
+    stored first, so their size is known and Spark need not shuffle the requests for a few.
+    """
+    named = judged.where(F.col("reason").isNull()).drop("reason")
+
+    def unknown(table: DataFrame, key: str, reason: str) -> DataFrame:
+        keys = named.select(key).distinct().join(table.select(key), key, "left_anti")
+        return materialize(keys.withColumn(f"_{reason}", F.lit(reason)))
+
+    found = named.join(unknown(users, "user_id", UNKNOWN_USER), "user_id", "left") \
+        .join(unknown(movies, "movie_id", UNKNOWN_MOVIE), "movie_id", "left") \
+        .withColumn("reason", F.coalesce(f"_{UNKNOWN_USER}", f"_{UNKNOWN_MOVIE}"))
+    return judged.where(F.col("reason").isNotNull()) \
+        .unionByName(found.where(F.col("reason").isNotNull()).select(*judged.columns))
+
+
 def of_known(pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """The rows of ``pairs`` whose user and movie exist."""
     return pairs.join(users.select("user_id"), "user_id", "left_semi") \

@@ -57,12 +57,17 @@ def is_missing(error: AnalysisException) -> bool:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Returns the session's checkpoint folder, setting one under the workspace if unset."""
+    """Returns the session's checkpoint folder, setting one under the workspace if unset.
+
+    On a cluster one of the two has to be named, since the default is a folder of one machine.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not spark.conf.get(WORKSPACE_CONF, None) and sc.master.split("[")[0] != "local":
+        raise ValueError(f"set spark.checkpoint.dir or {WORKSPACE_CONF} to a folder that all machines share")
     target = configured or f"{workspace(spark)}/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
@@ -70,7 +75,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Writes ``df`` as a Parquet table in the session's checkpoint folder and returns
-    it read back: one job, flat lineage, and a scan with real size statistics."""
+    it read back: one job, flat lineage, and a scan with real size statistics. The table is
+    removed when the application ends."""
     return materialize_at(df)[0]
 
 
@@ -79,13 +85,21 @@ def materialize_at(df: DataFrame) -> tuple[DataFrame, str]:
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/marquee-tables/{new_token()}"
     df.write.mode("errorifexists").parquet(path)
+    folder, files = _folder(spark, path)
+    files.deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path), path
 
 
+def _folder(spark: SparkSession, path: str):
+    """``path`` and its file system, as Hadoop objects."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 def remove_table(spark: SparkSession, path: str) -> None:
     """Removes a table that ``materialize_at`` wrote in this run and nothing reads any more."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+    folder, files = _folder(spark, path)
+    files.delete(folder, True)
 
 
 def write_snapshot(df: DataFrame, path: str, sort_by: list[str] | None = None,

@@ -1,21 +1,23 @@
 """Structured Streaming versions of the three change merges.
 
-The request tables are read as file streams with their declared schemas and checked
-against the user and movie tables with stream-static joins. Progress and state live
-in each query's checkpoint, so a restart with the same folder resumes without losing
-or repeating a request. Nothing is ever deleted.
+The request tables are read as file streams with their declared schemas. Progress and
+state live in each query's checkpoint, so a restart with the same folder resumes without
+losing or repeating a request. Nothing is ever deleted.
 
 * Watches and ratings are streaming aggregations per (user, movie) in update mode:
-  the state store keeps, per pair, the valid request with the lowest seq (watches) or
-  the highest seq and the lowest seq (ratings), so a winner arriving in a later
-  micro-batch still wins. Each micro-batch writes only the pairs it changed; the
-  current table is the base table with the newest change of every pair applied,
-  computed when it is read. Rejected requests go to a file sink, which is
-  exactly-once through its own log.
+  the state store keeps, per pair, the request with the lowest seq (watches) or the
+  highest seq and the lowest seq (ratings), so a winner arriving in a later micro-batch
+  still wins. Each micro-batch writes only the pairs it changed. Whether a pair's user and
+  movie exist is checked when the current table is read: no stream joins its requests to
+  them, so a movie that draws a large share of the requests slows no task down.
+* A second query over the same requests writes those that are rejected, looking up only
+  the distinct users and movies of each micro-batch.
 * Sign-ups are judged in seq order across batches, so a late batch can carry a request
-  that takes a name first; the state is the log of requests (one folder per batch id
-  and attempt, replays included) and the current users table is the batch merge over
-  the whole log, taking each seq once.
+  that takes a name first; the state is the log of requests and the current users table
+  is the batch merge over the whole log, taking each seq once.
+
+Every micro-batch writes a folder of its own for each attempt. A batch that runs again
+therefore repeats rows, which all readers take once.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from marquee.operators import merges
@@ -46,34 +48,34 @@ def _write(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(f"{folder}/batch={batch_id}/attempt={new_token()}")
 
 
-def run_stream(events: DataFrame, root: str, apply: Callable[[DataFrame, int], None]) -> None:
-    """Processes everything available in micro-batches with ``apply``, then stops."""
-    query = (events.writeStream.foreachBatch(apply)
-             .option("checkpointLocation", f"{root}/checkpoints/log")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
-def _quarantine_stream(rejected: DataFrame, root: str):
-    return (rejected.writeStream.format("parquet").option("path", f"{root}/quarantine")
-            .option("checkpointLocation", f"{root}/checkpoints/quarantine")
-            .trigger(availableNow=True).start())
+def start_stream(events: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None],
+                 mode: str = "append") -> StreamingQuery:
+    """Starts a query that gives everything available to ``apply`` in micro-batches."""
+    return (events.writeStream.outputMode(mode).foreachBatch(apply)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def _changes_stream(winners: DataFrame, root: str):
-    def write(changed: DataFrame, batch_id: int) -> None:
+def _merge_pairs(judged: DataFrame, winners: Callable[[DataFrame], DataFrame], users: DataFrame,
+                 movies: DataFrame, root: str) -> None:
+    """Writes the changed ``winners`` of the requests without a ``reason``, and all requests
+    that are rejected."""
+    def keep(changed: DataFrame, batch_id: int) -> None:
         _write(changed, f"{root}/changes", batch_id)
 
-    return (winners.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", f"{root}/checkpoints/changes")
-            .trigger(availableNow=True).start())
+    def reject(batch: DataFrame, batch_id: int) -> None:
+        _write(merges.rejected_requests(batch, users, movies), f"{root}/quarantine", batch_id)
 
-
-def _run(*queries) -> None:
+    queries = [start_stream(winners(judged.where("reason IS NULL")), f"{root}/checkpoints/changes", keep, "update"),
+               start_stream(judged, f"{root}/checkpoints/quarantine", reject)]
     for query in queries:
         query.awaitTermination()
 
 
+def rejections(spark: SparkSession, root: str) -> DataFrame:
+    """The rejected requests of the stream under ``root`` with their ``reason``."""
+    return merges.requests_once(spark.read.parquet(f"{root}/quarantine").drop("batch", "attempt"))
+
+
 def _changes(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{root}/changes").drop("batch", "attempt")
@@ -86,37 +88,36 @@ def _changes(spark: SparkSession, root: str) -> DataFrame | None:
 def merge_watch_stream(spark: SparkSession, events: DataFrame, watched: DataFrame, users: DataFrame,
                        movies: DataFrame, root: str) -> DataFrame:
     """Merges a stream of watch requests; returns the current watch table."""
-    judged = merges.reference_reasons(events, users, movies)
-    firsts = merges.first_watches(judged.where(F.col("reason").isNull()))
-    _run(_quarantine_stream(judged.where(F.col("reason").isNotNull()), root),
-         _changes_stream(firsts, root))
-    return current_watched(spark, watched, root)
+    judged = events.withColumn("reason", merges.missing_key())
+    _merge_pairs(judged, merges.first_watches, users, movies, root)
+    return current_watched(spark, watched, users, movies, root)
 
 
-def current_watched(spark: SparkSession, watched: DataFrame, root: str) -> DataFrame:
-    """The base watch table with every pair's first valid request of the stream."""
+def current_watched(spark: SparkSession, watched: DataFrame, users: DataFrame, movies: DataFrame,
+                    root: str) -> DataFrame:
+    """The base watch table with every known pair's first request of the stream."""
     changes = _changes(spark, root)
     if changes is None:
         return watched
-    return merges.insert_new_watches(watched, merges.first_watches(changes))
+    return merges.insert_new_watches(watched, merges.of_known(merges.first_watches(changes), users, movies))
 
 
 def merge_rating_stream(spark: SparkSession, events: DataFrame, ratings: DataFrame, users: DataFrame,
                         movies: DataFrame, root: str) -> DataFrame:
     """Merges a stream of rating requests; returns the current rating table."""
-    judged = merges.judge_ratings(events, users, movies)
-    winners = merges.last_ratings(judged.where(F.col("reason").isNull()))
-    _run(_quarantine_stream(judged.where(F.col("reason").isNotNull()), root),
-         _changes_stream(winners, root))
-    return current_ratings(spark, ratings, root)
+    judged = merges.validate_ratings(events, once=False)
+    _merge_pairs(judged, merges.last_ratings, users, movies, root)
+    return current_ratings(spark, ratings, users, movies, root)
 
 
-def current_ratings(spark: SparkSession, ratings: DataFrame, root: str) -> DataFrame:
-    """The base rating table with every pair's last valid request of the stream."""
+def current_ratings(spark: SparkSession, ratings: DataFrame, users: DataFrame, movies: DataFrame,
+                    root: str) -> DataFrame:
+    """The base rating table with every known pair's last valid request of the stream."""
     changes = _changes(spark, root)
     if changes is None:
         return ratings.select("rating_id", "user_id", "movie_id", "rating", "liked", "rated_at")
-    return merges.apply_ratings(ratings, merges.last_ratings(changes).select(*merges.WINNER_COLUMNS))
+    winners = merges.of_known(merges.last_ratings(changes), users, movies)
+    return merges.apply_ratings(ratings, winners.select(*merges.WINNER_COLUMNS))
 
 
 def merge_signup_stream(spark: SparkSession, events: DataFrame, users: DataFrame, root: str) -> DataFrame:
@@ -127,7 +128,7 @@ def merge_signup_stream(spark: SparkSession, events: DataFrame, users: DataFrame
         early = requests.withColumn("reason", merges.early_signup_reason()).where("reason IS NOT NULL")
         _write(early, f"{root}/quarantine", batch_id)
 
-    run_stream(events, root, apply)
+    start_stream(events, f"{root}/checkpoints/log", apply).awaitTermination()
     return current_users(spark, users, root)
 
 

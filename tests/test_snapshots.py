@@ -1,5 +1,9 @@
 import tempfile
+from types import SimpleNamespace
 
+import pytest
+
+from marquee.sources import snapshots
 from marquee.sources.snapshots import publish, published, write_snapshot
 
 
@@ -30,3 +34,10 @@ def test_a_snapshot_never_replaces_an_existing_path(spark):
     with pytest.raises(AnalysisException):
         write_snapshot(spark.range(9), f"{root}/t", ["id"])
     assert spark.read.parquet(f"{root}/t").count() == 2
+
+
+def test_a_cluster_needs_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda name, default=None: default))
+    with pytest.raises(ValueError, match="all machines share"):
+        snapshots.ensure_checkpoint_dir(session)

@@ -28,14 +28,19 @@ def _append(events, folder, table, upper, lower):
 
 
 def _resumed(spark, source, table, job, parts=3):
-    """The result of ``job`` after a first run saw one part of ``table`` and a restart the rest."""
+    """The result of ``job`` after a first run saw one part of ``table`` and a restart the
+    rest, and the folder of the stream."""
     folder, events, edges = _split_source(spark, source, table, parts)
     root = tempfile.mkdtemp(prefix="marquee-stream-state-")
     _append(events, folder, table, edges[0], edges[1])
     job(spark, folder, root=root, max_files_per_trigger=1).count()
     for i in range(1, parts):
         _append(events, folder, table, edges[i], edges[i + 1])
-    return job(spark, folder, root=root, max_files_per_trigger=1)
+    return job(spark, folder, root=root, max_files_per_trigger=1), root
+
+
+def _reasons(requests):
+    return {r.seq: r.reason for r in requests.collect()}
 
 
 def test_watch_stream_matches_batch_and_resumes(spark, data_dir):
@@ -56,20 +61,24 @@ def test_watch_stream_matches_batch_and_resumes(spark, data_dir):
     assert len(ids) == len(set(ids))
     again = streaming.stream_watch_events(spark, folder, root=root, max_files_per_trigger=1)
     assert key(again) == key(want)
+    judged = merges.reference_reasons(t.watch_events, t.users, t.movies)
+    assert _reasons(streaming.rejections(spark, root)) == _reasons(judged.where("reason IS NOT NULL"))
 
 
 def test_rating_stream_matches_batch_after_a_restart(spark, data_dir):
     source = f"{data_dir}/odd"
-    got = _resumed(spark, source, "rating_events", streaming.stream_rating_events)
+    got, root = _resumed(spark, source, "rating_events", streaming.stream_rating_events)
     t = Tables(spark, source)
     want = merges.upsert_ratings(t.ratings, t.rating_events, t.users, t.movies).table
     key = lambda df: sorted((r.user_id, r.movie_id, r.rating, r.liked, r.rated_at) for r in df.collect())
     assert key(got) == key(want)
+    judged = merges.judge_ratings(t.rating_events, t.users, t.movies)
+    assert _reasons(streaming.rejections(spark, root)) == _reasons(judged.where("reason IS NOT NULL"))
 
 
 def test_signup_stream_judges_in_seq_order_across_batches_and_a_restart(spark, data_dir):
     source = f"{data_dir}/odd"
-    got = _resumed(spark, source, "user_signups", streaming.stream_user_signups)
+    got, _ = _resumed(spark, source, "user_signups", streaming.stream_user_signups)
     t = Tables(spark, source)
     want = merges.insert_users(t.users, t.user_signups).table
     key = lambda df: sorted((r.username, r.email, r.country, r.age) for r in df.collect())
