@@ -6,8 +6,9 @@ Entropy finds what only looks random: inside each candidate string, a window of
 ``WINDOW`` characters moves on one character at a time, and the Shannon entropy of its
 characters is kept up to date from their counts. A window is compared with the threshold
 of its character class (digits, hexadecimal or mixed), since fewer different characters
-allow less entropy. An allow-list suppresses what is known to be harmless, such as
-example values, paths and uuids; it never suppresses what a pattern found.
+allow less entropy. An allow-list suppresses what is known to be harmless: whole strings
+that are paths or uuids, and random parts that say themselves that they are examples. A name
+beside a value does not make it harmless, and what a pattern found is never suppressed.
 """
 
 from __future__ import annotations
@@ -41,10 +42,17 @@ THRESHOLDS = {"hex": 3.2, "mixed": 3.7}
 #: Strings of characters that keys are written with.
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 
-#: Harmless strings that look random: uuids, paths and values for documentation.
-ALLOWED = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\Z|(/?[A-Za-z_-]+/)+"
-                     r"|.*(example|sample|dummy|placeholder|x{6}|0{8}|1234567)",
-                     re.IGNORECASE | re.DOTALL)
+#: Words in one case or in camel case.
+_WORDS = r"(?:[A-Z]?[a-z]+(?:[A-Z][a-z]+)*|[A-Z]+)"
+
+#: Harmless strings that look random as a whole: uuids, and paths of words and short numbers.
+ALLOWED = re.compile(r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
+                     rf"|(?=[^/]*/)[/_-]*(?:{_WORDS}\d{{0,4}}|\d{{1,4}})"
+                     rf"(?:[/_-]+(?:{_WORDS}\d{{0,4}}|\d{{1,4}}))*[/_-]*")
+
+#: What marks a value as one for documentation, and names beside a value, where it does not.
+_SAMPLE = re.compile(r"example|sample|dummy|placeholder|x{6}|0{8}|1234567", re.IGNORECASE)
+_NAME = re.compile(rf"[^=]+=(?![=]|\Z)|(?<![A-Za-z0-9+]){_WORDS}(?![A-Za-z0-9+])")
 
 #: count * log2(count), by count in a window
 _TERM = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
@@ -94,9 +102,12 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
              for kind, (_, pattern, group, least) in enumerate(PATTERNS)
              for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
     for m in _CANDIDATE.finditer(text):
-        if not ALLOWED.match(m[0]):
-            found += [(m.start() + a, len(PATTERNS), m.start() + b)
-                      for a, b in random_parts(m[0])]
+        parts = list(random_parts(m[0]))
+        if parts and not ALLOWED.fullmatch(m[0]):
+            values = _NAME.sub(lambda name: " " * len(name[0]), m[0])
+            samples = [s.span() for s in _SAMPLE.finditer(values)]
+            found += [(m.start() + a, len(PATTERNS), m.start() + b) for a, b in parts
+                      if not any(a < end and start < b for start, end in samples)]
     return sorted(found)
 
 
