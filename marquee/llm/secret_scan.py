@@ -5,8 +5,9 @@ assignment to a name such as ``password``, an access key id, a long hexadecimal
 Entropy finds what only looks random: inside each candidate string, a window of
 ``WINDOW`` characters moves on one character at a time, and the Shannon entropy of its
 characters is kept up to date from their counts. A window is compared with the threshold
-of its character class (digits, hexadecimal or mixed), since fewer different characters
-allow less entropy. An allow-list suppresses what is known to be harmless: whole strings
+of its character class (hexadecimal, mixed or letters), since fewer different characters
+allow less entropy. Letters count only in mixed case: in one case, random ones have no more
+entropy than words written together. An allow-list suppresses what is known to be harmless: whole strings
 that are paths or uuids, and random parts that say themselves that they are examples. A name
 beside a value does not make it harmless, and what a pattern found is never suppressed.
 """
@@ -37,7 +38,10 @@ PATTERNS = (
 KINDS = (*(kind for kind, *_ in PATTERNS), "entropy")
 
 #: Least bits per character of a window of WINDOW characters, by what the window holds.
-THRESHOLDS = {"hex": 3.2, "mixed": 3.7}
+THRESHOLDS = {"hex": 3.2, "mixed": 3.7, "letters": 3.6}
+
+#: Least capitals and least small letters in a window of letters; words have fewer capitals.
+EACH_CASE = 5
 
 #: Strings of characters that keys are written with.
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
@@ -45,8 +49,10 @@ _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 #: Words in one case or in camel case.
 _WORDS = r"(?:[A-Z]?[a-z]+(?:[A-Z][a-z]+)*|[A-Z]+)"
 
-#: Harmless strings that look random as a whole: uuids, and paths of words and short numbers.
+#: Harmless strings that look random as a whole: uuids, names in letters, and paths of words
+#: and short numbers.
 ALLOWED = re.compile(r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
+                     rf"|[_=-]*{_WORDS}(?:[_=-]+{_WORDS})*[_=-]*"
                      rf"|(?=[^/]*/)[/_-]*(?:{_WORDS}\d{{0,4}}|\d{{1,4}})"
                      rf"(?:[/_-]+(?:{_WORDS}\d{{0,4}}|\d{{1,4}}))*[/_-]*")
 
@@ -54,38 +60,46 @@ ALLOWED = re.compile(r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
 _SAMPLE = re.compile(r"example|sample|dummy|placeholder|x{6}|0{8}|1234567", re.IGNORECASE)
 _NAME = re.compile(rf"[^=]+=(?![=]|\Z)|(?<![A-Za-z0-9+]){_WORDS}(?![A-Za-z0-9+])")
 
-#: count * log2(count), by count in a window
-_TERM = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
+#: count * log2(count), by count in a window and the character that enters it
+_TERM = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 2)]
 
 
-def _class(window_digits: int, window_others: int) -> str | None:
-    """The class of a window by its digits and its characters that are no hex digit.
+def _class(digits: int, others: int, capitals: int, small: int) -> str | None:
+    """The class of a window by its digits, its characters that are no hex digit, and its
+    letters of each case.
 
-    Words of any language lack digits, and numbers lack letters, so neither counts."""
-    if not 2 <= window_digits < WINDOW:
+    Words of any language lack digits and have few capitals, and numbers lack letters, so
+    neither counts."""
+    if digits < 2:
+        return "letters" if min(capitals, small) >= EACH_CASE else None
+    if digits == WINDOW:
         return None
-    return "mixed" if window_others else "hex"
+    return "mixed" if others else "hex"
 
 
 def random_parts(text: str) -> Iterator[tuple[int, int]]:
     """Start and end, within ``text``, of the parts that have windows of high entropy."""
     counts: dict[str, int] = {}
-    terms, digits, others = 0.0, 0, 0
+    terms, digits, others, capitals, small = 0.0, 0, 0, 0, 0
     start = end = -1
     for at, new in enumerate(text):
         counts[new] = seen = counts.get(new, 0) + 1
         terms += _TERM[seen] - _TERM[seen - 1]
         digits += new in "0123456789"
         others += new not in "0123456789abcdefABCDEF"
+        capitals += new.isupper()
+        small += new.islower()
         if at >= WINDOW:
             old = text[at - WINDOW]
             counts[old] = left = counts[old] - 1
             terms -= _TERM[left + 1] - _TERM[left]
             digits -= old in "0123456789"
             others -= old not in "0123456789abcdefABCDEF"
+            capitals -= old.isupper()
+            small -= old.islower()
         if at < WINDOW - 1:
             continue
-        kind = _class(digits, others)
+        kind = _class(digits, others, capitals, small)
         if kind and math.log2(WINDOW) - terms / WINDOW >= THRESHOLDS[kind]:
             if at - WINDOW + 1 > end >= 0:
                 yield start, end
