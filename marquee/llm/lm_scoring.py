@@ -2,9 +2,13 @@
 
 A small network predicts each word from the ``REACH`` words on either side of it, never
 from itself. The sum of the log-probabilities of a document's words is its pseudo
-log-likelihood. Words are hashed into ``BUCKETS`` buckets; buckets are grouped by frequency
-into ``CLASSES`` classes of about equal weight. The network predicts the class, and the
-counts of the whole corpus say how likely the word is within it.
+log-likelihood. Every distinct word of the corpus is counted, in a table that grows with it.
+Words are grouped by frequency into at most ``CLASSES`` classes of about equal weight. The
+network predicts the class, and the word's own count says how likely it is within it.
+
+No worker holds all words. Documents are dealt to blocks, and within a block each distinct
+word has a number. The counts are joined to the numbered words of each block, and then
+replace the words in its documents.
 
 Training is spread over the corpus: every task trains a copy of the same initial network on
 all of its documents, and the copies are averaged, weighted by the words they have seen.
@@ -18,59 +22,148 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.wordwise import slices
 from marquee.sources.snapshots import materialize
 from marquee.sources.tables import read_table
 
-BUCKETS = 2 ** 16
 CLASSES = 128
 REACH = 2
 WIDTH = 24
 #: Words per training step, and per scoring step.
 STEP, BATCH = 512, 4096
 RATE = 0.01
+#: A block ends with the text that brings it to so many distinct words.
+BLOCK_WORDS = 2 ** 19
 
 #: Stands for the places before the first and after the last word.
 _OUTSIDE = CLASSES
 
 
-def word_buckets(text: str | None) -> np.ndarray:
-    """The bucket of each word of ``text``; words are separated by ASCII white space."""
-    words = (text or "").encode("utf-8", "replace").split()
-    return np.fromiter(map(xxhash.xxh32_intdigest, words), np.uint32, len(words)) % BUCKETS
+class _Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def number_words(docs: DataFrame) -> DataFrame:
+    """The documents of ``docs`` and the distinct words of each block of them.
+
+    A document is a row with block, doc_id and ``words``, the numbers of its words as 32-bit
+    integers. A word is a row with block, number, word (a 64-bit hash) and n, how often the
+    block has it. Words are separated by ASCII white space.
+    """
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        numbers, counts = _Numbers(), np.zeros(0, np.int64)
 
+        def words() -> pa.RecordBatch:
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
+            return _rows(len(numbers), block=np.full(len(numbers), block), number=np.arange(len(numbers), dtype=np.int32),
+                         word=hashes.view(np.int64), n=counts)
 
-def count_buckets(docs: DataFrame) -> DataFrame:
-    """(bucket, n) over all words of all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
+            at = 0
             for texts in slices(batch.column("text")):
-                total += np.bincount(np.concatenate([word_buckets(t) for t in texts]), minlength=BUCKETS)
-        seen = np.flatnonzero(total)
-        yield pa.record_batch({"bucket": pa.array(seen), "n": pa.array(total[seen])})
+                ids, rows, blocks = batch.column("doc_id").slice(at, len(texts)), [], []
+                at += len(texts)
+                for text in texts:
+                    if len(numbers) >= BLOCK_WORDS:
+                        counts = _added(counts, rows[len(rows) - blocks.count(block):], len(numbers))
+                        yield words()
+                        block, numbers, counts = block + 1, _Numbers(), np.zeros(0, np.int64)
+                    split = (text or "").encode("utf-8", "replace").split()
+                    rows.append(np.fromiter(map(numbers.__getitem__, split), np.int32, len(split)))
+                    blocks.append(block)
+                counts = _added(counts, rows[len(rows) - blocks.count(block):], len(numbers))
+                yield _rows(len(rows), block=blocks, doc_id=ids, words=[row.tobytes() for row in rows])
+        if numbers:
+            yield words()
+
+    return docs.select("doc_id", "text").mapInArrow(
+        encode, "block bigint, doc_id bigint, words binary, number int, word bigint, n bigint")
+
+
+_COLUMNS = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("words", pa.binary()),
+                      ("number", pa.int32()), ("word", pa.int64()), ("n", pa.int64())])
+
 
-    return docs.select("text").mapInArrow(count, "bucket bigint, n bigint") \
-        .groupBy("bucket").agg(F.sum("n").alias("n"))
+def _rows(size: int, **columns) -> pa.RecordBatch:
+    """Rows of ``number_words``; columns that are not given are null."""
+    return pa.record_batch([pa.nulls(size, field.type) if field.name not in columns
+                            else columns[field.name] if isinstance(columns[field.name], pa.Array)
+                            else pa.array(columns[field.name], field.type) for field in _COLUMNS], schema=_COLUMNS)
+
+
+def _added(counts: np.ndarray, rows: list[np.ndarray], size: int) -> np.ndarray:
+    """``counts`` with the words of ``rows``, for ``size`` numbers."""
+    total = np.bincount(np.concatenate([np.zeros(0, np.int32), *rows]), minlength=size)
+    total[:len(counts)] += counts
+    return total
+
+
+def count_words(numbered: DataFrame) -> DataFrame:
+    """(block, number, n, total) for each word of each block; total is over all blocks."""
+    return numbered.where("number IS NOT NULL").select(
+        "block", "number", "n", F.sum("n").over(Window.partitionBy("word")).alias("total"))
 
 
 @dataclass
 class Vocabulary:
-    """The class of each bucket and its log-probability within the class."""
+    """The class of words by how often they occur, and their log-probability within it."""
+    totals: np.ndarray
     classes: np.ndarray
     share: np.ndarray
 
     @classmethod
-    def of(cls, counts: np.ndarray) -> Vocabulary:
-        counts = counts + 1.0  # words that never occurred are possible
-        order = np.argsort(-counts, kind="stable")
-        mass = np.cumsum(counts[order]) - counts[order] / 2
-        classes = np.empty(len(counts), np.int64)
-        classes[order] = np.minimum(mass / counts.sum() * CLASSES, CLASSES - 1).astype(np.int64)
-        return cls(classes, np.log(counts / np.bincount(classes, counts, CLASSES)[classes]))
+    def of(cls, totals: np.ndarray, mass: np.ndarray) -> Vocabulary:
+        """``mass`` is the number of places that words with each of ``totals`` take together."""
+        order = np.argsort(totals)
+        totals, mass = totals[order], mass[order].astype(float)
+        middle = mass[::-1].cumsum()[::-1] - mass / 2  # the most frequent come first
+        classes = (middle / max(mass.sum(), 1) * CLASSES).astype(np.uint8)
+        return cls(totals, classes, np.log(totals / np.bincount(classes, mass, CLASSES)[classes]))
+
+
+def classify(numbered: DataFrame, counted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(doc_id, classes, share): the class of each word, one byte each, and the sum of the
+    words' log-probabilities within their classes."""
+    known = numbered.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of, totals, classes, share = None, [], np.zeros(0, np.uint8), np.zeros(0)
+        for batch in batches:
+            blocks = batch.column("block").to_numpy()
+            ends = [*(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)] if len(blocks) else []
+            for start, end in zip([0, *ends], ends):
+                part = batch.slice(start, end - start)
+                if blocks[start] != of:
+                    of, totals = blocks[start], []
+                    classes, share = np.zeros(0, np.uint8), np.zeros(0)
+                words = len(part) - part.column("total").null_count  # they come first, by number
+                if words:
+                    totals.append(part.column("total").slice(0, words).to_numpy())
+                if words == len(part):
+                    continue
+                if totals:
+                    places = np.searchsorted(known.value.totals, np.concatenate(totals))
+                    classes, share, totals = known.value.classes[places], known.value.share[places], []
+                rows = [np.frombuffer(row, np.int32) for row in part.column("words").slice(words).to_pylist()]
+                yield pa.record_batch({"doc_id": part.column("doc_id").slice(words),
+                                       "classes": pa.array([classes[row].tobytes() for row in rows], pa.binary()),
+                                       "share": pa.array([float(share[row].sum()) for row in rows], pa.float64())})
+
+    rows = numbered.where("number IS NULL").select("block", "doc_id", "words", "number", F.lit(None).cast("bigint").alias("total"))
+    words = counted.select("block", F.lit(None).cast("bigint").alias("doc_id"), F.lit(None).cast("binary").alias("words"),
+                           "number", "total")
+    return rows.unionByName(words).repartition("block") \
+        .sortWithinPartitions("block", F.col("number").asc_nulls_last()) \
+        .mapInArrow(look_up, "doc_id bigint, classes binary, share double")
 
 
 class WindowNetwork:
@@ -140,15 +233,17 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([row[own + i] for i in offsets]), row[own]
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Weights of the network after every task has seen all of its documents once."""
-    known = docs.sparkSession.sparkContext.broadcast(vocabulary.classes)
+def _classes(texts: list[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(text, np.uint8) for text in texts]
+
 
+def train(classified: DataFrame) -> np.ndarray:
+    """Weights of the network after every task has seen all of its documents once."""
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, words = WindowNetwork(), 0
         for batch in batches:
-            for texts in slices(batch.column("text")):
-                around, target = windows([known.value[word_buckets(t)] for t in texts])
+            for texts in slices(batch.column("classes")):
+                around, target = windows(_classes(texts))
                 for at in range(0, len(target), STEP):
                     network.learn(around[:, at:at + STEP], target[at:at + STEP])
                 words += len(target)
@@ -157,7 +252,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
             yield pa.record_batch({"weight": pa.array(np.arange(len(flat))), "value": pa.array(flat * words),
                                    "words": pa.array(np.full(len(flat), words))})
 
-    merged = docs.select("text").mapInArrow(fit, "weight bigint, value double, words bigint") \
+    merged = classified.select("classes").mapInArrow(fit, "weight bigint, value double, words bigint") \
         .groupBy("weight").agg((F.sum("value") / F.sum("words")).alias("value")).toPandas()
     return merged.sort_values("weight")["value"].to_numpy() if len(merged) else WindowNetwork().flat()
 
@@ -170,31 +265,28 @@ def score_documents(docs: DataFrame) -> DataFrame:
     texts have no words, a likelihood of 0 and no perplexity. Repeated rows each give a row;
     other columns are ignored.
     """
-    found = materialize(count_buckets(docs)).toPandas()  # at most BUCKETS rows
-    counts = np.zeros(BUCKETS)
-    counts[found["bucket"]] = found["n"]
-    vocabulary = Vocabulary.of(counts)
-    model = docs.sparkSession.sparkContext.broadcast((vocabulary, train(docs, vocabulary)))
+    numbered = materialize(number_words(docs))
+    counted = materialize(count_words(numbered))
+    mass = counted.groupBy("total").agg(F.sum("n").alias("mass")).toPandas()  # a row for each frequency
+    vocabulary = Vocabulary.of(mass["total"].to_numpy(np.int64), mass["mass"].to_numpy(np.int64))
+    classified = materialize(classify(numbered, counted, vocabulary))
+    weights = docs.sparkSession.sparkContext.broadcast(train(classified))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, weights = model.value
-        network = WindowNetwork().load(weights)
+        network = WindowNetwork().load(weights.value)
         for batch in batches:
             sizes, sums = [], []
-            for texts in slices(batch.column("text")):
-                buckets = [word_buckets(t) for t in texts]
-                around, target = windows([words.classes[b] for b in buckets])
+            for texts in slices(batch.column("classes")):
+                around, target = windows(_classes(texts))
                 chances = [network.log_chance(around[:, at:at + BATCH], target[at:at + BATCH])
                            for at in range(0, len(target), BATCH)]
-                logs = np.concatenate([*chances, np.zeros(0)]) + words.share[np.concatenate(buckets)]
-                owner = np.repeat(np.arange(len(texts)), [len(b) for b in buckets])
-                sizes += [len(b) for b in buckets]
-                sums += np.bincount(owner, logs, len(texts)).tolist()
+                owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+                sizes += [len(t) for t in texts]
+                sums += np.bincount(owner, np.concatenate([*chances, np.zeros(0)]), len(texts)).tolist()
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_words": pa.array(sizes, pa.int64()),
-                                   "log_likelihood": pa.array(sums, pa.float64())})
+                                   "log_likelihood": pa.array(np.add(sums, batch.column("share").to_numpy()), pa.float64())})
 
-    return docs.select("doc_id", "text") \
-        .mapInArrow(score, "doc_id bigint, n_words bigint, log_likelihood double") \
+    return classified.mapInArrow(score, "doc_id bigint, n_words bigint, log_likelihood double") \
         .withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-F.col("log_likelihood") / F.col("n_words"))))
 
 
