@@ -16,6 +16,7 @@ from marquee.operators.marts import movie_popularity
 from marquee.operators.ranking import rank_within, top_n
 from marquee.operators.runs import Model
 from marquee.operators.scoring import top_n_scores
+from marquee.sources.snapshots import materialize
 
 MODEL_SOURCE = "ml_model_nmf"
 FALLBACK_SOURCE = "fallback_sql"
@@ -117,7 +118,8 @@ def recommend(model: Model | None, movies: DataFrame, ratings: DataFrame, watche
     everyone = users.select("user_id").distinct()
     if model is None:
         return recommend_popular(movies, ratings, watched, everyone, n)
-    from_model = recommend_model(model, watched, movies, n, everyone)
+    # Stored, since it is read twice: a few rows for each user instead of scoring all pairs again.
+    from_model = materialize(recommend_model(model, watched, movies, n, everyone))
     rest = everyone.join(from_model.select("user_id").distinct(), "user_id", "left_anti")
     return from_model.unionByName(recommend_popular(movies, ratings, watched, rest, n))
 

@@ -181,5 +181,5 @@ def recommend_from_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 def recommendation_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many users each branch serves and how much of the catalogue is recommended."""
     t = Tables(spark, source_dir)
-    recs = R.recommend(_model(spark, source_dir), t.movies, t.ratings, t.watched_movies, t.users)
+    recs = materialize(R.recommend(_model(spark, source_dir), t.movies, t.ratings, t.watched_movies, t.users))
     return R.recommendation_coverage(recs, t.users, t.movies)

@@ -90,12 +90,18 @@ def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "mart string, row_count bigint")
 
 
+def confirm_published_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Each mart's row count as published under ``root``, and whether it has rows. A mart that was
+    never published counts 0."""
+    marts = published_marts(spark, root)
+    counts = [(name, marts[name].count() if name in marts else 0) for name in MART_SORT_KEYS]
+    return spark.createDataFrame([(name, n, n > 0) for name, n in counts], "mart string, row_count bigint, ok boolean")
+
+
 def check_marts_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
-    """After a refresh, each mart's row count and whether it has rows."""
-    root = run_folder(spark, "check_marts")
-    marts = build_and_publish_marts(spark, root, load_all_raw(spark, source_dir, root))
-    rows = [(name, n, n > 0) for name, n in ((name, df.count()) for name, df in marts.items())]
-    return spark.createDataFrame(rows, "mart string, row_count bigint, ok boolean")
+    """Refreshes the marts, then reads what readers get and tells which marts have rows."""
+    build_marts(spark, source_dir)
+    return confirm_published_marts(spark, warehouse_root(spark, source_dir))
 
 
 def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:

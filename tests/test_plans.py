@@ -3,8 +3,10 @@ row-at-a-time Python UDF."""
 
 import pytest
 
-from marquee.operators import runs
-from marquee.plans import model, reports, warehouse
+from marquee.operators import recommend, runs
+from marquee.plans import model, reports
+from marquee.plans.batches import MART_SORT_KEYS
+from marquee.plans.layers import Warehouse
 from marquee.sources.tables import Tables
 
 
@@ -20,8 +22,7 @@ def test_model_factors_filter_is_pushed_into_the_scan(spark, data_dir):
 
 
 @pytest.mark.parametrize("job", [reports.interaction_heatmap, reports.top_n_per_user,
-                                 warehouse.mart_user_movie_matrix, warehouse.mart_users,
-                                 reports.watched_history, model.recommend_popular,
+                                 reports.movie_popularity, model.recommend_popular,
                                  model.recommend_model, model.recommend_offline])
 def test_no_cartesian_products_or_python_row_udfs(spark, data_dir, job):
     df = job(spark, f"{data_dir}/sf0.01")
@@ -31,8 +32,29 @@ def test_no_cartesian_products_or_python_row_udfs(spark, data_dir, job):
     assert "BatchEvalPython" not in plan
 
 
+@pytest.mark.parametrize("mart", MART_SORT_KEYS)
+def test_marts_join_by_keys(spark, data_dir, mart):
+    # The plan before the mart is stored: a stored one is a plain scan.
+    df = Warehouse(spark, f"{data_dir}/sf0.01").marts[mart]
+    df.collect()
+    plan = _plan(df)
+    assert "Join" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan and "BatchEvalPython" not in plan
+
+
+def test_recommend_scores_each_pair_once(spark, data_dir, monkeypatch):
+    calls = []
+    score = recommend.top_n_scores
+    monkeypatch.setattr(recommend, "top_n_scores", lambda *a, **k: calls.append(1) or score(*a, **k))
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    made = runs.load_model(t.model_runs, t.user_factors, t.movie_factors)
+    recs = recommend.recommend(made, t.movies, t.ratings, t.watched_movies, t.users)
+    recs.collect()
+    assert len(calls) == 1 and "_score_block" not in _plan(recs) and "MapInArrow run" not in _plan(recs)
+
+
 def test_mart_scan_reads_only_needed_columns(spark, data_dir):
-    plan = _plan(warehouse.mart_users(spark, f"{data_dir}/sf0.01"))
+    plan = _plan(Warehouse(spark, f"{data_dir}/sf0.01").marts["mart_users"])
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint>" in plan
 
 

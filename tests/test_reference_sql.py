@@ -2,11 +2,11 @@
 
 import pytest
 
-from marquee.plans import batches, model, refresh, reports, warehouse
+from marquee.plans import batches, model, refresh, reports, serving, warehouse
 from marquee.plans import sql as reference_sql
 from tests.compare import assert_same, duck
 
-MODULES = [reports, warehouse, model, refresh, batches]
+MODULES = [reports, warehouse, model, refresh, batches, serving]
 
 
 def _job(name):

@@ -3,8 +3,8 @@
 import datetime as dt
 import time
 
-import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from marquee.functions.parsing import parse_age
@@ -107,11 +107,10 @@ def test_equal_means_are_equal_numbers(spark):
 
 
 def test_factors_of_different_length_fail(spark):
-    users = spark.createDataFrame([(1, [1.0, 2.0])], "user_id long, features array<double>").toPandas()
-    movies = spark.createDataFrame([(5, [1.0])], "movie_id long, features array<double>").toPandas()
-    users["excluded"] = [np.array([], dtype=np.int64)]
-    with pytest.raises(ValueError, match="features"):
-        scoring._score_block(5)((0,), users, movies)
+    users = spark.createDataFrame([(1, [1.0, 2.0])], "user_id long, features array<double>")
+    movies = spark.createDataFrame([(5, [1.0])], "movie_id long, features array<double>")
+    with pytest.raises(PythonException, match="features"):
+        scoring.top_n_scores(users, movies).collect()
 
 
 def test_cross_filter_with_the_group_without_genre(spark, data_dir):
