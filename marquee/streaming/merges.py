@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -55,8 +56,35 @@ def start_stream(events: DataFrame, checkpoint: str, apply: Callable[[DataFrame,
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+class _LastBatch:
+    """Ends a query before it applies any micro-batch after ``last``. The next query with the same
+    checkpoint goes on with that one, since it was planned but never completed."""
+
+    def __init__(self, last: int | None):
+        self.last, self.reached = last, 0
+
+    def limit(self, apply: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+        def checked(batch: DataFrame, batch_id: int) -> None:
+            if self.last is not None and batch_id > self.last:
+                self.reached += 1
+                raise StopIteration(f"stopped after micro-batch {self.last}")
+            apply(batch, batch_id)
+        return checked
+
+    def wait(self, queries: list[StreamingQuery]) -> None:
+        """Waits for the end of all ``queries``; only an error other than the stop is raised."""
+        failed = []
+        for query in queries:
+            try:
+                query.awaitTermination()
+            except StreamingQueryException as error:
+                failed.append(error)
+        if len(failed) > self.reached:
+            raise failed[0]
+
+
 def _merge_pairs(judged: DataFrame, winners: Callable[[DataFrame], DataFrame], users: DataFrame,
-                 movies: DataFrame, root: str) -> None:
+                 movies: DataFrame, root: str, last_batch: int | None = None) -> None:
     """Writes the changed ``winners`` of the requests without a ``reason``, and all requests
     that are rejected."""
     def keep(changed: DataFrame, batch_id: int) -> None:
@@ -65,10 +93,10 @@ def _merge_pairs(judged: DataFrame, winners: Callable[[DataFrame], DataFrame], u
     def reject(batch: DataFrame, batch_id: int) -> None:
         _write(merges.rejected_requests(batch, users, movies), f"{root}/quarantine", batch_id)
 
-    queries = [start_stream(winners(judged.where("reason IS NULL")), f"{root}/checkpoints/changes", keep, "update"),
-               start_stream(judged, f"{root}/checkpoints/quarantine", reject)]
-    for query in queries:
-        query.awaitTermination()
+    stop = _LastBatch(last_batch)
+    stop.wait([start_stream(winners(judged.where("reason IS NULL")), f"{root}/checkpoints/changes",
+                            stop.limit(keep), "update"),
+               start_stream(judged, f"{root}/checkpoints/quarantine", stop.limit(reject))])
 
 
 def rejections(spark: SparkSession, root: str) -> DataFrame:
@@ -86,20 +114,25 @@ def _changes(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def merge_watch_stream(spark: SparkSession, events: DataFrame, watched: DataFrame, users: DataFrame,
-                       movies: DataFrame, root: str) -> DataFrame:
-    """Merges a stream of watch requests; returns the current watch table."""
+                       movies: DataFrame, root: str, last_batch: int | None = None) -> DataFrame:
+    """Merges a stream of watch requests; returns the current watch table. With ``last_batch``, the
+    stream stops after that micro-batch, and a later call with the same ``root`` goes on."""
     judged = events.withColumn("reason", merges.missing_key())
-    _merge_pairs(judged, merges.first_watches, users, movies, root)
+    _merge_pairs(judged, merges.first_watches, users, movies, root, last_batch)
     return current_watched(spark, watched, users, movies, root)
 
 
 def current_watched(spark: SparkSession, watched: DataFrame, users: DataFrame, movies: DataFrame,
                     root: str) -> DataFrame:
     """The base watch table with every known pair's first request of the stream."""
+    firsts = streamed_watches(spark, users, movies, root)
+    return watched if firsts is None else merges.insert_new_watches(watched, firsts)
+
+
+def streamed_watches(spark: SparkSession, users: DataFrame, movies: DataFrame, root: str) -> DataFrame | None:
+    """The first request so far of each known pair of the stream, or None before any request."""
     changes = _changes(spark, root)
-    if changes is None:
-        return watched
-    return merges.insert_new_watches(watched, merges.of_known(merges.first_watches(changes), users, movies))
+    return None if changes is None else merges.of_known(merges.first_watches(changes), users, movies)
 
 
 def merge_rating_stream(spark: SparkSession, events: DataFrame, ratings: DataFrame, users: DataFrame,
