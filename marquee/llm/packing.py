@@ -16,6 +16,7 @@ filled. Pieces of a whole sequence need no packing.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.bpe import read_ranks
+from marquee.llm.bpe import LinearBpe, read_ranks
 from marquee.llm.wordwise import SPLIT_PATTERN, slices
 from marquee.sources.snapshots import materialize
 from marquee.sources.tables import read_table
@@ -39,6 +40,10 @@ OPEN_SEQUENCES = 512
 LOOK_AHEAD = 1_000
 PIECES_PER_TASK = 100_000
 CLOSING_ID = 0
+#: A mark that the vocabulary has beside its ranks, and its id.
+MARK, MARK_ID = "<|endoftext|>", 50256
+#: White space of this length is more than the fast tokenizer can split.
+_LONG_SPACE = 100_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PACKED = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
@@ -87,6 +92,25 @@ def _tokenizer(path: str) -> tiktoken.Encoding:
                              mergeable_ranks=read_ranks(path), special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def _patient_tokenizer(path: str) -> LinearBpe:
+    """The same vocabulary for texts that the other one cannot split."""
+    return LinearBpe(read_ranks(path))
+
+
+def token_ids(text: str, vocabulary: str) -> array:
+    """Ids of ``text``, of any length, with ``MARK`` as an id of its own."""
+    ids = array("I")
+    for number, part in enumerate(text.split(MARK)):
+        if number:
+            ids.append(MARK_ID)
+        if len(part) >= _LONG_SPACE and any(len(m[0]) >= _LONG_SPACE for m in re.finditer(r"\s+", part)):
+            ids.frombytes(_patient_tokenizer(vocabulary).encode_chunk(part))
+        else:
+            ids.extend(_tokenizer(vocabulary).encode_ordinary(part))
+    return ids
+
+
 def cut(n_tokens: int, size: int) -> list[tuple[int, int]]:
     """Start and length of each piece of a document of ``n_tokens`` tokens."""
     first = n_tokens % size or size
@@ -97,13 +121,12 @@ def cut(n_tokens: int, size: int) -> list[tuple[int, int]]:
 def tokenize_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """The pieces of every document (doc_id, text), with the checksum of their ids."""
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(vocabulary)
         for batch in batches:
             rows = []
             ids = batch.column("doc_id").to_pylist()
             texts = (text for part in slices(batch.column("text")) for text in part)
             for doc_id, text in zip(ids, texts):
-                tokens = array("I", tokenizer.encode_ordinary(text or ""))
+                tokens = token_ids(text or "", vocabulary)
                 tokens.append(CLOSING_ID)
                 packed = memoryview(tokens.tobytes())
                 for piece, (start, length) in enumerate(cut(len(tokens), size)):

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -58,7 +59,7 @@ ALLOWED = re.compile(r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
 
 #: What marks a value as one for documentation, and names beside a value, where it does not.
 _SAMPLE = re.compile(r"example|sample|dummy|placeholder|x{6}|0{8}|1234567", re.IGNORECASE)
-_NAME = re.compile(rf"[^=]+=(?![=]|\Z)|(?<![A-Za-z0-9+]){_WORDS}(?![A-Za-z0-9+])")
+_NAME = re.compile(rf"(?<![^=])[^=]++=(?![=]|\Z)|(?<![A-Za-z0-9+]){_WORDS}(?![A-Za-z0-9+])")
 
 #: count * log2(count), by count in a window and the character that enters it
 _TERM = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 2)]
@@ -120,8 +121,11 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
         if parts and not ALLOWED.fullmatch(m[0]):
             values = _NAME.sub(lambda name: " " * len(name[0]), m[0])
             samples = [s.span() for s in _SAMPLE.finditer(values)]
-            found += [(m.start() + a, len(PATTERNS), m.start() + b) for a, b in parts
-                      if not any(a < end and start < b for start, end in samples)]
+            ends = [end for _, end in samples]
+            for a, b in parts:
+                after = bisect_right(ends, a)  # the first sample that ends after the part starts
+                if after == len(samples) or samples[after][0] >= b:
+                    found.append((m.start() + a, len(PATTERNS), m.start() + b))
     return sorted(found)
 
 
