@@ -86,6 +86,20 @@ def cascade_delete_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return removed[0].unionByName(removed[1])
 
 
+def merge_requests(t: Tables, folder: str) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Merges sign-ups, then watches and ratings against the new users. Writes each new table and
+    its rejected requests under ``folder`` and returns both, by table."""
+    signups = merges.insert_users(t.users, t.user_signups)
+    users = write_snapshot(signups.table, f"{folder}/tables/users", ["user_id"])
+    watches = merges.mark_watched(t.watched_movies, t.watch_events, users, t.movies)
+    watched = write_snapshot(watches.table, f"{folder}/tables/watched_movies", RAW_SORT_KEYS["watched_movies"])
+    rates = merges.upsert_ratings(t.ratings, t.rating_events, users, t.movies)
+    ratings = write_snapshot(rates.table, f"{folder}/tables/ratings", RAW_SORT_KEYS["ratings"])
+    return {"users": (users, _quarantine(signups, folder, "user_signups")),
+            "watched_movies": (watched, _quarantine(watches, folder, "watch_events")),
+            "ratings": (ratings, _quarantine(rates, folder, "rating_events"))}
+
+
 def apply_daily_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily merge job: sign-ups, then watches and ratings against the new users, then
     the four marts from the new tables, published only after every merge succeeded.
@@ -95,22 +109,11 @@ def apply_daily_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     t = Tables(spark, source_dir)
     folder = run_folder(spark, "apply_daily_batches")
-    summary = []
-
-    signups = merges.insert_users(t.users, t.user_signups)
-    users = write_snapshot(signups.table, f"{folder}/tables/users", ["user_id"])
-    summary.append(("users", users, _quarantine(signups, folder, "user_signups")))
-
-    watches = merges.mark_watched(t.watched_movies, t.watch_events, users, t.movies)
-    watched = write_snapshot(watches.table, f"{folder}/tables/watched_movies", RAW_SORT_KEYS["watched_movies"])
-    summary.append(("watched_movies", watched, _quarantine(watches, folder, "watch_events")))
-
-    rates = merges.upsert_ratings(t.ratings, t.rating_events, users, t.movies)
-    ratings = write_snapshot(rates.table, f"{folder}/tables/ratings", RAW_SORT_KEYS["ratings"])
-    summary.append(("ratings", ratings, _quarantine(rates, folder, "rating_events")))
+    merged = merge_requests(t, folder)
+    summary = [(name, table, rejected) for name, (table, rejected) in merged.items()]
 
     house = Warehouse(spark, source_dir, sources={
-        "users": users, "movies": t.movies, "watched_movies": watched, "ratings": ratings})
+        "movies": t.movies, **{name: table for name, (table, _) in merged.items()}})
     paths = {}
     for name, mart in house.marts.items():
         paths[name] = f"{folder}/marts/{name}"

@@ -26,6 +26,10 @@ from marquee.sources.snapshots import new_token, publish, published, run_folder,
 from marquee.sources.tables import Tables, read_source
 
 
+#: Stands between the paths of a mart and of its later changes in a publication.
+NEXT_PATH = "\n"
+
+
 def load_raw(spark: SparkSession, source_dir: str, root: str, table: str) -> DataFrame:
     """Extracts ``table`` with its declared schema, masks and types it, and replaces the raw
     table of ``root`` in full; returns the table read back."""
@@ -63,8 +67,16 @@ def build_and_publish_marts(spark: SparkSession, root: str, raw: dict[str, DataF
 
 def published_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The marts a refresh under ``root`` published last, for dashboards and ad-hoc SQL
-    to read without rebuilding them; empty when nothing was published."""
-    return {name: spark.read.parquet(path) for name, path in published(spark, root, "mart").items()}
+    to read without rebuilding them; empty when nothing was published. Rows that
+    were changed since the last full refresh take the place of those with the same key."""
+    marts = {}
+    for name, paths in published(spark, root, "mart").items():
+        mart, *changes = [spark.read.parquet(path) for path in paths.split(NEXT_PATH)]
+        for changed in changes:
+            mart = mart.join(changed.select(*MART_SORT_KEYS[name]), MART_SORT_KEYS[name], "left_anti") \
+                .select(*mart.columns).unionByName(changed)
+        marts[name] = mart
+    return marts
 
 
 def _load_raw_job(table: str):
