@@ -36,7 +36,7 @@ def predict_scores(model: Model, pairs: DataFrame) -> DataFrame:
 def rescale_scores(top: DataFrame, scale: float = RESCALE_TO) -> DataFrame:
     """``scale * score / max`` within each user's kept rows; unchanged if max <= 0."""
     best = F.max("score").over(Window.partitionBy("user_id"))
-    return top.withColumn("score", F.when(best > 0, F.lit(scale) * F.col("score") / best)
+    return top.withColumn("score", F.when(best > 0, F.lit(scale) * (F.col("score") / best))
                           .otherwise(F.col("score")))
 
 

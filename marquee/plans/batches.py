@@ -100,6 +100,30 @@ def merge_requests(t: Tables, folder: str) -> dict[str, tuple[DataFrame, DataFra
             "ratings": (ratings, _quarantine(rates, folder, "rating_events"))}
 
 
+def retry_rejected_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merges the week's watch and rating requests, then the sign-ups, and judges what was rejected
+    once more: requests often arrive before their user does.
+
+    Requests that have become valid are merged into the new tables and leave the quarantine, the others
+    stay there with their latest reason. One row per request that was rejected at first.
+    """
+    t, folder = Tables(spark, source_dir), run_folder(spark, "retry_rejected_requests")
+    users = write_snapshot(merges.insert_users(t.users, t.user_signups).table, f"{folder}/users", ["user_id"])
+    parts = []
+    for batch, table, merge in (("watch_events", "watched_movies", merges.mark_watched),
+                                ("rating_events", "ratings", merges.upsert_ratings)):
+        first = merge(t[table], t[batch], t.users, t.movies)
+        stored = write_snapshot(first.table, f"{folder}/first/{table}", RAW_SORT_KEYS[table])
+        rejected = write_snapshot(first.rejected, f"{folder}/first/quarantine/{batch}", ["seq"])
+        second = merge(stored, rejected.select(*t[batch].columns), users, t.movies)
+        write_snapshot(second.table, f"{folder}/{table}", RAW_SORT_KEYS[table])
+        kept = _quarantine(second, folder, batch)
+        parts.append(rejected.select("seq", F.col("reason").alias("first_reason"))
+                     .join(kept.select("seq", "reason"), "seq", "left")
+                     .select(F.lit(batch).alias("batch"), "seq", "first_reason", "reason"))
+    return parts[0].unionByName(parts[1])
+
+
 def apply_daily_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily merge job: sign-ups, then watches and ratings against the new users, then
     the four marts from the new tables, published only after every merge succeeded.

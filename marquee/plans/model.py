@@ -127,17 +127,21 @@ def recommend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def train_on(spark: SparkSession, matrix_mart: DataFrame, root: str,
              experiment: str = runs.DEFAULT_EXPERIMENT, max_iter: int = NF.MAX_ITER,
-             tol: float = NF.TOL, seed: int = NF.SEED) -> DataFrame:
+             tol: float = NF.TOL, seed: int = NF.SEED,
+             not_before: _dt.datetime | None = None) -> DataFrame:
     """Builds V, fits, stores the factors under a new run id, measures them, logs the run
     and a preview of offline recommendations for the lowest user ids. One row. A fit that
-    fails is logged too, and fails the job."""
-    start = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    fails is logged too, and fails the job. The run starts at ``not_before`` if the clock is
+    behind it, so that a log written by a faster clock cannot make it look old."""
+    now = lambda: max(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0),
+                      not_before or _dt.datetime.min)
+    start = now()
     run_id, run_name = uuid.uuid4().hex, f"training_{start:%Y%m%d_%H%M%S}"
     try:
         v = materialize(NF.interaction_matrix(matrix_mart))
         factors, stats = fit(spark, v, max_iter=max_iter, tol=tol, seed=seed)
     except Exception:
-        end = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        end = now()
         runs.log_run(spark, root, run_id, experiment, run_name, runs.FAILED, start, end,
                      {"max_iter": max_iter, "algorithm": "NMF"}, {})
         raise
@@ -151,7 +155,7 @@ def train_on(spark: SparkSession, matrix_mart: DataFrame, root: str,
     first_users = v.select("user_id").distinct().orderBy("user_id").limit(PREVIEW_USERS)
     preview = R.recommend_offline(model, v, users=first_users)
     preview.coalesce(1).write.mode("errorifexists").json(f"{root}/artifacts/run_id={run_id}/preview")
-    end = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    end = now()
     runs.log_run(spark, root, run_id, experiment, run_name, runs.FINISHED,
                  start, end, params, metrics)
     row = (run_id, runs.FINISHED, factors.k, stats["num_users"], stats["num_movies"], shape,

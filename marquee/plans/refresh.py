@@ -13,8 +13,8 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.operators import dashboard, quality
 from marquee.operators import marts as M
-from marquee.operators import quality
 from marquee.operators import staging as S
 from marquee.operators.raw import raw_table
 from marquee.plans import model
@@ -102,6 +102,13 @@ def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "mart string, row_count bigint")
 
 
+def refresh_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes the four marts and computes all charts from them. Every chart reads the files of this
+    publication, so they agree with each other whatever happens to the source tables."""
+    build_marts(spark, source_dir)
+    return dashboard.chart_values(published_marts(spark, warehouse_root(spark, source_dir)))
+
+
 def confirm_published_marts(spark: SparkSession, root: str) -> DataFrame:
     """Each mart's row count as published under ``root``, and whether it has rows. A mart that was
     never published counts 0."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import merges, timelines, viewers
+from marquee.operators import merges, retention, timelines, viewers
 from marquee.sources.snapshots import run_folder
 from marquee.sources.tables import Tables
 
@@ -34,3 +34,9 @@ def distinct_viewers(spark: SparkSession, source_dir: str) -> DataFrame:
     viewers.add_daily_summaries(t.watch_events, t.users, t.movies, path)
     schema = "genre string, state string, viewers binary, day date"
     return viewers.distinct_viewers(spark.read.schema(schema).parquet(path))
+
+
+def viewer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For the users who joined in each month, how many still discover movies in the months after."""
+    t = Tables(spark, source_dir)
+    return retention.viewer_retention(t.users, t.watched_movies)

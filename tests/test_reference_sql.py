@@ -2,11 +2,11 @@
 
 import pytest
 
-from marquee.plans import batches, model, refresh, reports, serving, viewing, warehouse
+from marquee.plans import batches, model, pages, refresh, reports, serving, viewing, warehouse
 from marquee.plans import sql as reference_sql
 from tests.compare import assert_same, duck
 
-MODULES = [reports, warehouse, model, refresh, batches, serving, viewing]
+MODULES = [reports, warehouse, model, refresh, batches, pages, serving, viewing]
 
 
 def _job(name):
