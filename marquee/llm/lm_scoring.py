@@ -3,8 +3,10 @@
 A small network predicts each word from the ``REACH`` words on either side of it, never
 from itself. The sum of the log-probabilities of a document's words is its pseudo
 log-likelihood. Every distinct word of the corpus is counted, in a table that grows with it.
-Words are grouped by frequency into at most ``CLASSES`` classes of about equal weight. The
-network predicts the class, and the word's own count says how likely it is within it.
+Words are grouped by frequency into at most ``CLASSES`` classes of about equal weight, and by their
+last letters into ``ENDINGS`` endings, which tell much of a word's language and grammar. The network
+sees both of each neighbour. It predicts the word's class, then its ending, and the word's own count says
+how likely it is among the words that share both.
 
 No worker holds all words. Documents are dealt to blocks, and within a block each distinct
 word has a number. The counts are joined to the numbered words of each block, and then
@@ -31,6 +33,9 @@ from marquee.sources.snapshots import materialize
 from marquee.sources.tables import read_table
 
 CLASSES = 128
+ENDINGS = 64
+#: How many bytes from its end make a word's ending.
+ENDING_BYTES = 3
 REACH = 2
 WIDTH = 24
 #: Words per training step, and per scoring step.
@@ -40,7 +45,7 @@ RATE = 0.01
 BLOCK_WORDS = 2 ** 19
 
 #: Stands for the places before the first and after the last word.
-_OUTSIDE = CLASSES
+_OUTSIDE = CLASSES * ENDINGS
 
 
 class _Numbers(dict):
@@ -55,8 +60,8 @@ def number_words(docs: DataFrame) -> DataFrame:
     """The documents of ``docs`` and the distinct words of each block of them.
 
     A document is a row with block, doc_id and ``words``, the numbers of its words as 32-bit
-    integers. A word is a row with block, number, word (a 64-bit hash) and n, how often the
-    block has it. Words are separated by ASCII white space.
+    integers. A word is a row with block, number, word (a 64-bit hash, whose highest bits are the
+    ending) and n, how often the block has it. Words are separated by ASCII white space.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -64,6 +69,8 @@ def number_words(docs: DataFrame) -> DataFrame:
 
         def words() -> pa.RecordBatch:
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
+            endings = np.fromiter((xxhash.xxh64_intdigest(word[-ENDING_BYTES:]) for word in numbers), np.uint64, len(numbers))
+            hashes = hashes // ENDINGS + endings % ENDINGS * (2 ** 64 // ENDINGS)
             return _rows(len(numbers), block=np.full(len(numbers), block), number=np.arange(len(numbers), dtype=np.int32),
                          word=hashes.view(np.int64), n=counts)
 
@@ -108,153 +115,175 @@ def _added(counts: np.ndarray, rows: list[np.ndarray], size: int) -> np.ndarray:
 
 
 def count_words(numbered: DataFrame) -> DataFrame:
-    """(block, number, n, total) for each word of each block; total is over all blocks."""
+    """(block, number, n, kind) for each word of each block. The kind holds how often the word
+    occurs in all blocks, times ``ENDINGS``, plus its ending."""
+    ending = F.shiftrightunsigned("word", 65 - ENDINGS.bit_length())
     return numbered.where("number IS NOT NULL").select(
-        "block", "number", "n", F.sum("n").over(Window.partitionBy("word")).alias("total"))
+        "block", "number", "n", (F.sum("n").over(Window.partitionBy("word")) * ENDINGS + ending).alias("kind"))
 
 
 @dataclass
 class Vocabulary:
-    """The class of words by how often they occur, and their log-probability within it."""
-    totals: np.ndarray
-    classes: np.ndarray
-    share: np.ndarray
+    """What is known of each kind of word."""
+    kinds: np.ndarray    # in ascending order
+    places: np.ndarray   # class times ``ENDINGS``, plus ending
+    share: np.ndarray    # log-probability of one word among those of the same class and ending
+    endings: np.ndarray  # log-probability of each ending within each class
 
     @classmethod
-    def of(cls, totals: np.ndarray, mass: np.ndarray) -> Vocabulary:
-        """``mass`` is the number of places that words with each of ``totals`` take together."""
-        order = np.argsort(totals)
-        totals, mass = totals[order], mass[order].astype(float)
-        middle = mass[::-1].cumsum()[::-1] - mass / 2  # the most frequent come first
-        classes = (middle / max(mass.sum(), 1) * CLASSES).astype(np.uint8)
-        return cls(totals, classes, np.log(totals / np.bincount(classes, mass, CLASSES)[classes]))
+    def of(cls, kinds: np.ndarray, mass: np.ndarray) -> Vocabulary:
+        """``mass`` is how much of the text the words of each of ``kinds`` take together."""
+        order = np.argsort(kinds)
+        kinds, mass = kinds[order], mass[order].astype(float)
+        totals, of = np.unique(kinds // ENDINGS, return_inverse=True)
+        weight = np.bincount(of, mass, len(totals))
+        middle = weight[::-1].cumsum()[::-1] - weight / 2  # the most frequent come first
+        classes = (middle / max(mass.sum(), 1) * CLASSES).astype(np.uint16)
+        places = (classes[of] * ENDINGS + kinds % ENDINGS).astype(np.uint16)
+        taken = np.bincount(places, mass, CLASSES * ENDINGS)
+        endings = taken.reshape(CLASSES, ENDINGS) / np.maximum(taken.reshape(CLASSES, ENDINGS).sum(axis=1, keepdims=True), 1)
+        return cls(kinds, places, np.log(totals[of] / taken[places]), np.log(endings + 1e-12).astype(np.float32))
 
 
 def classify(numbered: DataFrame, counted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(doc_id, classes, share): the class of each word, one byte each, and the sum of the
-    words' log-probabilities within their classes."""
+    """(doc_id, places, share): the place of each word in the ``vocabulary``, two bytes each, and the
+    sum of the words' log-probabilities among those of the same place."""
     known = numbered.sparkSession.sparkContext.broadcast(vocabulary)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of, totals, classes, share = None, [], np.zeros(0, np.uint8), np.zeros(0)
+        of, kinds, places, share = None, [], np.zeros(0, np.uint16), np.zeros(0)
         for batch in batches:
             blocks = batch.column("block").to_numpy()
             ends = [*(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)] if len(blocks) else []
             for start, end in zip([0, *ends], ends):
                 part = batch.slice(start, end - start)
                 if blocks[start] != of:
-                    of, totals = blocks[start], []
-                    classes, share = np.zeros(0, np.uint8), np.zeros(0)
-                words = len(part) - part.column("total").null_count  # they come first, by number
+                    of, kinds = blocks[start], []
+                    places, share = np.zeros(0, np.uint16), np.zeros(0)
+                words = len(part) - part.column("kind").null_count  # they come first, by number
                 if words:
-                    totals.append(part.column("total").slice(0, words).to_numpy())
+                    kinds.append(part.column("kind").slice(0, words).to_numpy())
                 if words == len(part):
                     continue
-                if totals:
-                    places = np.searchsorted(known.value.totals, np.concatenate(totals))
-                    classes, share, totals = known.value.classes[places], known.value.share[places], []
+                if kinds:
+                    found = np.searchsorted(known.value.kinds, np.concatenate(kinds))
+                    places, share, kinds = known.value.places[found], known.value.share[found], []
                 rows = [np.frombuffer(row, np.int32) for row in part.column("words").slice(words).to_pylist()]
                 yield pa.record_batch({"doc_id": part.column("doc_id").slice(words),
-                                       "classes": pa.array([classes[row].tobytes() for row in rows], pa.binary()),
+                                       "places": pa.array([places[row].tobytes() for row in rows], pa.binary()),
                                        "share": pa.array([float(share[row].sum()) for row in rows], pa.float64())})
 
-    rows = numbered.where("number IS NULL").select("block", "doc_id", "words", "number", F.lit(None).cast("bigint").alias("total"))
+    rows = numbered.where("number IS NULL").select("block", "doc_id", "words", "number", F.lit(None).cast("bigint").alias("kind"))
     words = counted.select("block", F.lit(None).cast("bigint").alias("doc_id"), F.lit(None).cast("binary").alias("words"),
-                           "number", "total")
+                           "number", "kind")
     return rows.unionByName(words).repartition("block") \
         .sortWithinPartitions("block", F.col("number").asc_nulls_last()) \
-        .mapInArrow(look_up, "doc_id bigint, classes binary, share double")
+        .mapInArrow(look_up, "doc_id bigint, places binary, share double")
+
+
+def _chances(scores: np.ndarray) -> np.ndarray:
+    """Softmax of each row, in place."""
+    scores -= scores.max(axis=1, keepdims=True)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=1, keepdims=True)
+    return scores
 
 
 class WindowNetwork:
-    """Class probabilities of a word from the classes around it."""
+    """Probabilities of a word's class and ending from the classes and endings around it.
+
+    ``endings`` are the log-probabilities of endings within each class, whatever stands around. The
+    network learns how the neighbours change them. All its weights lie in one array, ``flat``.
+    """
+
+    #: Rows of the input table for each place around the word: classes, then endings.
+    ROWS = CLASSES + 1 + ENDINGS
 
-    def __init__(self) -> None:
+    def __init__(self, endings: np.ndarray) -> None:
+        self._endings = endings
+        shapes = [(2 * REACH * self.ROWS, WIDTH), (1, WIDTH), (WIDTH, CLASSES), (1, CLASSES), (WIDTH, ENDINGS)]
+        ends = np.cumsum([rows * columns for rows, columns in shapes])
         random = np.random.default_rng(0)  # every task starts from the same network
-        self.weights = {
-            "near": random.normal(0, 0.1, (2 * REACH, CLASSES + 1, WIDTH)).astype(np.float32),
-            "hidden": np.zeros(WIDTH, np.float32),
-            "out": random.normal(0, 0.1, (WIDTH, CLASSES)).astype(np.float32),
-            "bias": np.zeros(CLASSES, np.float32)}
-        self._mean = {name: np.zeros_like(w) for name, w in self.weights.items()}
-        self._square = {name: np.zeros_like(w) for name, w in self.weights.items()}
+        self.flat = random.normal(0, 0.1, ends[-1]).astype(np.float32)
+        self._slope, self._mean, self._square = (np.zeros_like(self.flat) for _ in range(3))
+        self._views = [[part.reshape(shape) for part, shape in zip(np.split(array, ends[:-1]), shapes)]
+                       for array in (self.flat, self._slope)]
         self._steps = 0
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([w.ravel() for w in self.weights.values()])
-
     def load(self, flat: np.ndarray) -> WindowNetwork:
-        at = 0
-        for name, w in self.weights.items():
-            self.weights[name] = flat[at:at + w.size].reshape(w.shape).astype(np.float32)
-            at += w.size
+        self.flat[:] = flat
         return self
 
-    def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = sum(table[ids] for table, ids in zip(self.weights["near"], around)) + self.weights["hidden"]
-        hidden = np.tanh(hidden)
-        scores = hidden @ self.weights["out"] + self.weights["bias"]
-        scores -= scores.max(axis=1, keepdims=True)
-        np.exp(scores, out=scores)
-        scores /= scores.sum(axis=1, keepdims=True)
-        return hidden, scores
+    def _forward(self, around: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
+        near, hidden, out, bias, end = self._views[0]
+        first = np.arange(len(around), dtype=np.int32)[:, None] * self.ROWS
+        rows = np.concatenate([first + around // ENDINGS, first + CLASSES + 1 + around % ENDINGS])
+        state = near[rows[0]] + hidden
+        for row in rows[1:]:
+            state += near[row]
+        np.tanh(state, out=state)
+        return rows, state, _chances(state @ out + bias), _chances(state @ end + self._endings[target // ENDINGS])
 
     def log_chance(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Log-probability of each target class."""
-        _, chance = self._forward(around)
-        return np.log(chance[np.arange(len(target)), target] + 1e-30)
+        """Log-probability of each target's class and ending."""
+        _, _, classes, endings = self._forward(around, target)
+        own = np.arange(len(target))
+        return np.log(classes[own, target // ENDINGS] + 1e-30) + np.log(endings[own, target % ENDINGS] + 1e-30)
 
     def learn(self, around: np.ndarray, target: np.ndarray) -> None:
         """One step of Adam on the cross-entropy of a batch."""
-        hidden, error = self._forward(around)
-        error[np.arange(len(target)), target] -= 1
-        error /= len(target)
-        back = (error @ self.weights["out"].T) * (1 - hidden ** 2)
-        near = np.empty_like(self.weights["near"])
-        for place, ids in enumerate(around):
-            for column in range(WIDTH):
-                near[place, :, column] = np.bincount(ids, back[:, column], CLASSES + 1)
-        slopes = {"near": near, "hidden": back.sum(axis=0), "out": hidden.T @ error, "bias": error.sum(axis=0)}
+        rows, state, classes, endings = self._forward(around, target)
+        own = np.arange(len(target))
+        classes[own, target // ENDINGS] -= 1
+        endings[own, target % ENDINGS] -= 1
+        classes /= len(target)
+        endings /= len(target)
+        _, _, out, _, end = self._views[0]
+        back = (classes @ out.T + endings @ end.T) * (1 - state ** 2)
+        near, hidden, out, bias, end = self._views[1]
+        cells = (rows[:, :, None] * WIDTH + np.arange(WIDTH)).ravel()
+        near[:] = np.bincount(cells, np.broadcast_to(back, (len(rows), *back.shape)).ravel(), near.size).reshape(near.shape)
+        hidden[:], bias[:] = back.sum(axis=0), classes.sum(axis=0)
+        np.matmul(state.T, classes, out=out)
+        np.matmul(state.T, endings, out=end)
         self._steps += 1
-        for name, slope in slopes.items():
-            mean, square = self._mean[name], self._square[name]
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope ** 2 - square)
-            unbiased = np.sqrt(square / (1 - 0.99 ** self._steps)) + 1e-8
-            self.weights[name] -= RATE * mean / (1 - 0.9 ** self._steps) / unbiased
+        self._mean += 0.1 * (self._slope - self._mean)
+        self._square += 0.01 * (self._slope ** 2 - self._square)
+        unbiased = np.sqrt(self._square / (1 - 0.99 ** self._steps)) + 1e-8
+        self.flat -= RATE / (1 - 0.9 ** self._steps) * self._mean / unbiased
 
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The classes around each word of all ``texts``, and its own."""
-    gap = np.full(REACH, _OUTSIDE)
+    """The places in the vocabulary of the words around each word of all ``texts``, and its own."""
+    gap = np.full(REACH, _OUTSIDE, np.int32)
     row = np.concatenate([gap, *(part for text in texts for part in (text, gap))])
     own = np.flatnonzero(row != _OUTSIDE)
     offsets = [i for i in range(-REACH, REACH + 1) if i]
     return np.stack([row[own + i] for i in offsets]), row[own]
 
 
-def _classes(texts: list[bytes]) -> list[np.ndarray]:
-    return [np.frombuffer(text, np.uint8) for text in texts]
+def _places(texts: list[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(text, np.uint16) for text in texts]
 
 
-def train(classified: DataFrame) -> np.ndarray:
+def train(classified: DataFrame, endings: np.ndarray) -> np.ndarray:
     """Weights of the network after every task has seen all of its documents once."""
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, words = WindowNetwork(), 0
+        network, words = WindowNetwork(endings), 0
         for batch in batches:
-            for texts in slices(batch.column("classes")):
-                around, target = windows(_classes(texts))
+            for texts in slices(batch.column("places")):
+                around, target = windows(_places(texts))
                 for at in range(0, len(target), STEP):
                     network.learn(around[:, at:at + STEP], target[at:at + STEP])
                 words += len(target)
-        flat = network.flat().astype(np.float64)
+        flat = network.flat.astype(np.float64)
         if words:
             yield pa.record_batch({"weight": pa.array(np.arange(len(flat))), "value": pa.array(flat * words),
                                    "words": pa.array(np.full(len(flat), words))})
 
-    merged = classified.select("classes").mapInArrow(fit, "weight bigint, value double, words bigint") \
+    merged = classified.select("places").mapInArrow(fit, "weight bigint, value double, words bigint") \
         .groupBy("weight").agg((F.sum("value") / F.sum("words")).alias("value")).toPandas()
-    return merged.sort_values("weight")["value"].to_numpy() if len(merged) else WindowNetwork().flat()
+    return merged.sort_values("weight")["value"].to_numpy() if len(merged) else WindowNetwork(endings).flat
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -267,17 +296,18 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     numbered = materialize(number_words(docs))
     counted = materialize(count_words(numbered))
-    mass = counted.groupBy("total").agg(F.sum("n").alias("mass")).toPandas()  # a row for each frequency
-    vocabulary = Vocabulary.of(mass["total"].to_numpy(np.int64), mass["mass"].to_numpy(np.int64))
+    mass = counted.groupBy("kind").agg(F.sum("n").alias("mass")).toPandas()  # at most 64 rows for each frequency
+    vocabulary = Vocabulary.of(mass["kind"].to_numpy(np.int64), mass["mass"].to_numpy(np.int64))
     classified = materialize(classify(numbered, counted, vocabulary))
-    weights = docs.sparkSession.sparkContext.broadcast(train(classified))
+    weights = docs.sparkSession.sparkContext.broadcast((vocabulary.endings, train(classified, vocabulary.endings)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = WindowNetwork().load(weights.value)
+        endings, flat = weights.value
+        network = WindowNetwork(endings).load(flat)
         for batch in batches:
             sizes, sums = [], []
-            for texts in slices(batch.column("classes")):
-                around, target = windows(_classes(texts))
+            for texts in map(_places, slices(batch.column("places"))):
+                around, target = windows(texts)
                 chances = [network.log_chance(around[:, at:at + BATCH], target[at:at + BATCH])
                            for at in range(0, len(target), BATCH)]
                 owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
