@@ -38,8 +38,8 @@ ENDINGS = 64
 ENDING_BYTES = 3
 REACH = 2
 WIDTH = 24
-#: Words per training step, and per scoring step.
-STEP, BATCH = 512, 4096
+#: Words per step, so few that their numbers stay in the processor's cache.
+STEP = 512
 RATE = 0.01
 #: A block ends with the text that brings it to so many distinct words.
 BLOCK_WORDS = 2 ** 19
@@ -183,9 +183,9 @@ def classify(numbered: DataFrame, counted: DataFrame, vocabulary: Vocabulary) ->
 
 def _chances(scores: np.ndarray) -> np.ndarray:
     """Softmax of each row, in place."""
-    scores -= scores.max(axis=1, keepdims=True)
+    np.minimum(scores, 80, out=scores)  # far beyond any trained score; keeps 32-bit sums finite
     np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
+    scores /= (scores @ np.ones(scores.shape[1], np.float32))[:, None]
     return scores
 
 
@@ -216,11 +216,11 @@ class WindowNetwork:
 
     def _forward(self, around: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
         near, hidden, out, bias, end = self._views[0]
-        first = np.arange(len(around), dtype=np.int32)[:, None] * self.ROWS
+        first = np.arange(len(around))[:, None] * self.ROWS
         rows = np.concatenate([first + around // ENDINGS, first + CLASSES + 1 + around % ENDINGS])
-        state = near[rows[0]] + hidden
+        state = near.take(rows[0], axis=0) + hidden
         for row in rows[1:]:
-            state += near[row]
+            state += near.take(row, axis=0)
         np.tanh(state, out=state)
         return rows, state, _chances(state @ out + bias), _chances(state @ end + self._endings[target // ENDINGS])
 
@@ -236,16 +236,15 @@ class WindowNetwork:
         own = np.arange(len(target))
         classes[own, target // ENDINGS] -= 1
         endings[own, target % ENDINGS] -= 1
-        classes /= len(target)
-        endings /= len(target)
         _, _, out, _, end = self._views[0]
         back = (classes @ out.T + endings @ end.T) * (1 - state ** 2)
         near, hidden, out, bias, end = self._views[1]
-        cells = (rows[:, :, None] * WIDTH + np.arange(WIDTH)).ravel()
-        near[:] = np.bincount(cells, np.broadcast_to(back, (len(rows), *back.shape)).ravel(), near.size).reshape(near.shape)
+        cells = ((rows * WIDTH)[:, :, None] + np.arange(WIDTH)).ravel()
+        near.ravel()[:] = np.bincount(cells, np.tile(back.astype(np.float64).ravel(), len(rows)), near.size)
         hidden[:], bias[:] = back.sum(axis=0), classes.sum(axis=0)
         np.matmul(state.T, classes, out=out)
         np.matmul(state.T, endings, out=end)
+        self._slope /= len(target)
         self._steps += 1
         self._mean += 0.1 * (self._slope - self._mean)
         self._square += 0.01 * (self._slope ** 2 - self._square)
@@ -308,8 +307,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
             sizes, sums = [], []
             for texts in map(_places, slices(batch.column("places"))):
                 around, target = windows(texts)
-                chances = [network.log_chance(around[:, at:at + BATCH], target[at:at + BATCH])
-                           for at in range(0, len(target), BATCH)]
+                chances = [network.log_chance(around[:, at:at + STEP], target[at:at + STEP])
+                           for at in range(0, len(target), STEP)]
                 owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
                 sizes += [len(t) for t in texts]
                 sums += np.bincount(owner, np.concatenate([*chances, np.zeros(0)]), len(texts)).tolist()
