@@ -3,7 +3,9 @@
 Scoring all pairs cannot be shuffled pair by pair, so it is blocked: movies are hashed
 into tiles, users into groups, and each (tile, group) block is one partition. Its task
 holds the tile's movie factors and streams the group's users past them in Arrow batches,
-so a group may be large: each movie is copied once per group, each user once per tile. A
+so a group may be large: each movie is copied once per group, each user once per tile.
+Within a block, most pairs are ruled out by bounds (see ``dot_search``), the more so the
+larger the tile. A
 user's excluded movies travel with its row as the ids of that tile only, so the list is
 bounded by the tile size whatever the user's history. The per-tile winners are merged
 with a per-user ``row_number`` that Spark limits map-side.
@@ -23,12 +25,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.dot_search import Items
 from marquee.operators.ranking import top_n
 
-MOVIES_PER_TILE = 32_768
+MOVIES_PER_TILE = 524_288
 USERS_PER_GROUP = 262_144
-#: Scores that a task holds at once.
-BLOCK_CELLS = 4 * 1024 * 1024
+#: Users for whom a task looks at once.
+USERS_AT_ONCE = 16_384
 SCORE_SCHEMA = "user_id long, movie_id long, score double"
 
 
@@ -39,32 +42,20 @@ def _as_matrix(features: pa.Array) -> np.ndarray:
     return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), lengths[0])
 
 
-def _best_movies(users: pa.RecordBatch, mids: np.ndarray, h: np.ndarray, n: int) -> pa.RecordBatch:
-    """The ``n`` best of the movies ``mids`` (ascending) for each row of ``users``."""
+def _best_movies(users: pa.RecordBatch, mids: np.ndarray, movies: Items, n: int) -> pa.RecordBatch:
+    """The ``n`` best of ``movies``, whose ids ``mids`` ascend, for each row of ``users``."""
     w = _as_matrix(users.column("features"))
-    if w.shape[1] != h.shape[1]:
-        raise ValueError(f"user factors have {w.shape[1]} features, movie factors {h.shape[1]}")
-    scores = np.zeros((len(w), len(h)))
-    for t in range(w.shape[1]):
-        scores += w[:, t:t + 1] * h[:, t]
+    if w.shape[1] != movies.vectors.shape[1]:
+        raise ValueError(f"user factors have {w.shape[1]} features, movie factors {movies.vectors.shape[1]}")
     excluded = users.column("excluded")
     lengths = pc.fill_null(pc.list_value_length(excluded), 0).to_numpy(zero_copy_only=False)
     hidden = excluded.flatten().to_numpy(zero_copy_only=False)
-    scores[np.repeat(np.arange(len(w)), lengths), np.searchsorted(mids, hidden)] = -np.inf
-
-    # Only entries at or above a user's n-th largest score can be among its best n.
-    take = min(n, len(mids))
-    least = np.partition(scores, len(mids) - take, axis=1)[:, len(mids) - take]
-    row, movie = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
-    score = scores[row, movie]
-    order = np.lexsort((movie, -score, row))
-    row, movie, score = row[order], movie[order], score[order]
-    kept = np.arange(len(row)) - np.searchsorted(row, row) < take
+    row, movie, score = movies.best(w, n, (np.repeat(np.arange(len(w)), lengths), np.searchsorted(mids, hidden)))
     ids = users.column("id").to_numpy(zero_copy_only=False)
-    return pa.record_batch({"user_id": ids[row[kept]], "movie_id": mids[movie[kept]], "score": score[kept]})
+    return pa.record_batch({"user_id": ids[row], "movie_id": mids[movie], "score": score})
 
 
-def _score_block(n: int):
+def _score_block(n: int, places: int | None, users_at_once: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, factors, tile = [], [], None
         for batch in batches:  # all movies come before the first user
@@ -76,10 +67,9 @@ def _score_block(n: int):
             if movies == batch.num_rows or not ids:
                 continue
             if tile is None:
-                tile = np.concatenate(ids), np.concatenate(factors)
-            step = max(1, BLOCK_CELLS // len(tile[0]))
-            for at in range(movies, batch.num_rows, step):
-                yield _best_movies(batch.slice(at, min(step, batch.num_rows - at)), *tile, n)
+                tile = np.concatenate(ids), Items(np.concatenate(factors), places)
+            for at in range(movies, batch.num_rows, users_at_once):
+                yield _best_movies(batch.slice(at, min(users_at_once, batch.num_rows - at)), *tile, n)
 
     return run
 
@@ -110,18 +100,22 @@ def scoring_blocks(users: DataFrame, movies: DataFrame, exclude: DataFrame | Non
 
 def top_n_scores(user_factors: DataFrame, movie_factors: DataFrame, n: int = 5,
                  exclude: DataFrame | None = None, movies_per_tile: int = MOVIES_PER_TILE,
-                 users_per_group: int = USERS_PER_GROUP) -> DataFrame:
+                 users_per_group: int = USERS_PER_GROUP, places: int | None = None,
+                 users_at_once: int = USERS_AT_ONCE) -> DataFrame:
     """Each user's ``n`` best movies by ``w · h`` among movies not in ``exclude``.
 
     ``user_factors (user_id, features)``, ``movie_factors (movie_id, features)`` and
-    ``exclude (user_id, movie_id)``. Returns ``user_id, rank, movie_id, score``. There are
-    at least as many blocks as the session has cores.
+    ``exclude (user_id, movie_id)``. Returns ``user_id, rank, movie_id, score``. With ``places``,
+    scores are compared after rounding to so many decimal places. There are at least as many
+    blocks as the session has cores.
     """
     cores = user_factors.sparkSession.sparkContext.defaultParallelism
     tiles = max(1, math.ceil(movie_factors.count() / movies_per_tile))
     groups = max(math.ceil(user_factors.count() / users_per_group), math.ceil(cores / tiles))
     scored = scoring_blocks(user_factors, movie_factors, exclude, tiles, groups) \
         .repartitionById(tiles * groups, F.col("block")).sortWithinPartitions("is_user", "id") \
-        .select("is_user", "id", "features", "excluded").mapInArrow(_score_block(n), SCORE_SCHEMA)
-    best = top_n(scored, ["user_id"], [F.col("score").desc(), F.col("movie_id").asc()], n)
+        .select("is_user", "id", "features", "excluded") \
+        .mapInArrow(_score_block(n, places, users_at_once), SCORE_SCHEMA)
+    compared = F.col("score") if places is None else F.round("score", places)
+    best = top_n(scored, ["user_id"], [compared.desc(), F.col("movie_id").asc()], n)
     return best.select("user_id", F.col("rank").cast("int"), "movie_id", "score")

@@ -1,5 +1,6 @@
 import numpy as np
 
+from marquee.operators.dot_search import Items
 from marquee.operators.recommend import recommend_model
 from marquee.operators.runs import Model
 from marquee.operators.scoring import scoring_blocks, top_n_scores
@@ -69,3 +70,31 @@ def test_an_empty_side_gives_no_rows(spark):
     assert top_n_scores(none, some).count() == 0
     assert top_n_scores(some.withColumnRenamed("movie_id", "user_id"),
                         none.withColumnRenamed("user_id", "movie_id")).count() == 0
+
+
+def test_best_products_are_found_without_computing_most():
+    class Cells(list):
+        looked = 0
+
+        def __getitem__(self, i):
+            self.looked += 1
+            return super().__getitem__(i)
+
+    rng = np.random.default_rng(5)
+    h, w = rng.exponential(size=(40_000, 4)), rng.exponential(size=(60, 4))
+    h[::7], w[::9] = 0.0, 0.0  # zeros draw level everywhere
+    h[5_000:5_200] = h[1]  # one movie many times
+    hidden = np.repeat(np.arange(60), 20), rng.integers(0, 40_000, 1_200)
+    scores = np.zeros((60, 40_000))
+    for t in range(4):
+        scores += w[:, t:t + 1] * h[:, t]
+    scores[hidden] = -np.inf
+    items = Items(h)
+    items.cells = Cells(items.cells)
+    for i in range(60):
+        row, movie, score = items.best(w[i:i + 1], 5, (np.zeros(20, int), hidden[1][i * 20:i * 20 + 20]))
+        best = np.argsort(-scores[i], kind="stable")[:5]
+        assert movie.tolist() == best.tolist() and score.tolist() == scores[i, best].tolist()
+    assert items.cells.looked < 0.2 * 60 * len(items.cells)
+    rows, movies, _ = items.best(w, 5, hidden)
+    assert np.array_equal(movies.reshape(60, 5), np.argsort(-scores, axis=1, kind="stable")[:, :5])
