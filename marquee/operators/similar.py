@@ -1,108 +1,23 @@
 """The nearest movies of every movie, by the cosine of their factors.
 
-All pairs are compared, but never moved one by one. Movies are hashed into tiles, and every two
-tiles meet in one block, whose task holds both. Since a pair is as similar one way as the
-other, it is computed once and ranked for both of its movies. A task gives the best few for
-each of its movies, and these are merged.
+The cosine is the dot product of factors scaled to length 1, so each movie is scored against all
+others as a user would be, without itself.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.ranking import top_n
+from marquee.operators.scoring import MOVIES_PER_TILE, top_n_scores
 
-MOVIES_PER_TILE = 8_192
-#: Rows of a block whose similarities are held at once.
-STRIP = 1_024
+#: Movies whose neighbours a task looks for at once.
+STRIP = 16_384
 #: Similarities are compared after rounding to so many places, so that rounding noise does not
 #: decide between movies with the same direction.
 PLACES = 9
 
 
-def _best(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, ids: np.ndarray, n: int) -> np.ndarray:
-    """Which entries (row, column, value) are among the ``n`` best of their row; equal ones go
-    to the column with the lower id."""
-    order = np.lexsort((ids[columns], -np.round(values, PLACES), rows))
-    sorted_rows = rows[order]
-    return order[np.arange(len(order)) - np.searchsorted(sorted_rows, sorted_rows) < n]
-
-
-def _candidates(similar: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Entries of each row that can be among its ``n`` best, ties included."""
-    rounded = np.round(similar, PLACES)
-    if rounded.shape[1] > n:
-        least = np.partition(rounded, rounded.shape[1] - n, axis=1)[:, rounded.shape[1] - n]
-        return np.nonzero((rounded >= least[:, None]) & (rounded >= 0))
-    return np.nonzero(rounded >= 0)
-
-
-def _similarities(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Products of all rows, summed in the order of the features, so both ways are equal."""
-    total = np.zeros((len(a), len(b)))
-    for t in range(a.shape[1]):
-        total += a[:, t:t + 1] * b[:, t]
-    return np.minimum(total, 1.0, out=total)
-
-
-def _compare(ids: tuple[np.ndarray, np.ndarray], units: tuple[np.ndarray, np.ndarray], same: bool,
-             n: int) -> Iterator[pa.RecordBatch]:
-    """The ``n`` best of the second tile for each movie of the first, and the other way round."""
-    def found(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray, values: np.ndarray):
-        kept = _best(rows, columns, values, right, n)
-        return pa.record_batch({"movie_id": left[rows[kept]], "similar_movie_id": right[columns[kept]],
-                                "similarity": values[kept]})
-
-    back = []  # candidates of the second tile's movies
-    for at in range(0, len(ids[0]), STRIP):
-        similar = _similarities(units[0][at:at + STRIP], units[1])
-        if same:
-            here = np.arange(len(similar))
-            similar[here, at + here] = -1.0
-        rows, columns = _candidates(similar, n)
-        yield found(ids[0][at:at + STRIP], ids[1], rows, columns, similar[rows, columns])
-        if not same:
-            rows, columns = _candidates(similar.T, n)
-            back.append((rows, columns + at, similar.T[rows, columns]))
-    if back:
-        yield found(ids[1], ids[0], *map(np.concatenate, zip(*back)))
-
-
-def _compare_blocks(n: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not held:
-            return
-        table = pa.Table.from_batches(held)
-        second = table.column("second").to_numpy()
-        ids, units = table.column("movie_id").to_numpy(), table.column("unit").combine_chunks()
-        units = units.flatten().to_numpy().reshape(len(ids), -1)
-        sides = [np.flatnonzero(~second), np.flatnonzero(second)]
-        same = not len(sides[1])
-        if same:
-            sides[1] = sides[0]
-        yield from _compare(tuple(ids[s] for s in sides), tuple(units[s] for s in sides), same, n)
-
-    return run
-
-
-def similarity_blocks(units: DataFrame, tiles: int) -> DataFrame:
-    """Every movie once for each tile, as rows (block, second, movie_id, unit). A block holds two
-    tiles, of which the later one is ``second``, or a single tile."""
-    tile = F.pmod(F.xxhash64("movie_id"), F.lit(tiles)).cast("int")
-    low, high = F.least("tile", "with"), F.greatest("tile", "with")
-    return units.select("movie_id", "unit", tile.alias("tile")) \
-        .withColumn("with", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))) \
-        .select((high * (high + 1) / 2 + low).cast("int").alias("block"),
-                (F.col("tile") > F.col("with")).alias("second"), "movie_id", "unit")
-
-
 def similar_movies(factors: DataFrame, movies: DataFrame, n: int = 5,
                    per_tile: int = MOVIES_PER_TILE) -> DataFrame:
     """The ``n`` movies most similar to each, by the cosine of their ``factors`` (movie_id,
@@ -113,11 +28,11 @@ def similar_movies(factors: DataFrame, movies: DataFrame, n: int = 5,
     """
     size = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
     units = factors.join(movies.select("movie_id"), "movie_id", "left_semi").withColumn("size", size).where("size > 0") \
-        .select("movie_id", F.transform("features", lambda x: x / F.col("size")).alias("unit"))
-    tiles = max(1, math.ceil(units.count() / per_tile))
-    found = similarity_blocks(units, tiles).repartitionById(tiles * (tiles + 1) // 2, F.col("block")) \
-        .select("second", "movie_id", "unit") \
-        .mapInArrow(_compare_blocks(n), "movie_id bigint, similar_movie_id bigint, similarity double")
-    best = top_n(found, ["movie_id"], [F.round("similarity", PLACES).desc(), F.col("similar_movie_id")], n)
+        .select("movie_id", F.transform("features", lambda x: x / F.col("size")).alias("features"))
+    alike = top_n_scores(units.withColumnRenamed("movie_id", "user_id"), units, n,
+                         exclude=units.select(F.col("movie_id").alias("user_id"), "movie_id"),
+                         movies_per_tile=per_tile, places=PLACES, users_at_once=STRIP)
+    best = alike.select(F.col("user_id").alias("movie_id"), "rank", F.col("movie_id").alias("similar_movie_id"),
+                        F.least("score", F.lit(1.0)).alias("similarity"))
     titles = movies.select(F.col("movie_id").alias("similar_movie_id"), "title")
     return best.join(titles, "similar_movie_id").select("movie_id", "rank", "similar_movie_id", "title", "similarity")
