@@ -4,9 +4,10 @@ import pytest
 
 from marquee.plans import batches, model, pages, refresh, reports, serving, viewing, warehouse
 from marquee.plans import sql as reference_sql
+from marquee.streaming import hourly
 from tests.compare import assert_same, duck
 
-MODULES = [reports, warehouse, model, refresh, batches, pages, serving, viewing]
+MODULES = [reports, warehouse, model, refresh, batches, pages, serving, viewing, hourly]
 
 
 def _job(name):

@@ -12,7 +12,7 @@ from marquee.operators import catalog, dashboard, scoring
 from marquee.operators import marts as M
 from marquee.plans import model, refresh, warehouse
 from marquee.plans.layers import Warehouse
-from marquee.sources import schemas
+from marquee.sources import schemas, snapshots
 from marquee.sources.snapshots import published, warehouse_root
 
 
@@ -45,7 +45,8 @@ def test_staging_views_are_registered(spark, data_dir):
     assert spark.table("stg_movies").count() == view.count()
 
 
-def test_the_newest_training_is_served_and_failures_are_logged(spark, data_dir, monkeypatch):
+def test_the_newest_training_is_served_and_failures_are_logged(spark, data_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(snapshots, "workspace", lambda spark: str(tmp_path))  # a log without other tests' runs
     source = f"{data_dir}/sf0.001"
     root = warehouse_root(spark, source)
     mart = Warehouse(spark, source).marts["mart_user_movie_matrix"]
