@@ -5,8 +5,10 @@ the objective. The fit minimises ``||V - W H||^2`` over all cells with coordinat
 descent on one factor at a time (hierarchical alternating least squares): with
 ``G = Hᵀ H`` (k x k) and ``B = V H`` (one k-vector per user), each coordinate ``t`` of a
 user row moves to ``max(0, w_t - (w · G_t - B_t) / G_tt)``, in order ``t = 0..k-1``.
-Only ``G`` (k x k) reaches the driver; ``B`` is a join of V with the other factor and a
-grouped sum, and the row update is a vectorised NumPy map over Arrow batches that runs
+Only ``G`` (k x k) reaches the driver. V and the factor of its longer side, mostly the users,
+are stored in buckets of that side's key. Its step then moves nothing but the other factor, and
+the other side's step sends one partial sum per row and bucket, however many cells there are.
+``B`` is a join of V with the other factor and a grouped sum, and the row update is a vectorised NumPy map over Arrow batches that runs
 ``sweeps`` passes over the coordinates with the same ``G`` and ``B`` (accelerated HALS;
 Gillis and Glineur, 2012).
 
@@ -33,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.scores import dot
-from marquee.sources.snapshots import materialize_at, remove_table
+from marquee.sources.snapshots import materialize_at, remove_table, stored_at
 
 RANK_CAP = 10
 MAX_ITER = 200
@@ -119,26 +121,22 @@ def gram(factors: DataFrame, k: int) -> np.ndarray:
 
 def _half_step_sql(cells: str, mine: str, other: str, my_key: str, other_key: str, k: int,
                    broadcast_other: bool) -> str:
-    """One grouped pass per row of this side: its current features and ``b = Σ value *
-    other features`` over its cells. The factor rows join the aggregation as rows of
-    their own, so the step has a single shuffle; the other factor is broadcast to the
-    cells when it is small, so the cells are not shuffled for the join."""
-    hint = f"/*+ BROADCAST(o) */ " if broadcast_other else ""
-    # Sums of single numbers, also to pick the one row of features: Spark then aggregates by
-    # hashing, while an array in the aggregation would make it sort all cells.
-    features = ", ".join(f"sum(mine[{t}])" for t in range(k))
-    sums = ", ".join(f"sum(value * other[{t}])" for t in range(k))
+    """One row for each of this side: its current features and ``b = Σ value * other features``
+    over its cells. Tables stored in the same buckets are joined where they lie, so the step
+    shuffles nothing when the cells are in buckets of ``my_key`` and the other factor is
+    broadcast. When cells and the other factor are in buckets of ``other_key``, it shuffles
+    one partial sum per row and bucket, and this side's factor."""
+    hint = "BROADCAST" if broadcast_other else "SHUFFLE_HASH"
+    # Sums of single numbers: Spark then aggregates by hashing, while an array in the
+    # aggregation would make it sort all cells.
+    sums = ", ".join(f"sum(c.value * o.features[{t}])" for t in range(k))
     return f"""
-        SELECT {my_key}, array({features}) AS features, array({sums}) AS b
+        SELECT /*+ SHUFFLE_HASH(m) */ m.{my_key}, m.features, s.b
         FROM (
-          SELECT {hint}c.{my_key}, CAST(NULL AS array<double>) AS mine, c.value, o.features AS other
+          SELECT /*+ {hint}(o) */ c.{my_key}, array({sums}) AS b
           FROM {cells} c JOIN {other} o ON c.{other_key} = o.{other_key}
-          UNION ALL
-          SELECT {my_key}, features AS mine, CAST(NULL AS double) AS value,
-                 CAST(NULL AS array<double>) AS other
-          FROM {mine}
-        )
-        GROUP BY {my_key}"""
+          GROUP BY c.{my_key}
+        ) s JOIN {mine} m ON s.{my_key} = m.{my_key}"""
 
 
 def _as_matrix(column: pa.Array, n: int, k: int) -> np.ndarray:
@@ -191,11 +189,11 @@ def _half_step(spark, sql: str, my_key: str, g_other: np.ndarray, k: int, sweeps
     return joined.mapInArrow(_row_update(g_other, my_key, sweeps), schema)
 
 
-def _settle(df: DataFrame, key: str, k: int) -> tuple[DataFrame, str, np.ndarray, float, float]:
+def _settle(df: DataFrame, key: str, k: int, buckets: int) -> tuple[DataFrame, str, np.ndarray, float, float]:
     """Writes an updated factor as a table in the checkpoint folder, which also truncates
     the plan (each half-step would otherwise nest both previous factors' plans); returns the
     factor rows, the table's folder, the summed Gram matrix, violation and ``Σ new row · b``."""
-    df, path = materialize_at(df)
+    df, path = materialize_at(df, key, buckets)
     parts = (df.where(F.col(key).isNull())
              .selectExpr("posexplode(features) AS (pos, x)")
              .groupBy("pos").sum("x").collect())
@@ -206,18 +204,20 @@ def _settle(df: DataFrame, key: str, k: int) -> tuple[DataFrame, str, np.ndarray
     return rows, path, total[:k * k].reshape(k, k), float(total[k * k]), float(total[k * k + 1])
 
 
-BROADCAST_FACTOR_BYTES = 64 * 1024 * 1024
+BROADCAST_FACTOR_BYTES = 256 * 1024 * 1024
+#: Factor rows of a bucket, which a task holds at once.
+ROWS_PER_BUCKET = 2_000_000
 
 
 def nmf_fit(v: DataFrame, k: int, max_iter: int = MAX_ITER, tol: float = TOL,
             seed: int = SEED, sweeps: int = SWEEPS) -> Factors:
     """Fits non-negative ``W`` (users x k) and ``H`` (movies x k) to all cells of ``v``.
 
-    ``v`` is read twice an iteration, so pass a stored table. Each half-step is one SQL
-    aggregation over stored inputs (registered as temp views under names unique to this
-    fit) followed by the vectorised row update. A factor table is removed once the next
-    one has taken its place. A factor is broadcast to the other side's step only when its size, measured from its
-    row count, is below ``BROADCAST_FACTOR_BYTES``; otherwise the join shuffles.
+    Each half-step is one SQL aggregation over stored inputs (registered as temp views under
+    names unique to this fit) followed by the vectorised row update. A factor table is removed
+    once the next one has taken its place. The shorter factor is broadcast to the cells when its
+    size, measured from its row count, is below ``BROADCAST_FACTOR_BYTES``; otherwise that join
+    shuffles.
     """
     spark = v.sparkSession
     cells = v.select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"),
@@ -228,17 +228,24 @@ def nmf_fit(v: DataFrame, k: int, max_iter: int = MAX_ITER, tol: float = TOL,
     mean = float(stats["total"] or 0.0) / float(stats["nu"] * stats["nm"])
     vv = float(stats["vv"] or 0.0)
     scale = math.sqrt(mean / k)
-    row_bytes = 8 * (k + 4)
-    bc_w = stats["nu"] * row_bytes <= BROADCAST_FACTOR_BYTES
-    bc_h = stats["nm"] * row_bytes <= BROADCAST_FACTOR_BYTES
-    w, w_path = materialize_at(random_start(cells.select("user_id").distinct(), "user_id", "user", k, scale, seed))
-    h, h_path = materialize_at(random_start(cells.select("movie_id").distinct(), "movie_id", "movie", k, scale, seed))
+    longer, shorter = max(stats["nu"], stats["nm"]), min(stats["nu"], stats["nm"])
+    buckets = max(spark.sparkContext.defaultParallelism, math.ceil(longer / ROWS_PER_BUCKET))
+    by_user = stats["nu"] >= stats["nm"]
+    w_buckets, h_buckets = (buckets, 0) if by_user else (0, buckets)
+    broadcast = shorter * 8 * (k + 4) <= BROADCAST_FACTOR_BYTES
+    cells, cells_path = materialize_at(cells, "user_id" if by_user else "movie_id", buckets)
+    w, w_path = materialize_at(random_start(cells.select("user_id").distinct(), "user_id", "user", k, scale, seed),
+                               "user_id", w_buckets)
+    h, h_path = materialize_at(random_start(cells.select("movie_id").distinct(), "movie_id", "movie", k, scale, seed),
+                               "movie_id", h_buckets)
     g_h = gram(h, k)
     prefix = f"_marquee_nmf_{uuid.uuid4().hex[:12]}"
     names = {n: f"{prefix}_{n}" for n in ("cells", "w", "h")}
     cells.createOrReplaceTempView(names["cells"])
-    user_sql = _half_step_sql(names["cells"], names["w"], names["h"], "user_id", "movie_id", k, bc_h)
-    movie_sql = _half_step_sql(names["cells"], names["h"], names["w"], "movie_id", "user_id", k, bc_w)
+    user_sql = _half_step_sql(names["cells"], names["w"], names["h"], "user_id", "movie_id", k,
+                              by_user and broadcast)
+    movie_sql = _half_step_sql(names["cells"], names["h"], names["w"], "movie_id", "user_id", k,
+                               not by_user and broadcast)
     history: list[float] = []
     losses: list[float] = []
     iterations = 0
@@ -249,10 +256,10 @@ def nmf_fit(v: DataFrame, k: int, max_iter: int = MAX_ITER, tol: float = TOL,
             h.createOrReplaceTempView(names["h"])
             old = w_path, h_path
             w, w_path, g_w, viol_w, _ = _settle(
-                _half_step(spark, user_sql, "user_id", g_h, k, sweeps), "user_id", k)
+                _half_step(spark, user_sql, "user_id", g_h, k, sweeps), "user_id", k, w_buckets)
             w.createOrReplaceTempView(names["w"])
             h, h_path, g_h, viol_h, hc = _settle(
-                _half_step(spark, movie_sql, "movie_id", g_w, k, sweeps), "movie_id", k)
+                _half_step(spark, movie_sql, "movie_id", g_w, k, sweeps), "movie_id", k, h_buckets)
             for path in old:
                 remove_table(spark, path)
             history.append(viol_w + viol_h)
@@ -262,6 +269,9 @@ def nmf_fit(v: DataFrame, k: int, max_iter: int = MAX_ITER, tol: float = TOL,
     finally:
         for name in names.values():
             spark.catalog.dropTempView(name)
+        remove_table(spark, cells_path)
+    w, h = (stored_at(f, path).where(F.col(key).isNotNull())
+            for f, path, key in ((w, w_path, "user_id"), (h, h_path, "movie_id")))
     return Factors(w, h, k, iterations, history, losses)
 
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from marquee.operators import factorization as NF
-from marquee.sources.snapshots import ensure_checkpoint_dir
+from marquee.sources.snapshots import ensure_checkpoint_dir, materialize_at
 
 
 def _matrix(spark, n_users=24, n_movies=15, density=0.3, seed=3):
@@ -95,6 +95,27 @@ def test_half_steps_aggregate_by_hashing(spark):
     assert "HashAggregate" in plan and "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
 
 
+def test_half_steps_leave_cells_in_place(spark):
+    v, _ = _matrix(spark)
+    users, movies = (NF.random_start(v.select(key).distinct(), key, key, 3, 1.0, 1) for key in ("user_id", "movie_id"))
+    for name, table in (("cells", materialize_at(v, "user_id", 4)[0]), ("movies", materialize_at(movies)[0]),
+                        ("users", materialize_at(users, "user_id", 4)[0])):
+        table.createOrReplaceTempView(f"{name}_in_place")
+    tables = {"user_id": "users_in_place", "movie_id": "movies_in_place"}
+    # What is shuffled for the movies: the sums of each bucket, and their own factors.
+    for mine, other, broadcast, shuffles in (("user_id", "movie_id", True, 0), ("movie_id", "user_id", False, 2)):
+        step = spark.sql(NF._half_step_sql("cells_in_place", tables[mine], tables[other], mine, other, 3, broadcast))
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == shuffles
+
+
+def test_a_matrix_with_more_movies_than_users_fits_alike(spark):
+    v, rows = _matrix(spark, n_users=9, n_movies=30)
+    fit = NF.nmf_fit(v, 3, max_iter=4)
+    (uids, w), (mids, h) = _factors(fit.users, "user_id"), _factors(fit.movies, "movie_id")
+    assert fit.losses[-1] == pytest.approx(((_dense(rows, uids, mids)[0] - w @ h.T) ** 2).sum(), rel=1e-9)
+
+
 def test_fit_leaves_only_its_last_factor_tables(spark):
     before = _stored_tables(spark)
     v, _ = _matrix(spark)
