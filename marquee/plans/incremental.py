@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.marts import DEFAULT_AS_OF
@@ -25,10 +25,37 @@ from marquee.sources.tables import Tables
 PAIR = ["user_id", "movie_id"]
 
 
-def _content(mart: DataFrame, key: list[str], name: str) -> DataFrame:
-    """All rows of each key as text, without the time of the refresh."""
-    row = F.to_json(F.struct(*sorted(set(mart.columns) - {"last_updated"})))
-    return mart.groupBy(*key).agg(F.sort_array(F.collect_list(row)).alias(name))
+#: Means, whose last digits depend on the order in which their rows were summed.
+MEANS = {"average_rating", "average_user_rating", "like_percentage"}
+#: Means are equal within this share of their size.
+TOLERANCE = 1e-9
+
+
+def _changed_rows(new: DataFrame, old: DataFrame, key: list[str]) -> DataFrame:
+    """All ``new`` rows of each key whose rows differ from the ``old`` ones, not counting the time of the
+    refresh. The first row of each such key says in ``change`` whether it was added or updated.
+
+    Rows move once, to the others of their key, and equal ones are counted on both sides.
+    """
+    apart = [c for c in new.columns if c in MEANS or c == "last_updated"]
+    exact = [c for c in new.columns if c not in apart]
+    both = new.withColumn("_new", F.lit(True)).unionByName(old.withColumn("_new", F.lit(False))).repartition(*key)
+    counted = both.groupBy(*exact).agg(
+        F.count_if("_new").alias("_now"), F.count_if(~F.col("_new")).alias("_before"),
+        *[F.max(F.when(F.col("_new"), F.col(c))).alias(c) for c in apart],
+        *[F.max(F.when(~F.col("_new"), F.col(c))).alias(f"_old_{c}") for c in apart if c in MEANS])
+    same = F.col("_now") == F.col("_before")
+    for c in MEANS.intersection(apart):
+        near = F.abs(F.col(c) - F.col(f"_old_{c}")) <= TOLERANCE * F.greatest(F.abs(c), F.abs(f"_old_{c}"))
+        same &= F.coalesce(near, F.col(c).isNull() & F.col(f"_old_{c}").isNull())
+    of_key = Window.partitionBy(*key)
+    flagged = counted.select(
+        *new.columns, "_now", F.max(~same).over(of_key).alias("_differs"), F.sum("_before").over(of_key).alias("_known"),
+        F.row_number().over(of_key.orderBy((F.col("_now") == 0).asc())).alias("_row"))
+    change = F.when(F.col("_known") == 0, "added").otherwise("updated")
+    return flagged.where("_differs AND _now > 0") \
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_now")))) \
+        .select(*new.columns, F.when((F.col("_row") == 1) & (F.col("_copy") == 1), change).alias("change"))
 
 
 def update_marts(spark: SparkSession, root: str, tables: dict[str, DataFrame], pairs: DataFrame,
@@ -41,23 +68,22 @@ def update_marts(spark: SparkSession, root: str, tables: dict[str, DataFrame], p
     # Facts may have been stored under an id before it was given to a user.
     facts = tables["watched_movies"].select(*PAIR).unionByName(tables["ratings"].select(*PAIR))
     pairs = materialize(pairs.unionByName(facts.join(new_users, "user_id", "left_semi")).dropna().distinct())
-    users = pairs.select("user_id").unionByName(new_users.select("user_id")).distinct()
-    touched = {"mart_users": users, "mart_movies": pairs.select("movie_id").distinct(),
-               "mart_ratings_aggregated": pairs.select("movie_id").distinct(), "mart_user_movie_matrix": pairs}
+    # Stored, since each of them narrows several tables.
+    users = materialize(pairs.select("user_id").unionByName(new_users.select("user_id")).distinct())
+    movies = materialize(pairs.select("movie_id").distinct())
+    touched = {"mart_users": users, "mart_movies": movies, "mart_ratings_aggregated": movies,
+               "mart_user_movie_matrix": pairs}
     before, paths = published_marts(spark, root), published(spark, root, "mart")
     token, changes = new_token(), []
     for name, keys in touched.items():
         key = MART_SORT_KEYS[name]
         narrowed = {t: df.join(keys, key, "left_semi") if set(key) <= set(df.columns) else df for t, df in tables.items()}
-        rows = materialize(Warehouse(spark, root, as_of, narrowed).marts[name])
-        old = _content(before[name].join(keys, key, "left_semi"), key, "old")
-        compared = _content(rows, key, "new").join(old, key, "left").where("old IS NULL OR old != new")
-        changed = materialize(compared.select(*key, F.when(F.col("old").isNull(), "added").otherwise("updated").alias("change")))
+        rows = Warehouse(spark, root, as_of, narrowed).marts[name]
+        path = f"{root}/marts/{name}/changes={token}"
+        changed = write_snapshot(_changed_rows(rows, before[name].join(keys, key, "left_semi"), key), path, key)
         if not changed.isEmpty():
-            path = f"{root}/marts/{name}/changes={token}"
-            write_snapshot(rows.join(changed, key, "left_semi"), path, key)
             paths[name] += NEXT_PATH + path
-        changes.append(changed.select(F.lit(name).alias("mart"), *[
+        changes.append(changed.where("change IS NOT NULL").select(F.lit(name).alias("mart"), *[
             F.col(c) if c in key else F.lit(None).cast("bigint").alias(c) for c in PAIR], "change"))
     publish(spark, root, "mart", paths, token)
     return reduce(DataFrame.unionByName, changes)

@@ -74,7 +74,7 @@ def published_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         mart, *changes = [spark.read.parquet(path) for path in paths.split(NEXT_PATH)]
         for changed in changes:
             mart = mart.join(changed.select(*MART_SORT_KEYS[name]), MART_SORT_KEYS[name], "left_anti") \
-                .select(*mart.columns).unionByName(changed)
+                .select(*mart.columns).unionByName(changed.select(*mart.columns))
         marts[name] = mart
     return marts
 

@@ -38,6 +38,20 @@ def test_updates_equal_a_rebuild(spark, data_dir, tmp_path, folder):
     assert incremental.update_marts(spark, root, tables, pairs, new).count() == 0
 
 
+def test_means_and_repeated_keys_are_compared(spark):
+    schema = "user_id long, username string, average_rating double"
+    old = spark.createDataFrame([(1, "a", 0.1 + 0.2), (2, "b", 1.0), (3, "c", None), (4, "d", 1.0), (4, "e", 1.0),
+                                 (5, "f", 2.0)], schema)
+    new = spark.createDataFrame([(1, "a", 0.3), (2, "b", 1.1), (3, "c", 2.0), (4, "d", 1.0), (4, "d", 1.0),
+                                 (5, "f", 2.0), (6, None, None)], schema)
+    changed = incremental._changed_rows(new, old, ["user_id"]).collect()
+    assert sorted(tuple(r)[:3] for r in changed if r.user_id < 6) == [
+        (2, "b", 1.1), (3, "c", 2.0), (4, "d", 1.0), (4, "d", 1.0)]
+    assert {(r.user_id, r.change) for r in changed if r.change} == {
+        (2, "updated"), (3, "updated"), (4, "updated"), (6, "added")}
+    assert len([r for r in changed if r.change]) == 4
+
+
 def test_a_failed_update_leaves_the_old_marts(spark, data_dir, tmp_path, monkeypatch):
     t = Tables(spark, f"{data_dir}/sf0.001")
     build_and_publish_marts(spark, str(tmp_path), Warehouse(spark, t.location).raw)
