@@ -1,7 +1,10 @@
 """The items with the largest dot products for each of many queries, without computing them all.
 
-Items are split into cells of similar vectors. The corners of a cell bound the product of any of
-its items with a query, so a query looks only into cells that can still hold one of its best items.
+Items are split into layers by length, longest first, and each layer into cells of similar vectors. A
+product is at most the product of both lengths, so most queries are done after a few layers, and the
+work for each hardly grows with the number of shorter items. Within a layer, the corners of a cell bound
+the product of any of its items with a query, so a query looks only into cells that can still hold one
+of its best items.
 The result is exact: products are summed in the order of the features, and of equal ones the item
 that comes first wins.
 """
@@ -11,6 +14,8 @@ from __future__ import annotations
 import numpy as np
 
 ITEMS_PER_CELL = 256
+#: Vectors stay in a layer while they are longer than this share of its longest.
+SHARE_OF_LONGEST = 0.8
 #: Bounds that a task holds at once.
 BOUNDS = 16 * 1024 * 1024
 
@@ -30,6 +35,18 @@ def _split(vectors: np.ndarray, size: int) -> list[np.ndarray]:
     return done
 
 
+def _layers(lengths: np.ndarray, size: int) -> list[np.ndarray]:
+    """Places of vectors by falling length, in layers that each hold at least as many as all before."""
+    order, layers, start = np.argsort(-lengths, kind="stable"), [], 0
+    falling = -lengths[order]
+    while start < len(order):
+        alike = np.searchsorted(falling, SHARE_OF_LONGEST * falling[start], side="right")
+        end = max(alike, 2 * start, size)
+        layers.append(np.sort(order[start:end]))
+        start = end
+    return layers
+
+
 class Items:
     """Vectors that are searched, in order of preference among equal products.
 
@@ -38,7 +55,12 @@ class Items:
 
     def __init__(self, vectors: np.ndarray, places: int | None = None, per_cell: int = ITEMS_PER_CELL):
         self.vectors, self.places = vectors, places
-        cells = _split(vectors, per_cell)
+        lengths = np.sqrt((vectors * vectors).sum(axis=1))
+        cells, self.layers = [], []  # of each layer: its cells, greatest length and earliest item
+        for layer in _layers(lengths, per_cell):
+            held = [layer[c] for c in _split(vectors[layer], per_cell)]
+            self.layers.append((slice(len(cells), len(cells) + len(held)), lengths[layer].max(), layer[0]))
+            cells += held
         self.high = np.array([vectors[c].max(axis=0) for c in cells])
         self.low = np.array([vectors[c].min(axis=0) for c in cells])
         self.cells = cells
@@ -71,12 +93,9 @@ class Items:
         hidden_rows, slots = hidden_rows[order], slots[order]
         hidden_from = np.searchsorted(slots, self.starts)
 
-        bounds = self.high @ np.maximum(w, 0).T
-        if (w < 0).any():
-            bounds += self.low @ np.minimum(w, 0).T
+        size = np.sqrt((w * w).sum(axis=1))
         # What rounding can change in a product or bound; 0 for a query of zeros, whose products are exact.
         noise = 16 * w.shape[1] * np.finfo(float).eps * self.largest * np.abs(w).sum(axis=1)
-        bounds += noise
         slack = noise + (0 if self.places is None else 10.0 ** -self.places)
 
         product = np.full((len(w), n), -np.inf)
@@ -112,17 +131,33 @@ class Items:
             item[asking], product[asking] = items[kept].reshape(-1, n), products[kept].reshape(-1, n)
             least[asking] = self._key(product[asking, -1]) - slack[asking]
 
-        first = bounds.argmax(axis=0)  # the most promising cell of each query
-        order = np.argsort(first, kind="stable")
-        for asking in np.split(order, np.flatnonzero(np.diff(first[order])) + 1):
-            look(first[asking[0]], asking)
-        open_cells = np.flatnonzero((bounds >= least).any(axis=1))
-        for cell in open_cells[np.argsort(-bounds[open_cells].sum(axis=1))]:
-            asking = np.flatnonzero((bounds[cell] >= least) & (first != cell))
-            # Where the cell can at most draw level, it needs an item that comes before the last one kept.
-            ahead = self._key(bounds[cell, asking]) > self._key(product[asking, -1])
-            asking = asking[ahead | (self.earliest[cell] < item[asking, -1])]
-            if len(asking):
-                look(cell, asking)
+        def hopeful(bound: np.ndarray, earliest: int, asking: np.ndarray) -> np.ndarray:
+            """Those of ``asking`` that may find one of their best where products reach ``bound`` at most."""
+            level = bound >= least[asking]
+            asking, bound = asking[level], bound[level]
+            # Who can at most draw level needs an item that comes before the last one kept.
+            ahead = self._key(bound) > self._key(product[asking, -1])
+            return asking[ahead | (earliest < item[asking, -1])]
+
+        for cells, longest, earliest in self.layers:
+            near = hopeful(longest * size + noise, earliest, np.arange(len(w)))
+            if not len(near):
+                continue
+            bounds = self.high[cells] @ np.maximum(w[near], 0).T
+            if (w[near] < 0).any():
+                bounds += self.low[cells] @ np.minimum(w[near], 0).T
+            bounds += noise[near]
+            first = bounds.argmax(axis=0)  # the most promising cell of each query
+            order = np.argsort(first, kind="stable")
+            order = order[bounds[first[order], order] >= least[near[order]]]
+            for asking in np.split(order, np.flatnonzero(np.diff(first[order])) + 1):
+                if len(asking):
+                    look(cells.start + first[asking[0]], near[asking])
+            open_cells = np.flatnonzero((bounds >= least[near]).any(axis=1))
+            for cell in open_cells[np.argsort(-bounds[open_cells].sum(axis=1))]:
+                others = first != cell
+                asking = hopeful(bounds[cell, others], self.earliest[cells.start + cell], near[others])
+                if len(asking):
+                    look(cells.start + cell, asking)
         row, place = np.nonzero(product > -np.inf)
         return row, item[row, place], product[row, place]

@@ -98,3 +98,31 @@ def test_best_products_are_found_without_computing_most():
     assert items.cells.looked < 0.2 * 60 * len(items.cells)
     rows, movies, _ = items.best(w, 5, hidden)
     assert np.array_equal(movies.reshape(60, 5), np.argsort(-scores, axis=1, kind="stable")[:, :5])
+
+
+def test_short_movies_are_passed_over_by_their_length():
+    rng = np.random.default_rng(9)
+    h, w = rng.exponential(size=(20_000, 10)), rng.exponential(size=(300, 10))
+    h *= rng.lognormal(sigma=0.7, size=(20_000, 1))
+    w[::50] = 0.0
+    w[1::50] *= -1
+    nothing = np.zeros(0, int), np.zeros(0, int)
+    scores = np.zeros((300, 20_000))
+    for t in range(10):
+        scores += w[:, t:t + 1] * h[:, t]
+    items = Items(h)
+    _, movies, _ = items.best(w, 5, nothing)
+    assert np.array_equal(movies.reshape(300, 5), np.argsort(-scores, axis=1, kind="stable")[:, :5])
+
+    class Cells(list):
+        looked = 0
+
+        def __getitem__(self, i):
+            self.looked += 1
+            return super().__getitem__(i)
+
+    items.cells = Cells(items.cells)
+    some = w[2:50]
+    for i in range(len(some)):
+        items.best(some[i:i + 1], 5, nothing)
+    assert items.cells.looked < 0.03 * len(some) * len(items.cells)
