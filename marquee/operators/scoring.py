@@ -5,10 +5,9 @@ into tiles, users into groups, and each (tile, group) block is one partition. It
 holds the tile's movie factors and streams the group's users past them in Arrow batches,
 so a group may be large: each movie is copied once per group, each user once per tile.
 Within a block, most pairs are ruled out by bounds (see ``dot_search``), the more so the
-larger the tile. A
-user's excluded movies travel with its row as the ids of that tile only, so the list is
-bounded by the tile size whatever the user's history. The per-tile winners are merged
-with a per-user ``row_number`` that Spark limits map-side.
+larger the tile. A user's excluded movies travel with its row as the ids of that tile only.
+The id alone tells the tile, so they are not joined to the movies. The per-tile winners are
+merged with a per-user ``row_number`` that Spark limits map-side.
 
 Scores are summed in feature order, exactly like the SQL dot product, so ties and
 values agree with the row-wise formula; ties go to the lower ``movie_id``.
@@ -50,7 +49,9 @@ def _best_movies(users: pa.RecordBatch, mids: np.ndarray, movies: Items, n: int)
     excluded = users.column("excluded")
     lengths = pc.fill_null(pc.list_value_length(excluded), 0).to_numpy(zero_copy_only=False)
     hidden = excluded.flatten().to_numpy(zero_copy_only=False)
-    row, movie, score = movies.best(w, n, (np.repeat(np.arange(len(w)), lengths), np.searchsorted(mids, hidden)))
+    place = np.minimum(np.searchsorted(mids, hidden), len(mids) - 1)
+    known = mids[place] == hidden  # excluded movies may be unknown to the model
+    row, movie, score = movies.best(w, n, (np.repeat(np.arange(len(w)), lengths)[known], place[known]))
     ids = users.column("id").to_numpy(zero_copy_only=False)
     return pa.record_batch({"user_id": ids[row], "movie_id": mids[movie], "score": score})
 
@@ -78,7 +79,7 @@ def scoring_blocks(users: DataFrame, movies: DataFrame, exclude: DataFrame | Non
                    groups: int) -> DataFrame:
     """Every movie once per user group and every user once per movie tile, as rows
     (block, is_user, id, features, excluded)."""
-    tile_of = F.pmod(F.xxhash64("movie_id"), F.lit(tiles)).cast("int")
+    tile_of = F.pmod(F.xxhash64(F.col("movie_id").cast("bigint")), F.lit(tiles)).cast("int")
     group_of = F.pmod(F.xxhash64("user_id"), F.lit(groups)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     block = (F.col("tile") * groups + F.col("grp")).alias("block")
@@ -89,8 +90,8 @@ def scoring_blocks(users: DataFrame, movies: DataFrame, exclude: DataFrame | Non
     if exclude is None:
         user_rows = user_rows.select("*", no_ids)
     else:
-        hidden = (exclude.select("user_id", "movie_id").join(tiled.select("movie_id", "tile"), "movie_id")
-                  .groupBy("user_id", "tile").agg(F.collect_set("movie_id").alias("excluded")))
+        hidden = exclude.select("user_id", F.col("movie_id").cast("bigint").alias("movie_id"), tile_of.alias("tile")) \
+            .groupBy("user_id", "tile").agg(F.collect_set("movie_id").alias("excluded"))
         user_rows = user_rows.join(hidden, ["user_id", "tile"], "left")
     return tiled.select("*", every(groups).alias("grp")) \
         .select(block, F.lit(False).alias("is_user"), F.col("movie_id").alias("id"), "features", no_ids) \

@@ -126,3 +126,14 @@ def test_short_movies_are_passed_over_by_their_length():
     for i in range(len(some)):
         items.best(some[i:i + 1], 5, nothing)
     assert items.cells.looked < 0.03 * len(some) * len(items.cells)
+
+
+def test_excluded_movies_are_not_joined_to_the_model(spark):
+    users = spark.range(3).selectExpr("id AS user_id", "array(1.0D, 2.0D) AS features")
+    movies = spark.range(10, 20).selectExpr("id AS movie_id", "array(id / 10D, 1.0D) AS features")
+    exclude = spark.createDataFrame([(0, 19), (0, 5), (0, 99), (1, 18), (7, 17)], "user_id long, movie_id int")
+    plan = scoring_blocks(users, movies, exclude, tiles=3, groups=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+    for per_tile in (4, 100):
+        best = top_n_scores(users, movies, 2, exclude, movies_per_tile=per_tile).orderBy("user_id", "rank").collect()
+        assert [r.movie_id for r in best] == [18, 17, 19, 17, 19, 18]
