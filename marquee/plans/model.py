@@ -152,8 +152,9 @@ def train_on(spark: SparkSession, matrix_mart: DataFrame, root: str,
               "matrix_shape": shape, "num_users": stats["num_users"], "num_movies": stats["num_movies"]}
     metrics = {"rmse": m["rmse"], "mae": m["mae"], "sparsity": stats["sparsity"],
                "reconstruction_error": m["reconstruction_error"]}
-    first_users = v.select("user_id").distinct().orderBy("user_id").limit(PREVIEW_USERS)
-    preview = R.recommend_offline(model, v, users=first_users)
+    first_users = [r.user_id for r in v.select("user_id").distinct().orderBy("user_id").limit(PREVIEW_USERS).collect()]
+    of_first = F.col("user_id").isin(first_users)  # read from the stored tables, so that no other rows are moved
+    preview = R.recommend_offline(runs.Model(run_id, model.users.where(of_first), model.movies), v.where(of_first))
     preview.coalesce(1).write.mode("errorifexists").json(f"{root}/artifacts/run_id={run_id}/preview")
     end = now()
     runs.log_run(spark, root, run_id, experiment, run_name, runs.FINISHED,
